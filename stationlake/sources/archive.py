@@ -11,7 +11,7 @@ load; ``quarantine`` sets aside rows that cannot be used.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.columns import observation_date, observation_year, parse_integer
@@ -26,11 +26,6 @@ DAILY_COLUMNS = OBSERVATION_FIELDS + ["LOADED_AT", "YEAR", "OBS_DATE"]
 # Current-archive columns in published order; ARRIVALS is kept in storage only.
 CURRENT_COLUMNS = OBSERVATION_FIELDS + ["YEAR", "LOADED_AT", "VERSIONS"]
 
-# Salt buckets per year when writing the year-partitioned archive, so that one
-# busy year (or one busy station) is written by many tasks, not one.
-WRITE_SALT_BUCKETS = 64
-
-
 def observation_fields(raw: DataFrame) -> DataFrame:
     """The eight observation fields, upper-case, VALUE parsed as an integer."""
     return raw.select(
@@ -62,19 +57,17 @@ def typed_observations(raw: DataFrame) -> DataFrame:
     )
 
 
-def _year_salted(df: DataFrame, buckets: int) -> DataFrame:
-    salt = F.pmod(F.xxhash64("ID", "DATE", "ELEMENT", "LOADED_AT"), F.lit(buckets))
-    return df.repartition("YEAR", salt)
-
+def _by_year(df: DataFrame) -> DataFrame:
+    """Group rows by YEAR for a partitioned write.  The rebalance hint lets
+    adaptive execution split a busy year over several tasks and pack small
+    years together, so files stay near the advisory size."""
+    return df.hint("rebalance", "YEAR")
 
-def load_daily(raw: DataFrame, path: str, salt_buckets: int = WRITE_SALT_BUCKETS) -> str:
-    """Write every raw row, typed, as Parquet partitioned by YEAR (overwriting).
 
-    Rows are shuffled on (YEAR, salt) first so each year lands in a bounded
-    number of files and no single task writes a whole busy year.
-    """
+def load_daily(raw: DataFrame, path: str) -> str:
+    """Write every raw row, typed, as Parquet partitioned by YEAR (overwriting)."""
     typed = typed_observations(raw)
-    (_year_salted(typed, salt_buckets).write.mode("overwrite").partitionBy("YEAR").parquet(path))
+    _by_year(typed).write.mode("overwrite").partitionBy("YEAR").parquet(path)
     return path
 
 
@@ -93,43 +86,44 @@ def latest_values(typed: DataFrame) -> DataFrame:
     return typed.groupBy(*KEY).agg(F.max_by("VALUE", "LOADED_AT").alias("VALUE"))
 
 
+_PAYLOAD = ["VALUE", "MEASUREMENT_FLAG", "QUALITY_FLAG", "SOURCE_FLAG", "OBSERVATION_TIME"]
+
+
 def revision_state(typed: DataFrame) -> DataFrame:
     """Reduce typed rows to one current row per key plus the arrivals seen.
 
-    ARRIVALS is the sorted set of distinct arrival times of the key; keeping the
-    set (not a count) is what makes merging idempotent: replaying a load adds
-    no new arrival.
+    Exact copies are collapsed first with a hash aggregate that combines
+    map-side, so a key delivered thousands of times is shuffled as one row
+    per arrival.  A window per key (now only as long as the key's arrival
+    count) then keeps the latest arrival and the sorted set of arrival times.
+    ARRIVALS (not just a count) is what makes merging idempotent: replaying a
+    load adds no new arrival.
     """
-    latest = F.max(F.struct(
-        F.col("LOADED_AT"), F.col("VALUE"), F.col("MEASUREMENT_FLAG"), F.col("QUALITY_FLAG"),
-        F.col("SOURCE_FLAG"), F.col("OBSERVATION_TIME"))).alias("latest")
-    agg = typed.groupBy(*KEY).agg(latest, F.array_sort(F.collect_set("LOADED_AT")).alias("ARRIVALS"))
-    return _flatten_state(agg)
-
-
-def _flatten_state(agg: DataFrame) -> DataFrame:
-    return agg.select(
-        *KEY,
-        F.col("latest.VALUE").alias("VALUE"),
-        F.col("latest.MEASUREMENT_FLAG").alias("MEASUREMENT_FLAG"),
-        F.col("latest.QUALITY_FLAG").alias("QUALITY_FLAG"),
-        F.col("latest.SOURCE_FLAG").alias("SOURCE_FLAG"),
-        F.col("latest.OBSERVATION_TIME").alias("OBSERVATION_TIME"),
+    rows = typed.select(*KEY, "LOADED_AT", *_PAYLOAD).distinct()
+    rows = rows.withColumn("ARRIVALS", F.array(F.col("LOADED_AT")))
+    return _latest_per_key(rows)
+
+
+def _latest_per_key(rows: DataFrame) -> DataFrame:
+    by_key = Window.partitionBy(*KEY)
+    newest_first = by_key.orderBy(F.desc("LOADED_AT"))
+    arrivals = F.array_sort(F.array_distinct(F.flatten(F.collect_list("ARRIVALS").over(by_key))))
+    ranked = (rows.withColumn("_RN", F.row_number().over(newest_first))
+              .withColumn("_ALL", arrivals)
+              .where(F.col("_RN") == 1))
+    return ranked.select(
+        *KEY, *_PAYLOAD,
         observation_year("DATE").alias("YEAR"),
-        F.col("latest.LOADED_AT").alias("LOADED_AT"),
-        F.size("ARRIVALS").cast("bigint").alias("VERSIONS"),
-        F.col("ARRIVALS"),
+        "LOADED_AT",
+        F.size("_ALL").cast("bigint").alias("VERSIONS"),
+        F.col("_ALL").alias("ARRIVALS"),
     )
 
 
 def combine_states(a: DataFrame, b: DataFrame) -> DataFrame:
     """Merge two revision states key by key (commutative and idempotent)."""
-    both = a.select(*CURRENT_COLUMNS, "ARRIVALS").unionByName(b.select(*CURRENT_COLUMNS, "ARRIVALS"))
-    latest = F.max(F.struct(
-        F.col("LOADED_AT"), F.col("VALUE"), F.col("MEASUREMENT_FLAG"), F.col("QUALITY_FLAG"),
-        F.col("SOURCE_FLAG"), F.col("OBSERVATION_TIME"))).alias("latest")
-    arrivals = F.array_sort(F.array_distinct(F.flatten(F.collect_list("ARRIVALS")))).alias("ARRIVALS")
-    return _flatten_state(both.groupBy(*KEY).agg(latest, arrivals))
+    cols = [*KEY, "LOADED_AT", *_PAYLOAD, "ARRIVALS"]
+    return _latest_per_key(a.select(*cols).unionByName(b.select(*cols)))
 
 
 def current_archive(raw: DataFrame) -> DataFrame:
@@ -144,8 +138,7 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def merge_revisions(spark: SparkSession, batch_raw: DataFrame, archive_path: str,
-                    salt_buckets: int = WRITE_SALT_BUCKETS) -> None:
+def merge_revisions(spark: SparkSession, batch_raw: DataFrame, archive_path: str) -> None:
     """Upsert one load of raw rows into the persistent current archive.
 
     Only the YEAR partitions the load touches are read and rewritten (dynamic
@@ -157,8 +150,7 @@ def merge_revisions(spark: SparkSession, batch_raw: DataFrame, archive_path: str
     incoming = revision_state(typed_observations(batch_raw))
     existing = _read_or_none(spark, archive_path)
     if existing is None:
-        (_year_salted(incoming, salt_buckets).write.mode("overwrite")
-         .partitionBy("YEAR").parquet(archive_path))
+        _by_year(incoming).write.mode("overwrite").partitionBy("YEAR").parquet(archive_path)
         return
     # The touched years are bounded by the calendar span of the archive.
     years = [r["YEAR"] for r in incoming.select("YEAR").distinct().collect()]
@@ -167,7 +159,7 @@ def merge_revisions(spark: SparkSession, batch_raw: DataFrame, archive_path: str
     if len(known) != len(years):
         cond = cond | F.col("YEAR").isNull()
     merged = combine_states(existing.where(cond), incoming).checkpoint(eager=True)
-    (_year_salted(merged, salt_buckets).write.mode("overwrite")
+    (_by_year(merged).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("YEAR").parquet(archive_path))
 
 
