@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.columns import country_code, observation_year
 from stationlake.operators.joins import bounded_broadcast, join_dimension
+from stationlake.operators.relational import except_distinct
 from stationlake.plans.inputs import Archive
 from stationlake.plans.sql_common import with_ctes
 from stationlake.sources.layouts import CATALOGUE_COLUMNS, CORE_ELEMENTS, OBSERVATION_FIELDS
@@ -135,6 +136,12 @@ def orphan_station_ids(fields: DataFrame, stations: DataFrame, station_rows: int
     return fields.select("ID").distinct().join(bounded_broadcast(ids, station_rows), "ID", "left_anti")
 
 
+def orphan_station_ids_by_difference(fields: DataFrame, stations: DataFrame) -> DataFrame:
+    """The same IDs as ``orphan_station_ids``, reached as a distinct set
+    difference (observation IDs minus station IDs); the two must agree."""
+    return except_distinct(fields.select("ID"), stations.select("ID"))
+
+
 def inventory_observed_mismatch(typed: DataFrame, inventory: DataFrame) -> DataFrame:
     """Station-element pairs whose inventory years differ from the observed years.
 
@@ -226,6 +233,11 @@ def orphan_station_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orphan_station_ids(a.fields, a.stations, a.station_rows)
 
 
+def orphan_station_ids_by_difference_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = Archive(spark, tables_dir)
+    return orphan_station_ids_by_difference(a.fields, a.stations)
+
+
 def inventory_observed_mismatch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = Archive(spark, tables_dir)
     return inventory_observed_mismatch(a.typed, a.inventory)

@@ -121,6 +121,14 @@ def element_count_per_zone_job(spark: SparkSession, tables_dir: str) -> DataFram
     return element_count_per_zone(element_zone_matrix(_zone_counts(spark, tables_dir)))
 
 
+def element_zone_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return element_zone_matrix(_zone_counts(spark, tables_dir))
+
+
+def elements_in_zone_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return elements_in_zone(element_zone_matrix(_zone_counts(spark, tables_dir)))
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------------
 
 _COVERAGE = """, cov AS (
@@ -155,6 +163,12 @@ TOP_ELEMENTS_PER_ZONE_SQL = with_ctes(_ZONES + """
 SELECT ZONE, ELEMENT, OBSERVATIONS, RANK FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY ZONE ORDER BY OBSERVATIONS DESC, ELEMENT) AS INTEGER) AS RANK
   FROM zc) t WHERE RANK <= 5""", observations=True)
+_MATRIX = ", ".join(
+    f"CAST(sum(OBSERVATIONS) FILTER (WHERE ZONE = '{z}') AS BIGINT) AS \"{z}\"" for z in ZONE_NAMES)
+ELEMENT_ZONE_MATRIX_SQL = with_ctes(_ZONES + f"SELECT ELEMENT, {_MATRIX} FROM zc GROUP BY ELEMENT",
+                                    observations=True)
+ELEMENTS_IN_ZONE_SQL = with_ctes(_ZONES + f"""SELECT * FROM (SELECT ELEMENT, {_MATRIX} FROM zc GROUP BY ELEMENT) m
+WHERE "SOUTHERN TEMPERATE ZONE" IS NOT NULL""", observations=True)
 ELEMENT_COUNT_PER_ZONE_SQL = with_ctes(_ZONES + """
 SELECT z.ZONE, count(zc.ELEMENT) AS ELEMENT_NUM
 FROM (VALUES ('ARCTIC CIRCLE'), ('NORTHERN TEMPERATE ZONE'), ('NORTHERN TROPICS'), ('SOUTHERN TROPICS'),
