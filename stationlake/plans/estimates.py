@@ -147,7 +147,10 @@ def quality_flag_classifier(features: DataFrame, test_fraction: float = 0.2, see
     from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 
     bucket = F.pmod(F.xxhash64("ID", "DATE", "ELEMENT", F.lit(seed)), F.lit(1000)) / 1000.0
-    data = features.withColumn("_TEST", bucket < test_fraction)
+    # Fitting and evaluating make several passes; the feature rows are
+    # materialised once in the shared checkpoint folder instead of re-running
+    # the joins that build them on every pass.
+    data = features.withColumn("_TEST", bucket < test_fraction).checkpoint(eager=True)
     train = data.where(~F.col("_TEST"))
     rate = train.agg(F.avg("LABEL")).first()[0] or 0.0
     w_pos = 1.0 - rate

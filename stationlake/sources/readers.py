@@ -14,10 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationlake.functions.columns import cast_field, trimmed_slice
-from stationlake.sources.layouts import DAILY_CSV_SCHEMA
+from stationlake.sources.layouts import DAILY_CSV_SCHEMA, RAW_OBSERVATION_SCHEMA
 
-# The raw tables of an archive snapshot, one Parquet file or folder each.
-RAW_TABLES = ["observations", "station_lines", "inventory_lines", "country_lines", "state_lines"]
+LINE_SCHEMA = T.StructType([T.StructField("line", T.StringType(), True)])
+
+# The raw tables of an archive snapshot, one Parquet file or folder each, with
+# the schema each is read with.
+RAW_TABLES = {
+    "observations": RAW_OBSERVATION_SCHEMA,
+    "station_lines": LINE_SCHEMA,
+    "inventory_lines": LINE_SCHEMA,
+    "country_lines": LINE_SCHEMA,
+    "state_lines": LINE_SCHEMA,
+}
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -26,8 +35,11 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one raw table of an archive snapshot."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read one raw table of an archive snapshot with its declared schema."""
+    reader = spark.read
+    if name in RAW_TABLES:
+        reader = reader.schema(RAW_TABLES[name])
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def scan_csv(spark: SparkSession, path, schema: T.StructType = DAILY_CSV_SCHEMA, header: bool = False) -> DataFrame:
