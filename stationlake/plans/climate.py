@@ -107,11 +107,17 @@ def _temps(a: Archive) -> DataFrame:
     return country_temperatures(a.typed, a.catalogue, catalogue_rows=a.station_rows)
 
 
+def _read_published(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read a published CSV report back with the schema it was written with."""
+    return spark.read.schema(like.schema).option("header", True).csv(path)
+
+
 def country_temperatures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Extract one country's temperatures and publish them as CSV with a header."""
+    """Extract one country's temperatures, publish them as CSV with a header and
+    return the published extract."""
     temps = _temps(Archive(spark, tables_dir))
-    sink_csv(temps, output_dir(spark, "country_temperatures"), header=True)
-    return temps
+    path = sink_csv(temps, output_dir(spark, "country_temperatures"), header=True)
+    return _read_published(spark, path, temps)
 
 
 def country_temperature_span_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,10 +129,13 @@ def _rainfall(a: Archive) -> DataFrame:
 
 
 def rainfall_by_country_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean rainfall per country and year, published as CSV with a header."""
+    """Mean rainfall per country and year, published as CSV with a header; the
+    published table is read back (wettest first) so the archive is scanned once."""
     out = _rainfall(Archive(spark, tables_dir))
-    sink_csv(out, output_dir(spark, "rainfall_by_country_year"), header=True)
-    return out
+    path = sink_csv(out, output_dir(spark, "rainfall_by_country_year"), header=True)
+    return (_read_published(spark, path, out)
+            .orderBy(F.desc_nulls_last("AVERAGE_RAINFALL"), F.asc_nulls_last("YEAR"),
+                     F.asc_nulls_last("COUNTRY_CODE"), F.asc_nulls_last("COUNTRY_NAME")))
 
 
 def yearly_temperatures_job(spark: SparkSession, tables_dir: str) -> DataFrame:

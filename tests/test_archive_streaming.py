@@ -70,6 +70,16 @@ def test_load_daily_round_trip_keeps_every_row(spark, tmp_path):
     assert sorted(r["YEAR"] for r in spark.read.parquet(path).select("YEAR").distinct().collect()) == [1999, 2017]
 
 
+def test_year_filter_prunes_partitions_of_the_typed_archive(spark, tmp_path):
+    from stationlake.plans.observations import observation_count
+
+    path = archive.load_daily(observations(spark, LOAD_A + LOAD_B + LOAD_C), str(tmp_path / "daily"))
+    counted = observation_count(archive.read_daily(spark, path), [2017])
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(YEAR" in plan and "YEAR#" in plan
+    assert counted.first()["ROW_COUNT"] == 7
+
+
 def test_quarantine_reasons_in_order(spark, tmp_path):
     rows = [
         obs("NZ000000001", "20170230", "PRCP", "x"),  # bad date wins over bad value
