@@ -21,6 +21,7 @@ from stationlake.operators.joins import bounded_broadcast
 from stationlake.plans.inputs import Archive
 from stationlake.plans.sql_common import with_ctes
 from stationlake.sources.layouts import CORE_ELEMENTS
+from stationlake.sources.sinks import output_dir
 
 # HLL sketch precision: 2^14 registers, about 0.8 % relative standard error.
 HLL_LG_CONFIG_K = 14
@@ -90,9 +91,10 @@ def missing_tmax_imputation(daily: DataFrame) -> DataFrame:
     lines = tmax_from_tmin_model(daily).select("ID", "SLOPE", "INTERCEPT")
     both = daily.where(F.col("TMIN").isNotNull() & F.col("TMAX").isNotNull())
     ranges = both.groupBy("ID").agg(F.avg(F.col("TMAX") - F.col("TMIN")).alias("_RANGE"))
-    overall = both.agg(F.avg(F.col("TMAX") - F.col("TMIN")).alias("_ALL")).withColumn("_K", F.lit(1))
+    # The archive-wide mean range is one number: a scalar aggregate, used as a literal.
+    overall = both.agg(F.avg(F.col("TMAX") - F.col("TMIN"))).first()[0]
     j = (gaps.join(lines, "ID", "left").join(ranges, "ID", "left")
-         .withColumn("_K", F.lit(1)).join(F.broadcast(overall), "_K", "left"))
+         .withColumn("_ALL", F.lit(overall).cast("double")))
     estimate = (F.when(F.col("SLOPE").isNotNull(), F.col("INTERCEPT") + F.col("SLOPE") * F.col("TMIN"))
                 .when(F.col("_RANGE").isNotNull(), F.col("TMIN") + F.col("_RANGE"))
                 .otherwise(F.col("TMIN") + F.col("_ALL")))
@@ -201,9 +203,11 @@ def missing_tmax_imputation_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def quality_flag_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on the whole archive and return the held-out evaluation."""
+    """Train on the whole archive, save the fitted pipeline for scoring new
+    loads, and return the held-out evaluation."""
     a = Archive(spark, tables_dir)
-    _, report = quality_flag_classifier(quality_features(a.typed, a.catalogue, a.station_rows))
+    model, report = quality_flag_classifier(quality_features(a.typed, a.catalogue, a.station_rows))
+    model.write().overwrite().save(output_dir(spark, "quality_flag_classifier") + "/model")
     return report
 
 

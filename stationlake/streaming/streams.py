@@ -161,7 +161,10 @@ def stream_daily_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_rainfall_by_country_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = Archive(spark, tables_dir)
     out = output_dir(spark, "stream_rainfall", fresh=True)
-    q = rainfall_stream(_stream_of(spark, tables_dir), a.located, f"{out}/result", f"{out}/checkpoint",
+    # The station dimension is joined to every micro-batch: materialise it once
+    # (it is one row per station line) instead of re-parsing the lines each time.
+    located = a.located.checkpoint(eager=True)
+    q = rainfall_stream(_stream_of(spark, tables_dir), located, f"{out}/result", f"{out}/checkpoint",
                         a.station_rows)
     q.awaitTermination()
     return (spark.read.parquet(f"{out}/result")
