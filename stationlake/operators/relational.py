@@ -124,14 +124,21 @@ def group_count(df: DataFrame, keys: Sequence[str], name: str = "count") -> Data
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def group_count_values(df: DataFrame, keys: Sequence[str], col: str, name: str | None = None) -> DataFrame:
-    """Non-NULL values of ``col`` per group."""
-    return df.groupBy(*keys).agg(F.count(col).alias(name or f"{col}_COUNT"))
+def group_count_values(df: DataFrame, keys: Sequence[str], col: str, name: str | None = None,
+                       rows_name: str | None = None) -> DataFrame:
+    """Non-NULL values of ``col`` per group, and all rows too when ``rows_name`` is given."""
+    aggs = [F.count(col).alias(name or f"{col}_COUNT")]
+    if rows_name:
+        aggs.append(F.count(F.lit(1)).alias(rows_name))
+    return df.groupBy(*keys).agg(*aggs)
 
 
-def group_extent(df: DataFrame, keys: Sequence[str], lo: str, hi: str, with_count: bool = False) -> DataFrame:
-    """Least ``lo`` and greatest ``hi`` per group, optionally with the row count."""
-    aggs = [F.min(lo).alias(lo), F.max(hi).alias(hi)]
+def group_extent(df: DataFrame, keys: Sequence[str], lo: str, hi: str, with_count: bool = False,
+                 names: tuple[str, str] | None = None) -> DataFrame:
+    """Least ``lo`` and greatest ``hi`` per group (named ``names`` if given),
+    optionally with the row count."""
+    lo_name, hi_name = names or (lo, hi)
+    aggs = [F.min(lo).alias(lo_name), F.max(hi).alias(hi_name)]
     if with_count:
         aggs.append(F.count(F.lit(1)).alias("count"))
     return df.groupBy(*keys).agg(*aggs)

@@ -11,9 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.functions.columns import country_code, observation_year
-from stationlake.operators.joins import bounded_broadcast, join_dimension
-from stationlake.operators.relational import except_distinct
+from stationlake.functions.columns import country_code
+from stationlake.operators.joins import join_dimension, join_lookup, join_unmatched
+from stationlake.operators.relational import (
+    count_rows,
+    distinct_values,
+    except_distinct,
+    fill_nulls,
+    filter_in,
+    filter_null,
+    group_count,
+    join_summaries,
+    sort_rows,
+    union_all,
+)
 from stationlake.plans.inputs import Archive
 from stationlake.plans.sql_common import with_ctes
 from stationlake.sources.layouts import CATALOGUE_COLUMNS, CORE_ELEMENTS, OBSERVATION_FIELDS
@@ -27,19 +38,15 @@ PROFILE_COUNT_COLUMNS = CORE_ELEMENTS + ["OTHER"]
 
 def table_counts(stations: DataFrame, countries: DataFrame, states: DataFrame, inventory: DataFrame) -> DataFrame:
     """Rows per parsed metadata table, one row per table."""
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("ROW_COUNT")).select(F.lit(name).alias("TABLE_NAME"), "ROW_COUNT")
+    return union_all(
+        count_rows(df).select(F.lit(name).alias("TABLE_NAME"), "ROW_COUNT")
         for name, df in [("stations", stations), ("countries", countries), ("states", states), ("inventory", inventory)]
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    )
 
 
 def stations_without_wmo(stations: DataFrame) -> DataFrame:
     """Stations whose WMO_ID is blank."""
-    return stations.where(F.col("WMO_ID").isNull())
+    return filter_null(stations, "WMO_ID")
 
 
 def stations_located(stations: DataFrame, countries: DataFrame, states: DataFrame,
@@ -48,12 +55,10 @@ def stations_located(stations: DataFrame, countries: DataFrame, states: DataFram
     c = countries.select(F.col("CODE").alias("_C_CODE"), F.col("NAME").alias("COUNTRY_NAME"))
     s = states.select(F.col("CODE").alias("_S_CODE"), F.col("NAME").alias("_S_NAME"))
     out = stations.withColumn("COUNTRY_CODE", country_code("ID"))
-    out = out.join(bounded_broadcast(c, lookup_rows), F.col("COUNTRY_CODE") == F.col("_C_CODE"), "left")
-    out = out.join(bounded_broadcast(s, lookup_rows), F.col("STATE") == F.col("_S_CODE"), "left")
-    return out.select(
-        *[c for c in stations.columns], "COUNTRY_CODE", "COUNTRY_NAME",
-        F.coalesce(F.col("_S_NAME"), F.lit("")).alias("STATE_NAME"),
-    )
+    out = join_lookup(out, c, "COUNTRY_CODE", "_C_CODE", "left", lookup_rows)
+    out = join_lookup(out, s, "STATE", "_S_CODE", "left", lookup_rows)
+    out = out.select(*stations.columns, "COUNTRY_CODE", "COUNTRY_NAME", F.col("_S_NAME").alias("STATE_NAME"))
+    return fill_nulls(out, {"STATE_NAME": ""})
 
 
 def station_activity(inventory: DataFrame) -> DataFrame:
@@ -98,9 +103,8 @@ def stations_only_element(profile: DataFrame, element: str = "PRCP") -> DataFram
 
 def core_element_station_counts(inventory: DataFrame) -> DataFrame:
     """Inventory rows per core element, most common first."""
-    return (inventory.where(F.col("ELEMENT").isin(CORE_ELEMENTS))
-            .groupBy("ELEMENT").agg(F.count(F.lit(1)).alias("ELEMENT_COUNT"))
-            .orderBy(F.desc("ELEMENT_COUNT"), F.asc("ELEMENT")))
+    counts = group_count(filter_in(inventory, "ELEMENT", CORE_ELEMENTS), ["ELEMENT"], "ELEMENT_COUNT")
+    return sort_rows(counts, ["ELEMENT_COUNT", "ELEMENT"], [False, True])
 
 
 def station_catalogue(located: DataFrame, profile: DataFrame) -> DataFrame:
@@ -109,8 +113,7 @@ def station_catalogue(located: DataFrame, profile: DataFrame) -> DataFrame:
     Stations with no inventory keep null years and counts (zero-filling happens
     inside the profile, before this join).
     """
-    p = profile.withColumnRenamed("ID", "_P_ID")
-    return located.join(p, located["ID"] == p["_P_ID"], "left").select(*CATALOGUE_COLUMNS)
+    return join_summaries(located, [profile], "ID").select(*CATALOGUE_COLUMNS)
 
 
 def daily_enriched(fields: DataFrame, catalogue: DataFrame, catalogue_rows: int | None = None) -> DataFrame:
@@ -122,8 +125,7 @@ def daily_enriched(fields: DataFrame, catalogue: DataFrame, catalogue_rows: int
 
 def orphan_observations(fields: DataFrame, stations: DataFrame, station_rows: int | None = None) -> DataFrame:
     """Observation rows whose ID is in no station line (repeats each kept)."""
-    ids = stations.select("ID").distinct()
-    return fields.join(bounded_broadcast(ids, station_rows), "ID", "left_anti")
+    return join_unmatched(fields, distinct_values(stations, ["ID"]), "ID", station_rows)
 
 
 def orphan_station_ids(fields: DataFrame, stations: DataFrame, station_rows: int | None = None) -> DataFrame:
@@ -132,8 +134,7 @@ def orphan_station_ids(fields: DataFrame, stations: DataFrame, station_rows: int
     Distinct first: partial aggregation shrinks the archive to one row per
     station per task before anything is shuffled.
     """
-    ids = stations.select("ID").distinct()
-    return fields.select("ID").distinct().join(bounded_broadcast(ids, station_rows), "ID", "left_anti")
+    return join_unmatched(distinct_values(fields, ["ID"]), distinct_values(stations, ["ID"]), "ID", station_rows)
 
 
 def orphan_station_ids_by_difference(fields: DataFrame, stations: DataFrame) -> DataFrame:

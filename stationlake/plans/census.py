@@ -10,7 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.operators.joins import bounded_broadcast
+from stationlake.operators.joins import join_lookup
+from stationlake.operators.relational import (
+    filter_all,
+    filter_compare,
+    filter_contains,
+    filter_null,
+    group_count,
+    project,
+    rename_columns,
+)
 from stationlake.plans.inputs import Archive
 from stationlake.plans.sql_common import with_ctes
 from stationlake.sources.sinks import output_dir, sink_parquet
@@ -28,50 +37,52 @@ def stations_in_year(catalogue: DataFrame, year: int = 2017, rule: str = "starte
 
 def gsn_stations(catalogue: DataFrame) -> DataFrame:
     """Stations in the global surface network."""
-    return catalogue.where(F.col("GSN_FLAG").isNotNull())
+    return filter_null(catalogue, "GSN_FLAG", is_null=False)
 
 
 def hcn_crn_counts(catalogue: DataFrame) -> DataFrame:
     """Stations per climate-network flag; stations with none form the null group."""
-    return catalogue.groupBy("HCN_CRN_FLAG").agg(F.count(F.lit(1)).alias("count"))
+    return group_count(catalogue, ["HCN_CRN_FLAG"])
 
 
 def multi_network_stations(catalogue: DataFrame) -> DataFrame:
     """Stations in both the surface network and a climate reference network."""
-    return catalogue.where(F.col("GSN_FLAG").isNotNull() & F.col("HCN_CRN_FLAG").isNotNull())
+    return filter_all(catalogue, F.col("GSN_FLAG").isNotNull(), F.col("HCN_CRN_FLAG").isNotNull())
 
 
 def southern_stations(catalogue: DataFrame) -> DataFrame:
     """Stations strictly south of the equator."""
-    return catalogue.where(F.col("LATITUDE") < 0)
+    return filter_compare(catalogue, "LATITUDE", "<", 0)
+
+
+def _count_with_names(catalogue: DataFrame, names: DataFrame, key: str, count_name: str,
+                      lookup_rows: int | None) -> DataFrame:
+    counts = rename_columns(group_count(catalogue, [key], count_name), {key: "CODE"})
+    lookup = rename_columns(project(names, ["CODE", "NAME"]), {"CODE": "_CODE"})
+    return join_lookup(counts, lookup, "CODE", "_CODE", "left", lookup_rows).select("CODE", count_name, "NAME")
 
 
 def stations_per_country(catalogue: DataFrame, countries: DataFrame, lookup_rows: int | None = None) -> DataFrame:
     """CODE, COUNTRY_STATION_NUM and NAME; countries without stations are absent."""
-    counts = catalogue.groupBy(F.col("COUNTRY_CODE").alias("CODE")).agg(F.count(F.lit(1)).alias("COUNTRY_STATION_NUM"))
-    names = countries.select(F.col("CODE").alias("_CODE"), "NAME")
-    return (counts.join(bounded_broadcast(names, lookup_rows), F.col("CODE") == F.col("_CODE"), "left")
-            .select("CODE", "COUNTRY_STATION_NUM", "NAME"))
+    return _count_with_names(catalogue, countries, "COUNTRY_CODE", "COUNTRY_STATION_NUM", lookup_rows)
 
 
 def stations_per_state(catalogue: DataFrame, states: DataFrame, lookup_rows: int | None = None) -> DataFrame:
     """CODE, STATE_STATION_NUM and NAME; stations with no state form one null row."""
-    counts = catalogue.groupBy(F.col("STATE").alias("CODE")).agg(F.count(F.lit(1)).alias("STATE_STATION_NUM"))
-    names = states.select(F.col("CODE").alias("_CODE"), "NAME")
-    return (counts.join(bounded_broadcast(names, lookup_rows), F.col("CODE") == F.col("_CODE"), "left")
-            .select("CODE", "STATE_STATION_NUM", "NAME"))
+    return _count_with_names(catalogue, states, "STATE", "STATE_STATION_NUM", lookup_rows)
 
 
 def territory_station_counts(catalogue: DataFrame, name: str = "United States") -> DataFrame:
     """Stations per country whose name contains ``name``, plus a total row
     (COUNTRY_NAME null).  Names are matched as plain substrings."""
-    matched = catalogue.where(F.col("COUNTRY_NAME").contains(name))
+    matched = filter_contains(catalogue, "COUNTRY_NAME", name)
     return matched.rollup("COUNTRY_NAME").agg(F.count(F.lit(1)).alias("count"))
 
 
 def country_stations(catalogue: DataFrame, country: str = "NZ") -> DataFrame:
     """ID, STATION_NAME, LATITUDE and LONGITUDE of one country's stations."""
-    return catalogue.where(F.col("COUNTRY_CODE") == country).select("ID", "STATION_NAME", "LATITUDE", "LONGITUDE")
+    return project(filter_compare(catalogue, "COUNTRY_CODE", "==", country),
+                   ["ID", "STATION_NAME", "LATITUDE", "LONGITUDE"])
 
 
 # --- jobs -----------------------------------------------------------------------

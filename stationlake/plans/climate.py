@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.columns import map_key, observation_date, rainfall_band
 from stationlake.operators.joins import bounded_broadcast
+from stationlake.operators.relational import filter_null, group_mean, join_one_to_many
 from stationlake.plans.inputs import Archive
 from stationlake.plans.sql_common import with_ctes
 from stationlake.sources.layouts import OBSERVATION_FIELDS
@@ -63,6 +64,18 @@ def rainfall_by_country_year(typed: DataFrame, located: DataFrame, station_rows:
                      F.asc_nulls_last("COUNTRY_CODE"), F.asc_nulls_last("COUNTRY_NAME")))
 
 
+def station_country_rainfall(yearly: DataFrame, located: DataFrame) -> DataFrame:
+    """Each country-year rainfall row repeated for every station of that country.
+
+    A one-to-many join on COUNTRY_CODE: it gives each station the rainfall
+    context of its country, and multiplies rows by design (the null-country
+    group matches no station and keeps one row).
+    """
+    stations = located.select("COUNTRY_CODE", "ID", "STATION_NAME")
+    return join_one_to_many(yearly, stations, "COUNTRY_CODE").select(
+        "COUNTRY_CODE", "COUNTRY_NAME", "YEAR", "AVERAGE_RAINFALL", "ID", "STATION_NAME")
+
+
 def daily_temperatures(temps: DataFrame, by: str = "STATION_NAME") -> DataFrame:
     """Per (``by``, DAY): mean TMIN and mean TMAX of the day's rows.
 
@@ -79,7 +92,7 @@ def daily_temperatures(temps: DataFrame, by: str = "STATION_NAME") -> DataFrame:
 def yearly_temperatures(temps: DataFrame, by: str = "STATION_NAME") -> DataFrame:
     """Per (``by``, YEAR): mean of daily TMIN and of daily TMAX, each over its own days."""
     d = daily_temperatures(temps, by).withColumn("YEAR", F.year("DAY"))
-    return d.groupBy(by, "YEAR").agg(F.avg("TMIN").alias("TMIN"), F.avg("TMAX").alias("TMAX"))
+    return group_mean(d, [by, "YEAR"], ["TMIN", "TMAX"])
 
 
 def yearly_midrange(temps: DataFrame, by: str = "STATION_NAME") -> DataFrame:
@@ -90,8 +103,7 @@ def yearly_midrange(temps: DataFrame, by: str = "STATION_NAME") -> DataFrame:
 
 def country_mean_rainfall(yearly: DataFrame) -> DataFrame:
     """Per non-null COUNTRY_CODE: unweighted mean of its yearly mean rainfall."""
-    return (yearly.where(F.col("COUNTRY_CODE").isNotNull())
-            .groupBy("COUNTRY_CODE").agg(F.avg("AVERAGE_RAINFALL").alias("AVERAGE_RAINFALL")))
+    return group_mean(filter_null(yearly, "COUNTRY_CODE", is_null=False), ["COUNTRY_CODE"], ["AVERAGE_RAINFALL"])
 
 
 def country_rainfall_bands(country_means: DataFrame) -> DataFrame:
@@ -146,6 +158,11 @@ def yearly_midrange_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return yearly_midrange(_temps(Archive(spark, tables_dir)))
 
 
+def station_country_rainfall_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = Archive(spark, tables_dir)
+    return station_country_rainfall(_rainfall(a), a.located)
+
+
 def country_mean_rainfall_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return country_mean_rainfall(_rainfall(Archive(spark, tables_dir)))
 
@@ -184,6 +201,9 @@ YEARLY_TEMPERATURES_SQL = with_ctes(
 YEARLY_MIDRANGE_SQL = with_ctes(
     _TEMPS + "SELECT STATION_NAME, CAST(year(DAY) AS INTEGER) AS YEAR, avg((TMIN + TMAX) / 2) AS AVERAGE "
              "FROM daily GROUP BY 1, 2", observations=True)
+STATION_COUNTRY_RAINFALL_SQL = with_ctes(_RAIN + """
+SELECT r.COUNTRY_CODE, r.COUNTRY_NAME, r.YEAR, r.AVERAGE_RAINFALL, l.ID, l.STATION_NAME
+FROM rain r LEFT JOIN located l ON r.COUNTRY_CODE = l.COUNTRY_CODE""", observations=True)
 COUNTRY_MEAN_RAINFALL_SQL = with_ctes(
     _RAIN + "SELECT COUNTRY_CODE, avg(AVERAGE_RAINFALL) AS AVERAGE_RAINFALL FROM rain "
             "WHERE COUNTRY_CODE IS NOT NULL GROUP BY COUNTRY_CODE", observations=True)

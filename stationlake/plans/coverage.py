@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.columns import latitude_zone, year_span
 from stationlake.operators.joins import bounded_broadcast
+from stationlake.operators.relational import filter_not_in, group_extent, top_k
 from stationlake.plans.inputs import Archive
 from stationlake.plans.sql_common import with_ctes
 from stationlake.sources.layouts import CORE_ELEMENTS, ZONE_NAMES
@@ -19,18 +20,18 @@ from stationlake.sources.layouts import CORE_ELEMENTS, ZONE_NAMES
 
 def non_core(typed: DataFrame) -> DataFrame:
     """Rows whose element is known and not one of the five core elements."""
-    return typed.where(F.col("ELEMENT").isNotNull() & ~F.col("ELEMENT").isin(CORE_ELEMENTS))
+    return filter_not_in(typed, "ELEMENT", CORE_ELEMENTS)
 
 
 def element_year_coverage(typed: DataFrame) -> DataFrame:
     """Per non-core element: first year, last year and the span between them."""
-    cov = non_core(typed).groupBy("ELEMENT").agg(F.min("YEAR").alias("FIRSTYEAR"), F.max("YEAR").alias("LASTYEAR"))
+    cov = group_extent(non_core(typed), ["ELEMENT"], "YEAR", "YEAR", names=("FIRSTYEAR", "LASTYEAR"))
     return cov.withColumn("COVEREDYEAR", year_span("LASTYEAR", "FIRSTYEAR"))
 
 
 def longest_recorded_elements(coverage: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` elements with the longest span (top-k report)."""
-    return coverage.orderBy(F.desc_nulls_last("COVEREDYEAR"), F.asc("ELEMENT")).limit(k)
+    return top_k(coverage, ["COVEREDYEAR", "ELEMENT"], k, [False, True])
 
 
 def earliest_recorded_element(coverage: DataFrame) -> DataFrame:

@@ -16,6 +16,18 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.columns import observation_year
 from stationlake.operators.joins import bounded_broadcast
+from stationlake.operators.relational import (
+    count_rows,
+    derive_column,
+    distinct_values,
+    filter_in,
+    filter_null,
+    group_count,
+    group_count_values,
+    limit_rows,
+    pivot_count,
+    sort_rows,
+)
 from stationlake.plans.inputs import Archive
 from stationlake.plans.sql_common import with_ctes
 from stationlake.sources.layouts import CORE_ELEMENTS, RAW_OBSERVATION_COLUMNS
@@ -28,20 +40,19 @@ def observation_count(typed: DataFrame, years: Iterable[int] | None = None) -> D
 
     On the year-partitioned archive the YEAR filter prunes whole partitions.
     """
-    df = typed if years is None else typed.where(F.col("YEAR").isin([int(y) for y in years]))
-    return df.agg(F.count(F.lit(1)).alias("ROW_COUNT"))
+    df = typed if years is None else filter_in(typed, "YEAR", [int(y) for y in years])
+    return count_rows(df)
 
 
 def observations_per_year(typed: DataFrame) -> DataFrame:
     """Rows per YEAR of the date text, null years as one group."""
-    return typed.groupBy("YEAR").agg(F.count(F.lit(1)).alias("ROW_COUNT"))
+    return group_count(typed, ["YEAR"], "ROW_COUNT")
 
 
 def core_element_counts(fields: DataFrame) -> DataFrame:
     """Observation rows per core element, most frequent first."""
-    return (fields.where(F.col("ELEMENT").isin(CORE_ELEMENTS))
-            .groupBy("ELEMENT").agg(F.count(F.lit(1)).alias("ELEMENT_COUNT"))
-            .orderBy(F.desc("ELEMENT_COUNT"), F.asc("ELEMENT")))
+    counts = group_count(filter_in(fields, "ELEMENT", CORE_ELEMENTS), ["ELEMENT"], "ELEMENT_COUNT")
+    return sort_rows(counts, ["ELEMENT_COUNT", "ELEMENT"], [False, True])
 
 
 def temperature_presence(fields: DataFrame) -> DataFrame:
@@ -50,11 +61,8 @@ def temperature_presence(fields: DataFrame) -> DataFrame:
     One aggregate with conditional counts over only three columns; the
     station-day shuffle is the expensive step, so nothing wider is carried.
     """
-    t = fields.where(F.col("ELEMENT").isin("TMAX", "TMIN")).select("ID", "DATE", "ELEMENT")
-    return t.groupBy("ID", "DATE").agg(
-        F.nullif(F.count_if(F.col("ELEMENT") == "TMAX"), F.lit(0)).alias("TMAX"),
-        F.nullif(F.count_if(F.col("ELEMENT") == "TMIN"), F.lit(0)).alias("TMIN"),
-    )
+    t = filter_in(fields, "ELEMENT", ["TMAX", "TMIN"]).select("ID", "DATE", "ELEMENT")
+    return pivot_count(t, ["ID", "DATE"], "ELEMENT", ["TMAX", "TMIN"])
 
 
 def tmin_without_tmax(presence: DataFrame) -> DataFrame:
@@ -64,7 +72,7 @@ def tmin_without_tmax(presence: DataFrame) -> DataFrame:
 
 def tmin_without_tmax_stations(presence: DataFrame) -> DataFrame:
     """Distinct stations with at least one minimum-only day."""
-    return tmin_without_tmax(presence).select("ID").distinct()
+    return distinct_values(tmin_without_tmax(presence), ["ID"])
 
 
 def tmin_without_tmax_networks(station_ids: DataFrame, catalogue: DataFrame,
@@ -87,6 +95,12 @@ def tmin_without_tmax_networks(station_ids: DataFrame, catalogue: DataFrame,
     )
 
 
+def element_value_counts(fields: DataFrame) -> DataFrame:
+    """Per element: all rows and the rows whose value parses as an integer."""
+    return group_count_values(fields, ["ELEMENT"], "VALUE", "VALUE_COUNT", rows_name="ROWS").select(
+        "ELEMENT", "ROWS", "VALUE_COUNT")
+
+
 def flagged_observations(raw: DataFrame) -> DataFrame:
     """Raw rows that carry a quality flag, unchanged."""
     return raw.where(F.col("quality_flag").isNotNull()).select(*RAW_OBSERVATION_COLUMNS)
@@ -94,14 +108,13 @@ def flagged_observations(raw: DataFrame) -> DataFrame:
 
 def quality_flag_counts(raw: DataFrame) -> DataFrame:
     """Rows per quality flag, most frequent first."""
-    return (raw.where(F.col("quality_flag").isNotNull())
-            .groupBy(F.col("quality_flag").alias("QUALITY_FLAG")).agg(F.count(F.lit(1)).alias("count"))
-            .orderBy(F.desc("count"), F.asc("QUALITY_FLAG")))
+    flagged = filter_null(raw, "quality_flag", is_null=False).select(F.col("quality_flag").alias("QUALITY_FLAG"))
+    return sort_rows(group_count(flagged, ["QUALITY_FLAG"]), ["count", "QUALITY_FLAG"], [False, True])
 
 
 def daily_preview(raw: DataFrame, n: int = 1000) -> DataFrame:
     """Any ``n`` raw rows, as a quick look (the row limit is the feature)."""
-    return raw.select(*RAW_OBSERVATION_COLUMNS).limit(n)
+    return limit_rows(raw.select(*RAW_OBSERVATION_COLUMNS), n)
 
 
 def duplicate_observation_keys(raw: DataFrame) -> DataFrame:
@@ -129,7 +142,12 @@ def observation_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def observations_per_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return observations_per_year(Archive(spark, tables_dir).observations.select(observation_year("date").alias("YEAR")))
+    raw = Archive(spark, tables_dir).observations
+    return observations_per_year(derive_column(raw, "YEAR", observation_year("date")))
+
+
+def element_value_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return element_value_counts(Archive(spark, tables_dir).fields)
 
 
 def core_element_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,6 +212,9 @@ flags AS (SELECT ID, bool_or(GSN_FLAG IS NOT NULL) AS g, bool_or(coalesce(HCN_CR
                  bool_or(coalesce(HCN_CRN_FLAG = 'CRN', false)) AS c FROM catalogue GROUP BY ID)
 SELECT count(*) FILTER (WHERE g) AS GSN, count(*) FILTER (WHERE h) AS HCN, count(*) FILTER (WHERE c) AS CRN
 FROM ids JOIN flags USING (ID)""")
+ELEMENT_VALUE_COUNTS_SQL = with_ctes(
+    "SELECT ELEMENT, count(*) AS ROWS, count(VALUE) AS VALUE_COUNT FROM obs GROUP BY ELEMENT",
+    metadata=False, observations=True)
 FLAGGED_OBSERVATIONS_SQL = "SELECT * FROM observations WHERE quality_flag IS NOT NULL"
 QUALITY_FLAG_COUNTS_SQL = """
 SELECT quality_flag AS QUALITY_FLAG, count(*) AS "count" FROM observations WHERE quality_flag IS NOT NULL

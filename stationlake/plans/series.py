@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.columns import observation_date
+from stationlake.operators.relational import pivot_mean
 from stationlake.plans.inputs import Archive
 from stationlake.plans.sql_common import with_ctes
 from stationlake.sources.archive import latest_values
@@ -34,9 +35,9 @@ def current_readings(typed: DataFrame, elements: list[str] | None = None) -> Dat
 
 def station_day_wide(typed: DataFrame) -> DataFrame:
     """One row per (ID, DAY) with the mean VALUE of each core element that day."""
-    t = typed.where(F.col("OBS_DATE").isNotNull() & F.col("ELEMENT").isin(CORE_ELEMENTS))
-    return t.groupBy("ID", F.col("OBS_DATE").alias("DAY")).agg(
-        *[F.avg(F.when(F.col("ELEMENT") == e, F.col("VALUE"))).alias(e) for e in CORE_ELEMENTS])
+    t = (typed.where(F.col("OBS_DATE").isNotNull() & F.col("ELEMENT").isin(CORE_ELEMENTS))
+         .select("ID", F.col("OBS_DATE").alias("DAY"), "ELEMENT", "VALUE"))
+    return pivot_mean(t, ["ID", "DAY"], "ELEMENT", CORE_ELEMENTS, "VALUE")
 
 
 def station_year_precipitation(current: DataFrame) -> DataFrame:

@@ -48,22 +48,26 @@ def scan_csv(spark: SparkSession, path, schema: T.StructType = DAILY_CSV_SCHEMA,
     return spark.read.schema(schema).option("header", header).option("mode", "PERMISSIVE").csv(path)
 
 
-def years_glob(root: str, years: Iterable[int] | None = None, suffix: str = ".csv.gz") -> str:
-    """Glob over yearly files ``<root>/<year><suffix>``; all years when ``years`` is None.
+def years_glob(root: str, years: Iterable[int] | None = None, suffix: str = ".csv.gz",
+               folder_per_year: bool = False) -> str:
+    """Glob over yearly files: ``<root>/<year><suffix>`` as the archive delivers
+    them, or ``<root>/year=<year>/*<suffix>`` as Spark writes a table
+    partitioned by year; all years when ``years`` is None.
 
     A ``{2010,2011}`` brace glob skips a missing year instead of failing.
     """
     root = root.rstrip("/")
-    if years is None:
-        return f"{root}/*{suffix}"
-    ys = sorted({int(y) for y in years})
-    return f"{root}/{{{','.join(str(y) for y in ys)}}}{suffix}"
+    pick = "*" if years is None else "{" + ",".join(str(y) for y in sorted({int(y) for y in years})) + "}"
+    if folder_per_year:
+        return f"{root}/year={pick}/*{suffix}"
+    return f"{root}/{pick}{suffix}"
 
 
 def scan_csv_years(spark: SparkSession, root: str, years: Iterable[int] | None = None,
-                   schema: T.StructType = DAILY_CSV_SCHEMA, suffix: str = ".csv.gz") -> DataFrame:
+                   schema: T.StructType = DAILY_CSV_SCHEMA, suffix: str = ".csv.gz",
+                   folder_per_year: bool = False) -> DataFrame:
     """Read a range of yearly CSV files (or all of them) as one table."""
-    return scan_csv(spark, years_glob(root, years, suffix), schema)
+    return scan_csv(spark, years_glob(root, years, suffix, folder_per_year), schema)
 
 
 def scan_text(spark: SparkSession, path) -> DataFrame:
