@@ -8,11 +8,12 @@ import inspect
 
 import pytest
 
-from stationlake.plans import catalogue, census, climate, coverage, estimates, geo, observations, series
+from stationlake.plans import catalogue, census, climate, coverage, estimates, geo, observations, reports, series
 from stationlake.plans.inputs import Archive
 from stationlake.sources import csv_archive, metadata
 
-MODULES = [metadata, csv_archive, catalogue, census, climate, coverage, geo, observations, series, estimates]
+MODULES = [metadata, csv_archive, catalogue, census, climate, coverage, geo, observations, series, estimates,
+           reports]
 # Jobs whose result comes from a written table or a model run; their plans are checked through
 # the functions they call.
 SKIP = {"quality_flag_classifier_job"}
