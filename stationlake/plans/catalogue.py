@@ -271,7 +271,7 @@ def quarantine_bad_observations_job(spark: SparkSession, tables_dir: str) -> Dat
     return spark.read.parquet(path)
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- expected results as DuckDB SQL ----------------------------------------------
 
 TABLE_COUNTS_SQL = with_ctes("""
 SELECT 'stations' AS TABLE_NAME, count(*) AS ROW_COUNT FROM stations

@@ -136,7 +136,7 @@ def country_stations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return country_stations(Archive(spark, tables_dir).catalogue)
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- expected results as DuckDB SQL ----------------------------------------------
 
 STATIONS_IN_YEAR_SQL = with_ctes("SELECT * FROM catalogue WHERE FIRSTYEAR = 2017")
 STATIONS_ACTIVE_IN_YEAR_SQL = with_ctes("SELECT * FROM catalogue WHERE FIRSTYEAR <= 2017 AND LASTYEAR >= 2017")

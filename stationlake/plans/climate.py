@@ -171,7 +171,7 @@ def country_rainfall_bands_job(spark: SparkSession, tables_dir: str) -> DataFram
     return country_rainfall_bands(country_mean_rainfall(_rainfall(Archive(spark, tables_dir))))
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- expected results as DuckDB SQL ----------------------------------------------
 
 _TEMPS = """, temps AS (
   SELECT o.ID, o.DATE, o.ELEMENT, o.VALUE, o.MEASUREMENT_FLAG, o.QUALITY_FLAG, o.SOURCE_FLAG, o.OBSERVATION_TIME,

@@ -130,7 +130,7 @@ def elements_in_zone_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return elements_in_zone(element_zone_matrix(_zone_counts(spark, tables_dir)))
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- expected results as DuckDB SQL ----------------------------------------------
 
 _COVERAGE = """, cov AS (
   SELECT ELEMENT, min(YEAR) AS FIRSTYEAR, max(YEAR) AS LASTYEAR, max(YEAR) - min(YEAR) + 1 AS COVEREDYEAR

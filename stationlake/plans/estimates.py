@@ -211,7 +211,7 @@ def quality_flag_classifier_job(spark: SparkSession, tables_dir: str) -> DataFra
     return report
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- expected results as DuckDB SQL ----------------------------------------------
 
 TMAX_FROM_TMIN_MODEL_SQL = with_ctes(""", daily AS (
   SELECT ID, OBS_DATE AS DAY, avg(VALUE) FILTER (WHERE ELEMENT = 'TMIN') AS TMIN,

@@ -188,7 +188,7 @@ def duplicate_observation_keys_job(spark: SparkSession, tables_dir: str) -> Data
     return duplicate_observation_keys(Archive(spark, tables_dir).observations)
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- expected results as DuckDB SQL ----------------------------------------------
 
 OBSERVATION_COUNT_SQL = "SELECT count(*) AS ROW_COUNT FROM observations"
 OBSERVATIONS_PER_YEAR_SQL = with_ctes(

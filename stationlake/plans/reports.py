@@ -99,7 +99,7 @@ def snow_season_extent_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snow_season_extent(current_readings(Archive(spark, tables_dir).typed, ["SNWD"]))
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- expected results as DuckDB SQL ----------------------------------------------
 
 COUNTRY_YEAR_COVERAGE_SQL = with_ctes(""", rep AS (
   SELECT DISTINCT ID, YEAR, ELEMENT FROM obs

@@ -207,7 +207,7 @@ def daily_temperature_anomalies_job(spark: SparkSession, tables_dir: str) -> Dat
     return daily_temperature_anomalies(_current(spark, tables_dir, ["TMAX"]))
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- expected results as DuckDB SQL ----------------------------------------------
 
 STATION_DAY_WIDE_SQL = with_ctes("""
 SELECT ID, OBS_DATE AS DAY,

@@ -1,6 +1,6 @@
-"""Shared DuckDB SQL fragments for the reference queries that test the plans.
+"""Shared DuckDB SQL fragments for the SQL statements that check the plans.
 
-The reference queries run over the raw tables registered as views named
+These statements run over the raw tables registered as views named
 ``observations``, ``station_lines``, ``inventory_lines``, ``country_lines`` and
 ``state_lines``.  These common table expressions restate, in plain SQL, how
 the raw text is parsed; each plan module appends its own final SELECT.

@@ -186,7 +186,7 @@ def stream_late_observations_job(spark: SparkSession, tables_dir: str) -> DataFr
     return read_late(spark, f"{out}/late")
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- expected results as DuckDB SQL ----------------------------------------------
 
 STREAM_LATE_OBSERVATIONS_SQL = """
 SELECT id, date, element, value, measurement_flag, quality_flag, source_flag, observation_time, loaded_at,

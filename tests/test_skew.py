@@ -1,6 +1,6 @@
 """A skewed archive built here: one station holds a third of all rows, one
 key arrives hundreds of times with many revisions, and one day is delivered
-by every load.  Queries must give the same rows as their reference SQL."""
+by every load.  Queries must give the same rows as their DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -61,7 +61,7 @@ def _spark(df) -> Counter:
     (series.daily_temperature_anomalies_job, series.DAILY_TEMPERATURE_ANOMALIES_SQL),
     (obsplans.tmin_without_tmax_job, obsplans.TMIN_WITHOUT_TMAX_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
-def test_skewed_archive_matches_reference(spark, skewed, job, sql):
+def test_skewed_archive_matches_duckdb(spark, skewed, job, sql):
     assert _spark(job(spark, skewed)) == _duck(skewed, sql)
 
 
