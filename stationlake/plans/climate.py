@@ -137,7 +137,7 @@ def country_temperature_span_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def _rainfall(a: Archive) -> DataFrame:
-    return rainfall_by_country_year(a.typed, a.located, a.station_rows)
+    return rainfall_by_country_year(a.typed, a.station_countries, a.station_rows)
 
 
 def rainfall_by_country_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -191,7 +191,7 @@ def approx_stations_per_element_year_job(spark: SparkSession, tables_dir: str) -
 
 def approx_temperature_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = Archive(spark, tables_dir)
-    return approx_temperature_percentiles(a.typed, a.located, a.station_rows)
+    return approx_temperature_percentiles(a.typed, a.station_countries, a.station_rows)
 
 
 def tmax_from_tmin_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stationlake.functions.columns import country_code
+from stationlake.operators.joins import join_lookup
 from stationlake.sources.archive import observation_fields, typed_observations
 from stationlake.sources.metadata import load_countries, load_inventory, load_states, load_stations
 from stationlake.sources.readers import read_table
@@ -70,6 +73,15 @@ class Archive:
 
         return stations_located(self.stations, self.countries, self.states, self.lookup_rows)
 
+    @property
+    def station_countries(self) -> DataFrame:
+        """(ID, COUNTRY_CODE, COUNTRY_NAME) per station line: the catalogue's
+        location columns without the state lookup, for jobs that group by country."""
+        names = self.countries.select(F.col("CODE").alias("_C_CODE"), F.col("NAME").alias("COUNTRY_NAME"))
+        s = self.stations.select("ID", country_code("ID").alias("COUNTRY_CODE"))
+        return join_lookup(s, names, "COUNTRY_CODE", "_C_CODE", "left", self.lookup_rows).select(
+            "ID", "COUNTRY_CODE", "COUNTRY_NAME")
+
     @property
     def catalogue(self) -> DataFrame:
         from stationlake.plans.catalogue import station_catalogue, station_element_profile

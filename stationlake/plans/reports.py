@@ -88,7 +88,7 @@ def snow_season_extent(current: DataFrame) -> DataFrame:
 
 def country_year_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = Archive(spark, tables_dir)
-    return country_year_coverage(a.typed, a.located, a.station_rows)
+    return country_year_coverage(a.typed, a.station_countries, a.station_rows)
 
 
 def value_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -163,7 +163,7 @@ def stream_rainfall_by_country_year_job(spark: SparkSession, tables_dir: str) ->
     out = output_dir(spark, "stream_rainfall", fresh=True)
     # The station dimension is joined to every micro-batch: materialise it once
     # (it is one row per station line) instead of re-parsing the lines each time.
-    located = a.located.checkpoint(eager=True)
+    located = a.station_countries.checkpoint(eager=True)
     q = rainfall_stream(_stream_of(spark, tables_dir), located, f"{out}/result", f"{out}/checkpoint",
                         a.station_rows)
     q.awaitTermination()
