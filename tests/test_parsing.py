@@ -117,3 +117,24 @@ def test_text_and_gzip_csv_readers_round_trip(spark, tmp_path):
     rows = sorted(one.collect(), key=lambda r: r["DATE"])
     assert rows[1]["VALUE"] is None and rows[1]["QUALITY_FLAG"] == "I" and rows[0]["OBSERVATION_TIME"] == "0700"
     assert readers.scan_csv_years(spark, str(root)).count() == 3
+
+
+def test_sinks_and_part_file_readers_round_trip(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from stationlake.sources import sinks
+
+    df = spark.createDataFrame([("NZ", 2016, 1.5), ("NZ", 2017, None), ("US", 2017, 3.25)],
+                               "CODE string, YEAR int, MEAN double")
+    parquet = sinks.sink_parquet(df, str(tmp_path / "by_year"), partition_by=["YEAR"])
+    assert sorted(p.name for p in (tmp_path / "by_year").iterdir() if p.name.startswith("YEAR=")) == [
+        "YEAR=2016", "YEAR=2017"]
+    back = readers.scan_parquet(spark, parquet)
+    assert sorted(tuple(r) for r in back.select("CODE", "YEAR", "MEAN").collect()) == sorted(
+        tuple(r) for r in df.collect())
+    csv = sinks.sink_csv(df, str(tmp_path / "csv"), header=True)
+    parts = readers.scan_csv_parts(spark, csv, df.schema)
+    assert sorted((tuple(r) for r in parts.collect()), key=str) == sorted((tuple(r) for r in df.collect()), key=str)
+    headerless = sinks.sink_csv(df, str(tmp_path / "plain"), header=False)
+    assert readers.scan_csv(spark, headerless, T.StructType(df.schema.fields)).count() == 3
+    assert readers.union_all([df, df]).count() == 6
