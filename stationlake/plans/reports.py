@@ -83,6 +83,33 @@ def snow_season_extent(current: DataFrame) -> DataFrame:
                       F.col("_B.s").alias("LONGEST_COVER_START"))
 
 
+def element_reporting_changes(typed: DataFrame) -> DataFrame:
+    """When each station started, paused, resumed and stopped reporting each
+    element, from the years that have at least one value.
+
+    One row per change: CHANGE is ``started`` (first year), ``paused`` (a
+    year followed by a gap; GAP_YEARS is its length), ``resumed`` (the year
+    after a gap) or ``stopped`` (last year).  The window runs over one
+    station-element's distinct years, so its size is bounded by the date span.
+    """
+    years = distinct_values(typed.where(F.col("VALUE").isNotNull() & F.col("YEAR").isNotNull()),
+                            ["ID", "ELEMENT", "YEAR"])
+    w = Window.partitionBy("ID", "ELEMENT").orderBy("YEAR")
+    marked = years.select("ID", "ELEMENT", "YEAR",
+                          F.lag("YEAR").over(w).alias("_PREV"), F.lead("YEAR").over(w).alias("_NEXT"))
+    changes = [
+        (F.col("_PREV").isNull(), "started", F.lit(None).cast("int")),
+        (F.col("_PREV") < F.col("YEAR") - 1, "resumed", F.col("YEAR") - F.col("_PREV") - 1),
+        (F.col("_NEXT") > F.col("YEAR") + 1, "paused", F.col("_NEXT") - F.col("YEAR") - 1),
+        (F.col("_NEXT").isNull(), "stopped", F.lit(None).cast("int")),
+    ]
+    events = F.array(*[F.when(cond, F.struct(F.lit(name).alias("CHANGE"), gap.alias("GAP_YEARS")))
+                       for cond, name, gap in changes])
+    return (marked.select("ID", "ELEMENT", "YEAR", F.explode(F.filter(events, lambda e: e.isNotNull())).alias("_E"))
+            .select("ID", "ELEMENT", "YEAR", F.col("_E.CHANGE").alias("CHANGE"),
+                    F.col("_E.GAP_YEARS").cast("int").alias("GAP_YEARS")))
+
+
 # --- jobs -----------------------------------------------------------------------
 
 
@@ -95,6 +122,10 @@ def value_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return value_outliers(Archive(spark, tables_dir).typed)
 
 
+def element_reporting_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return element_reporting_changes(Archive(spark, tables_dir).typed)
+
+
 def snow_season_extent_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snow_season_extent(current_readings(Archive(spark, tables_dir).typed, ["SNWD"]))
 
@@ -121,6 +152,16 @@ SELECT * FROM (
   FROM r JOIN s ON r.ID = s.ID AND r.ELEMENT = s.ELEMENT AND r.MONTH = s.MONTH WHERE s.STDDEV > 0) t
 WHERE abs(Z) > 4""", metadata=False, observations=True)
 
+ELEMENT_REPORTING_CHANGES_SQL = with_ctes(""", y AS (
+  SELECT DISTINCT ID, ELEMENT, YEAR FROM obs WHERE VALUE IS NOT NULL AND YEAR IS NOT NULL),
+m AS (SELECT ID, ELEMENT, YEAR, lag(YEAR) OVER (PARTITION BY ID, ELEMENT ORDER BY YEAR) AS prev,
+             lead(YEAR) OVER (PARTITION BY ID, ELEMENT ORDER BY YEAR) AS next FROM y)
+SELECT ID, ELEMENT, YEAR, 'started' AS CHANGE, CAST(NULL AS INTEGER) AS GAP_YEARS FROM m WHERE prev IS NULL
+UNION ALL SELECT ID, ELEMENT, YEAR, 'resumed', CAST(YEAR - prev - 1 AS INTEGER) FROM m WHERE prev < YEAR - 1
+UNION ALL SELECT ID, ELEMENT, YEAR, 'paused', CAST(next - YEAR - 1 AS INTEGER) FROM m WHERE next > YEAR + 1
+UNION ALL SELECT ID, ELEMENT, YEAR, 'stopped', CAST(NULL AS INTEGER) FROM m WHERE next IS NULL""",
+                                          metadata=False, observations=True)
+
 SNOW_SEASON_EXTENT_SQL = with_ctes(""", s AS (
   SELECT ID, DAY, VALUE, CAST(year(DAY - INTERVAL 6 MONTH) AS INTEGER) AS SEASON
   FROM cur WHERE ELEMENT = 'SNWD' AND VALUE IS NOT NULL),
