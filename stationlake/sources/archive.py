@@ -92,15 +92,14 @@ _PAYLOAD = ["VALUE", "MEASUREMENT_FLAG", "QUALITY_FLAG", "SOURCE_FLAG", "OBSERVA
 def revision_state(typed: DataFrame) -> DataFrame:
     """Reduce typed rows to one current row per key plus the arrivals seen.
 
-    Exact copies are collapsed first with a hash aggregate that combines
-    map-side, so a key delivered thousands of times is shuffled as one row
-    per arrival.  A window per key (now only as long as the key's arrival
-    count) then keeps the latest arrival and the sorted set of arrival times.
-    ARRIVALS (not just a count) is what makes merging idempotent: replaying a
-    load adds no new arrival.
+    One shuffle by key: a window per key keeps the latest arrival and the
+    sorted set of arrival times.  Each key's window holds its deliveries
+    (revisions and the occasional load delivered twice), which the number of
+    loads bounds; copies need no separate pass because equal arrivals carry
+    equal rows.  ARRIVALS (not just a count) is what makes merging
+    idempotent: replaying a load adds no new arrival.
     """
-    rows = typed.select(*KEY, "LOADED_AT", *_PAYLOAD).distinct()
-    rows = rows.withColumn("ARRIVALS", F.array(F.col("LOADED_AT")))
+    rows = typed.select(*KEY, "LOADED_AT", *_PAYLOAD).withColumn("ARRIVALS", F.array(F.col("LOADED_AT")))
     return _latest_per_key(rows)
 
 
