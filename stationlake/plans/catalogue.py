@@ -256,7 +256,7 @@ def merge_daily_revisions_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """Merge the whole observation table, as one load, into a fresh current archive."""
     from stationlake.sources.archive import merge_revisions, read_current
 
-    path = output_dir(spark, "current_archive", fresh=True)
+    path = output_dir(spark, "current_archive")
     merge_revisions(spark, Archive(spark, tables_dir).observations, path)
     return read_current(spark, path)
 

@@ -1,7 +1,8 @@
 """Writers for published tables and a place for intermediate results.
 
-Writes always overwrite, so a rerun after a failure leaves one copy of the
-data rather than two.
+The sinks overwrite the path they are given, so a rerun into the same table
+leaves one copy of the data rather than two.  Jobs publish into a new folder
+per run (``output_dir``), so they never replace earlier results.
 """
 
 from __future__ import annotations
@@ -44,11 +45,10 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-def output_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
-    """A folder for one job's published output below the shared folder.
+def output_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of a job's published output, below the shared folder.
 
-    With ``fresh`` the folder name is unique to this call, for outputs that
-    must not be mixed with an earlier run (streaming checkpoints, for example).
+    Every call names a folder of its own, so a job never replaces or removes
+    files that an earlier run (or another job) wrote.
     """
-    base = f"{shared_dir(spark)}/stationlake/{name}"
-    return f"{base}/{uuid.uuid4().hex}" if fresh else base
+    return f"{shared_dir(spark)}/stationlake/{name}/{uuid.uuid4().hex}"

@@ -152,7 +152,7 @@ def _stream_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_daily_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = output_dir(spark, "stream_daily_ingest", fresh=True)
+    out = output_dir(spark, "stream_daily_ingest")
     q = ingest_stream(_stream_of(spark, tables_dir), f"{out}/archive", f"{out}/checkpoint")
     q.awaitTermination()
     return read_current(spark, f"{out}/archive")
@@ -160,7 +160,7 @@ def stream_daily_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_rainfall_by_country_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = Archive(spark, tables_dir)
-    out = output_dir(spark, "stream_rainfall", fresh=True)
+    out = output_dir(spark, "stream_rainfall")
     # The station dimension is joined to every micro-batch: materialise it once
     # (it is one row per station line) instead of re-parsing the lines each time.
     located = a.station_countries.checkpoint(eager=True)
@@ -173,14 +173,14 @@ def stream_rainfall_by_country_year_job(spark: SparkSession, tables_dir: str) ->
 
 
 def stream_quality_flag_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = output_dir(spark, "stream_flags", fresh=True)
+    out = output_dir(spark, "stream_flags")
     q = flag_count_stream(_stream_of(spark, tables_dir), f"{out}/result", f"{out}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{out}/result").orderBy(F.desc("count"), F.asc("QUALITY_FLAG"))
 
 
 def stream_late_observations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = output_dir(spark, "stream_late", fresh=True)
+    out = output_dir(spark, "stream_late")
     q = late_stream(_stream_of(spark, tables_dir), f"{out}/late", f"{out}/on_time", f"{out}/checkpoint")
     q.awaitTermination()
     return read_late(spark, f"{out}/late")
