@@ -182,3 +182,17 @@ def test_counts_and_preview(spark, snap):
     assert sum(r["ROW_COUNT"] for r in per_year) == 17
     assert obsplans.daily_preview(observations(spark, []).sparkSession.read.parquet(f"{snap}/observations.parquet"),
                                   5).count() == 5
+
+
+def test_yearly_series_by_station_id_and_rules(spark, snap):
+    from stationlake.plans.inputs import Archive
+
+    a = Archive(spark, snap)
+    temps = climate.country_temperatures(a.typed, a.catalogue, catalogue_rows=a.station_rows)
+    by_id = {(r["ID"], r["YEAR"]): (r["TMIN"], r["TMAX"]) for r in climate.yearly_temperatures(temps, by="ID").collect()}
+    assert by_id[("NZ000000001", 2016)] == (10.0, 10.0)
+    mid = {(r["ID"], r["YEAR"]): r["AVERAGE"] for r in climate.yearly_midrange(temps, by="ID").collect()}
+    assert mid[("NZ000000001", 2016)] == 5.0
+    with pytest.raises(ValueError):
+        census.stations_in_year(a.catalogue, rule="ended")
+    assert census.stations_in_year(a.catalogue, 1990).count() == 1
