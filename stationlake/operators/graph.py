@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 def _directed(edges: DataFrame) -> DataFrame:
     fwd = edges.select(F.col("SRC").alias("U"), F.col("DST").alias("V"))
     back = edges.select(F.col("DST").alias("U"), F.col("SRC").alias("V"))
-    return fwd.unionByName(back).where(F.col("U") != F.col("V")).distinct()
+    return fwd.unionByName(back).where(F.col("U") != F.col("V"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -33,35 +33,37 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them."""
-    d = _directed(edges).where(F.col("V") < F.col("U"))
-    low = d.groupBy("U").agg(F.min("V").alias("_M"))
-    j = d.join(low, "U")
-    linked = j.select(F.col("V").alias("SRC"), F.col("_M").alias("DST"))
-    own = low.select(F.col("U").alias("SRC"), F.col("_M").alias("DST"))
+    """Link a node and its smaller neighbours to the smallest of them.
+
+    ``edges`` point from the larger node to the smaller one.
+    """
+    low = edges.groupBy("SRC").agg(F.min("DST").alias("_M"))
+    linked = edges.join(low, "SRC").select(F.col("DST").alias("SRC"), F.col("_M").alias("DST"))
+    own = low.select("SRC", F.col("_M").alias("DST"))
     return linked.unionByName(own).where(F.col("SRC") != F.col("DST")).distinct()
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def _signature(edges: DataFrame) -> tuple:
+    """Number and combined hash of distinct edges; equal edge sets have equal signatures."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("SRC", "DST"))).first())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(ID, COMPONENT) for every node; COMPONENT is the smallest ID of its component.
 
     ``nodes`` has an ``ID`` column; ``edges`` has ``SRC`` and ``DST`` of the
-    same type (orientation and repeats do not matter).
+    same type (orientation and repeats do not matter).  Rounds go on until one
+    changes nothing.
     """
-    current = edges.select("SRC", "DST").where(F.col("SRC") != F.col("DST")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        large = _large_star(current).checkpoint(eager=True)
-        small = _small_star(large).checkpoint(eager=True)
-        if _same(small, current):
+    larger, smaller = F.greatest("SRC", "DST"), F.least("SRC", "DST")
+    current = edges.where(F.col("SRC") != F.col("DST")).select(larger.alias("SRC"), smaller.alias("DST")).distinct().checkpoint(eager=True)
+    before = _signature(current)
+    while before[0]:
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        after = _signature(current)
+        if after == before:
             break
-        current = small
-    else:
-        raise RuntimeError("connected components did not converge")
-    d = _directed(current)
-    label = d.groupBy("U").agg(F.least(F.min("V"), F.first("U")).alias("COMPONENT"))
+        before = after
+    label = current.select(F.col("SRC").alias("U"), F.col("DST").alias("COMPONENT"))
     out = nodes.select("ID").distinct().join(label, nodes["ID"] == label["U"], "left")
     return out.select("ID", F.coalesce(F.col("COMPONENT"), F.col("ID")).alias("COMPONENT"))
