@@ -73,6 +73,11 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
             row = end
 
 
+def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places start, start + 1, ... of every stretch, one stretch after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
 def running_hash(data: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
     """Prefix sums from which ``stretch_hash`` gets the hash of any stretch."""
     powers, _ = power_tables(len(data) + 1)
