@@ -10,8 +10,8 @@ lie in both prefixes; with different k, the smaller one holds.
 
 Copies never become pairs within their group.  Documents with equal shingle
 sets are one row from the start.  Of the others, each is first compared with
-the smallest document under the shingle lists that it is on; what that links
-is one group, and only documents of different groups are compared after that.
+one leader of the shingle lists that it is on; what that links is one group,
+and only documents of different groups are compared after that.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from stationlake.operators.graph import connected_components
 CELL_BITS = 18      # shingle frequencies are kept in 2**18 counters, whatever the corpus
 CELL_BLOCK = 1 << 12
 MOST_SHARED = 4
+LED_ROUNDS = 2
 VERIFY_COST = 8.0   # of comparing two documents, in shared shingles looked at
 
 
@@ -123,6 +124,50 @@ def _similar(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, widt
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
 
 
+def _mixed(lists: DataFrame, parts: DataFrame) -> DataFrame:
+    """The shingle lists whose documents are in different groups, with each document's group."""
+    lists = lists.select("shingle", "doc", "size", "shared", "place").join(parts.select(F.col("ID").alias("doc"), F.col("COMPONENT").alias("part")), "doc")
+    mixed = lists.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("shingle")
+    return stored(lists.join(mixed, "shingle"), "mixed_shingles")
+
+
+def _led(lists: DataFrame, percent: int) -> DataFrame:
+    """A pair (a, b) for each document b: with the leader, of another group, of most of its lists.
+
+    A list's leader is the document with the largest share of its shingles on
+    any list: an original has them all in its copies, while a changed copy has
+    some of its own.  Pairs whose sizes or common lists rule them out are left
+    out.
+    """
+    known = lists.groupBy("doc").agg((F.count("*") / F.max("size")).alias("known"))
+    lead = lists.join(known, "doc").groupBy("shingle").agg(F.max(F.struct("known", (-F.col("doc")).alias("least"), "part", "size", "shared")).alias("lead"))
+    close = 100 * F.least("size", "lead.size") >= percent * F.greatest("size", "lead.size")
+    led = lists.join(lead, "shingle").where((F.col("lead.part") != F.col("part")) & close)
+    led = led.groupBy("doc", (-F.col("lead.least")).alias("a")).agg(F.count("*").alias("n"), F.min(F.least("shared", "lead.shared")).alias("asked")).where("n >= asked")
+    return led.groupBy(F.col("doc").alias("b")).agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a")).select("a", "b")
+
+
+def _meeting(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups that may be similar; a is the smaller set.
+
+    With a partner at least as large, the smaller set must share more of its
+    shingles than with a smaller one, so a shorter part of its prefix will do.
+    Shingles before the last common one that aren't common never are, which
+    rules out pairs that miss too many of them.
+    """
+    x, y = lists.alias("x"), lists.alias("y")
+    needed = F.ceil(2 * percent * F.col("x.size") / (100 + percent))
+    smaller = (F.col("x.size") < F.col("y.size")) | ((F.col("x.size") == F.col("y.size")) & (F.col("x.doc") < F.col("y.doc")))
+    close = smaller & (F.col("x.part") != F.col("y.part")) & (100 * F.col("x.size") >= percent * F.col("y.size")) \
+        & (F.col("x.place") < F.col("x.size") - needed + F.col("x.shared"))
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & close).groupBy(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).agg(
+        F.count("*").alias("n"), F.min(F.least("x.shared", "y.shared")).alias("asked"), F.max("x.size").alias("size_a"), F.max("y.size").alias("size_b"),
+        F.max("x.place").alias("last_a"), F.max("y.place").alias("last_b"))
+    common = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
+    most = F.col("n") - 1 + F.least(F.col("size_a") - F.col("last_a"), F.col("size_b") - F.col("last_b"))
+    return pairs.where((F.col("n") >= F.col("asked")) & (most >= common)).select("a", "b")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           width: int = 4, percent: int = 85) -> DataFrame:
     """One row (doc, size, component) per document.
@@ -142,30 +187,24 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     known = features.where("size > 0 and doc is not null")
     sets = stored(known.groupBy("key1", "key2").agg(F.min("doc").alias("doc"), F.min("size").alias("size")), "shingle_sets")
     heads = known.join(sets.select("doc", "key1", "key2"), ["doc", "key1", "key2"], "left_semi")
-    lists = heads.select("doc", "size", "shared", F.explode("prefix").alias("shingle"))
-    met = lists.groupBy("shingle").agg(F.min("doc").alias("lead"), F.max("doc").alias("last")).where("lead < last")
-    lists = stored(lists.join(met.drop("last"), "shingle"), "shared_shingles")
-
-    # each document against the document that leads most of its lists
-    led = lists.where("lead < doc").groupBy("doc", "lead").agg(F.count("*").alias("n"))
-    led = led.groupBy("doc").agg(F.max(F.struct("n", -F.col("lead"))).alias("top")).select(F.col("doc").alias("b"), (-F.col("top.col2")).alias("a"))
-    linked = stored(_similar(led, docs, id_col, text_col, width, percent), "led_links")
-    ids = sets.select(F.col("doc").alias("ID"))
-    groups = stored(connected_components(ids, linked.select(F.col("a").alias("SRC"), F.col("b").alias("DST"))), "led_groups")
+    lists = heads.select("doc", "size", "shared", F.posexplode("prefix").alias("place", "shingle"))
+    met = lists.groupBy("shingle").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("shingle")
+    lists = stored(lists.join(met, "shingle"), "shared_shingles")
 
-    # then only what lies in different groups
-    lists = lists.drop("lead").join(groups.select(F.col("ID").alias("doc"), F.col("COMPONENT").alias("part")), "doc")
-    mixed = lists.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("shingle")
-    lists = stored(lists.join(mixed, "shingle", "left_semi"), "mixed_shingles")
-    x, y = lists.alias("x"), lists.alias("y")
-    close = (F.col("x.doc") < F.col("y.doc")) & (F.col("x.part") != F.col("y.part")) \
-        & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
-    pairs = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & close)
-             .groupBy(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
-             .agg(F.count("*").alias("n"), F.min(F.least("x.shared", "y.shared")).alias("asked"))
-             .where("n >= asked").select("a", "b"))
-    more = _similar(stored(pairs, "shingle_pairs"), docs, id_col, text_col, width, percent)
-    links = stored(linked.unionByName(more), "shingle_links").select(F.col("a").alias("SRC"), F.col("b").alias("DST"))
+    ids = sets.select(F.col("doc").alias("ID"))
+    links = spark.createDataFrame([], "a bigint, b bigint")
+    parts = ids.select("ID", F.col("ID").alias("COMPONENT"))
+    for _ in range(LED_ROUNDS):
+        lists = _mixed(lists, parts)
+        links = links.unionByName(stored(_similar(_led(lists, percent), docs, id_col, text_col, width, percent), "led_links"))
+        edges = links.select(F.col("a").alias("SRC"), F.col("b").alias("DST"))
+        parts = stored(connected_components(ids, edges), "led_groups")
+
+    # then all that lies in different groups
+    lists = _mixed(lists, parts)
+    more_pairs = stored(_meeting(lists, percent), "shingle_pairs")
+    more = _similar(more_pairs, docs, id_col, text_col, width, percent)
+    links = stored(links.unionByName(more), "shingle_links").select(F.col("a").alias("SRC"), F.col("b").alias("DST"))
     parts = connected_components(ids, links)
     named = sets.join(parts, sets["doc"] == parts["ID"]).select("key1", "key2", F.col("COMPONENT").alias("component"))
     return _labelled(features, named)

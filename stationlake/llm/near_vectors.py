@@ -68,6 +68,17 @@ def calibrate(width: int, bits: int, cosine: float) -> tuple[int, float]:
     return max(1, int(counts[int((1 - RECALL) * SIMULATED)])), window
 
 
+def _to_unit(batches):
+    """Scale each vector to length 1; the largest component first, so that squares neither overflow nor vanish."""
+    for batch in batches:
+        units = []
+        for vector in batch.column("unit"):
+            x = vector.values.to_numpy()
+            x = x / np.abs(x).max()
+            units.append(x / np.sqrt(x @ x))
+        yield batch.set_column(batch.schema.get_field_index("unit"), "unit", pa.array(units, pa.list_(pa.float64())))
+
+
 def _project(bits: int):
     def run(batches):
         for batch in batches:
@@ -99,14 +110,11 @@ def near_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
     """
     rows = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     odd = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    largest = F.array_max(F.transform("vector", F.abs))
-    sound = F.col("id").isNotNull() & F.col("vector").isNotNull() & ~odd & (largest > 0)
-    scaled = F.transform("vector", lambda x: x / largest)
-    unit = F.transform(scaled, lambda x: x / F.sqrt(_cosine(scaled, scaled)))
+    sound = F.col("id").isNotNull() & F.col("vector").isNotNull() & ~odd & F.exists("vector", lambda x: x != 0)
     key = F.when(F.coalesce(sound, F.lit(False)), F.struct(F.xxhash64("vector").alias("a"), F.xxhash64(F.lit(1), "vector").alias("b")))
-    rows = stored(rows.select("id", key.alias("key"), F.when(key.isNotNull(), unit).alias("unit")), "near_units")
-    sets = rows.where("key is not null").groupBy("key").agg(F.min("id").alias("vec"), F.count("*").alias("copies"), F.min_by("unit", "id").alias("unit"))
-    sets = stored(sets, "near_sets")
+    rows = stored(rows.select("id", key.alias("key"), F.when(key.isNotNull(), F.col("vector")).alias("vector")), "near_rows")
+    sets = rows.where("key is not null").groupBy("key").agg(F.min("id").alias("vec"), F.count("*").alias("copies"), F.min_by("vector", "id").alias("unit"))
+    sets = stored(sets.mapInArrow(_to_unit, sets.schema), "near_sets")
 
     bits = max(5, int(np.ceil(np.log2(max(1, sets.count())) / 2)))
     widths = [r[0] for r in sets.select(F.size("unit")).distinct().collect()]  # lengths of vectors, not vectors

@@ -51,7 +51,12 @@ def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a text column and its row offsets into them; null counts as empty."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    return binary_bytes(pc.fill_null(column, "").cast(pa.large_string()))
+
+
+def binary_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of a text or binary column without nulls, and its row offsets into them."""
+    column = column.cast(pa.large_binary())
     if not len(column):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, ends, data = column.buffers()
