@@ -7,8 +7,6 @@ whole-stage code generation; none raises on dirty text (ANSI mode stays on and
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -118,8 +116,3 @@ def rainfall_band(mean_rainfall) -> Column:
             cond = (v > lo) & (v <= hi)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return F.when(~F.isnan(v), expr)
-
-
-def latitude_margin_degrees(radius_km: float) -> float:
-    """Largest latitude difference, in degrees, of two points within ``radius_km``."""
-    return math.degrees(radius_km / EARTH_RADIUS_KM)

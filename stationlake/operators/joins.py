@@ -25,11 +25,6 @@ def bounded_broadcast(dim: DataFrame, row_bound: int | None, limit: int = BROADC
     return dim
 
 
-def row_bound(df: DataFrame) -> int:
-    """Exact row count of a (raw) table, used as an upper bound for what is derived from it."""
-    return df.count()
-
-
 def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
                    dim_rows: int | None = None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Attach dimension attributes to a fact table.

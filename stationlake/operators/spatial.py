@@ -9,8 +9,8 @@ most nine cells, and the join is an equi-join on (band, cell): no cross join,
 and the work per point follows the local density of stations instead of the
 size of the whole table.
 
-Points with a latitude beyond +-90 break the band bound, so they are matched
-against every point with a size-checked broadcast instead.
+A latitude beyond +-90 names a place past the pole; the grid uses that place,
+and the written coordinates stay as they are.
 """
 
 from __future__ import annotations
@@ -55,32 +55,35 @@ def _cell(lon: Column, cells: Column) -> Column:
     return F.least(F.floor(F.pmod(lon + F.lit(180.0), F.lit(360.0)) / width).cast("long"), cells - 1)
 
 
-def normal_points(points: DataFrame, lat: str = "LATITUDE", lon: str = "LONGITUDE") -> DataFrame:
-    """Points the grid handles: both coordinates known, finite, |latitude| <= 90."""
+def located_points(points: DataFrame, lat: str = "LATITUDE", lon: str = "LONGITUDE") -> DataFrame:
+    """Points whose coordinates are both known and finite."""
     la, lo = F.col(lat), F.col(lon)
-    return points.where(la.isNotNull() & lo.isNotNull() & ~F.isnan(la) & ~F.isnan(lo) & (F.abs(la) <= 90))
+    return points.where(la.isNotNull() & lo.isNotNull() & ~F.isnan(la) & ~F.isnan(lo))
 
 
-def abnormal_points(points: DataFrame, lat: str = "LATITUDE", lon: str = "LONGITUDE") -> DataFrame:
-    """Located points outside the grid's domain (|latitude| > 90)."""
-    la, lo = F.col(lat), F.col(lon)
-    return points.where(la.isNotNull() & lo.isNotNull() & ~F.isnan(la) & ~F.isnan(lo) & (F.abs(la) > 90))
+def _folded(lat: str, lon: str) -> tuple[Column, Column]:
+    """The same place with a latitude within +-90: one step past a pole is one step down the other side."""
+    turned = F.pmod(F.col(lat) + 90, F.lit(360.0))
+    over, across = F.abs(F.col(lat)) > 90, turned > 180
+    return (F.when(over & across, 270 - turned).when(over, turned - 90).otherwise(F.col(lat)),
+            F.when(over & across, F.col(lon) + 180).otherwise(F.col(lon)))
 
 
 def grid_store(points: DataFrame, radius_km: float, lat: str = "LATITUDE", lon: str = "LONGITUDE") -> DataFrame:
     """Add the (band, cell) key under which a point is stored."""
     h = band_height_degrees(radius_km)
-    band = _band(F.col(lat), h)
-    return points.withColumn("_BAND", band).withColumn("_CELL", _cell(F.col(lon), _cells_in_band(F.col("_BAND"), h)))
+    at_lat, at_lon = _folded(lat, lon)
+    return points.withColumn("_BAND", _band(at_lat, h)).withColumn("_CELL", _cell(at_lon, _cells_in_band(F.col("_BAND"), h)))
 
 
 def grid_probe(points: DataFrame, radius_km: float, lat: str = "LATITUDE", lon: str = "LONGITUDE") -> DataFrame:
     """One row per (band, cell) key a query point must probe (at most nine)."""
     h = band_height_degrees(radius_km)
-    own = _band(F.col(lat), h)
+    at_lat, at_lon = _folded(lat, lon)
+    own = _band(at_lat, h)
     probed = points.withColumn("_BAND", F.explode(F.array(own - 1, own, own + 1)))
     cells = _cells_in_band(F.col("_BAND"), h)
-    centre = _cell(F.col(lon), cells)
+    centre = _cell(at_lon, cells)
     keys = F.array_distinct(F.array(F.pmod(centre - 1, cells), centre, F.pmod(centre + 1, cells)))
     return probed.withColumn("_CELL", F.explode(keys))
 
@@ -90,7 +93,7 @@ def pairs_within(left: DataFrame, right: DataFrame, radius_km: float,
     """Every (left, right) pair of grid points within ``radius_km``.
 
     Columns of ``left`` get suffix ``_L``, those of ``right`` suffix ``_R``;
-    ``D`` is the unrounded distance in km.  Both inputs must be normal points.
+    ``D`` is the unrounded distance in km.  Both inputs must be located points.
     """
     lcols = [F.col(c).alias(f"{c}_L") for c in left.columns]
     rcols = [F.col(c).alias(f"{c}_R") for c in right.columns]
@@ -101,29 +104,6 @@ def pairs_within(left: DataFrame, right: DataFrame, radius_km: float,
     return j.withColumn("D", d).where(F.col("D") <= radius_km)
 
 
-def pairs_brute(left: DataFrame, right: DataFrame, left_rows: int, radius_km: float | None = None,
-                condition: Column | None = None, lat: str = "LATITUDE", lon: str = "LONGITUDE") -> DataFrame:
-    """(left, right) pairs within ``radius_km`` and/or meeting ``condition``
-    (written over the ``_L``/``_R`` column names) for a small ``left`` side.
-
-    ``left_rows`` is the caller's exact count of ``left``; the broadcast is
-    refused above the limit.  The condition is evaluated in a broadcast
-    nested-loop join with ``right`` streamed in parallel.
-    """
-    if left_rows > BROADCAST_ROW_LIMIT:
-        raise ValueError("left side too large for a broadcast pair scan")
-    lcols = [F.col(c).alias(f"{c}_L") for c in left.columns]
-    rcols = [F.col(c).alias(f"{c}_R") for c in right.columns]
-    d = great_circle_km(f"{lon}_L", f"{lat}_L", f"{lon}_R", f"{lat}_R")
-    cond = condition
-    if radius_km is not None:
-        cond = (d <= F.lit(radius_km)) if cond is None else cond & (d <= F.lit(radius_km))
-    if cond is None:
-        raise ValueError("give a radius or a condition")
-    j = right.select(*rcols).join(F.broadcast(left.select(*lcols)), cond, "inner")
-    return j.withColumn("D", d)
-
-
 def all_pairs(points: DataFrame, point_rows: int, key: str = "ID", blocks: int | None = None,
               limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Every pair of rows with ``key_1 > key_2`` (columns suffixed ``_1``/``_2``).

@@ -18,6 +18,7 @@ from stationlake.operators.relational import filter_null, group_mean, join_one_t
 from stationlake.plans.inputs import Archive
 from stationlake.plans.sql_common import with_ctes
 from stationlake.sources.layouts import OBSERVATION_FIELDS
+from stationlake.sources.readers import scan_csv_parts
 from stationlake.sources.sinks import output_dir, sink_csv
 
 TEMPERATURE_ELEMENTS = ["TMIN", "TMAX"]
@@ -26,13 +27,14 @@ TEMPERATURE_ELEMENTS = ["TMIN", "TMAX"]
 def country_temperatures(typed: DataFrame, catalogue: DataFrame, country: str = "NZ",
                          catalogue_rows: int | None = None) -> DataFrame:
     """TMIN and TMAX rows of one country's stations with COUNTRY_CODE,
-    STATION_NAME and YEAR; repeats kept, unknown stations excluded.
+    STATION_NAME and YEAR; repeats kept, unknown stations excluded.  A station
+    with several lines counts once, under the first of its names.
 
     The country code is the ID prefix, so the prefix test is also applied to
     the observations, where Parquet can use it to skip row groups.
     """
     stations = (catalogue.where(F.col("COUNTRY_CODE") == country)
-                .select(F.col("ID").alias("_S_ID"), "COUNTRY_CODE", "STATION_NAME"))
+                .groupBy(F.col("ID").alias("_S_ID"), "COUNTRY_CODE").agg(F.min("STATION_NAME").alias("STATION_NAME")))
     rows = typed.where(F.col("ELEMENT").isin(TEMPERATURE_ELEMENTS) & F.col("ID").startswith(country))
     j = rows.join(bounded_broadcast(stations, catalogue_rows), rows["ID"] == F.col("_S_ID"), "inner")
     return j.select(*OBSERVATION_FIELDS, "COUNTRY_CODE", "STATION_NAME", "YEAR")
@@ -49,13 +51,12 @@ def rainfall_by_country_year(typed: DataFrame, located: DataFrame, station_rows:
 
     Every row counts (flags, repeats and revisions included); unknown stations
     form a null-country group per year.  Sums and counts are taken per
-    (ID, YEAR) first; a station with several catalogue rows multiplies both,
-    exactly as joining its rows would.
+    (ID, YEAR) first; a station with several catalogue rows counts once.
     """
     per_station = (typed.where(F.col("ELEMENT") == "PRCP")
                    .groupBy("ID", "YEAR")
                    .agg(F.sum("VALUE").alias("_SUM"), F.count("VALUE").alias("_CNT")))
-    names = located.select(F.col("ID").alias("_L_ID"), "COUNTRY_CODE", "COUNTRY_NAME")
+    names = located.select(F.col("ID").alias("_L_ID"), "COUNTRY_CODE", "COUNTRY_NAME").distinct()
     j = per_station.join(bounded_broadcast(names, station_rows), F.col("ID") == F.col("_L_ID"), "left")
     out = j.groupBy("YEAR", "COUNTRY_CODE", "COUNTRY_NAME").agg(
         F.try_divide(F.sum("_SUM").cast("double"), F.sum("_CNT")).alias("AVERAGE_RAINFALL"))
@@ -121,7 +122,7 @@ def _temps(a: Archive) -> DataFrame:
 
 def _read_published(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a published CSV report back with the schema it was written with."""
-    return spark.read.schema(like.schema).option("header", True).csv(path)
+    return scan_csv_parts(spark, path, like.schema)
 
 
 def country_temperatures_job(spark: SparkSession, tables_dir: str) -> DataFrame:

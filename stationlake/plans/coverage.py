@@ -45,9 +45,9 @@ def discontinued_elements(coverage: DataFrame, before: int = 2010) -> DataFrame:
 
 
 def station_zones(catalogue: DataFrame) -> DataFrame:
-    """(ID, ZONE) for catalogue stations that have a zone."""
+    """(ID, ZONE) for catalogue stations that have a zone, once however many lines a station has."""
     return (catalogue.select("ID", latitude_zone("LATITUDE").alias("ZONE"))
-            .where(F.col("ZONE").isNotNull()))
+            .where(F.col("ZONE").isNotNull()).distinct())
 
 
 def zone_element_counts(typed: DataFrame, catalogue: DataFrame, catalogue_rows: int | None = None) -> DataFrame:

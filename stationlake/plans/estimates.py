@@ -40,7 +40,7 @@ def approx_temperature_percentiles(typed: DataFrame, located: DataFrame, station
     """Per COUNTRY_CODE (null for unknown stations): N and the 10th, 50th and
     90th percentile of TMAX readings."""
     t = typed.where((F.col("ELEMENT") == "TMAX") & F.col("VALUE").isNotNull()).select("ID", "VALUE")
-    codes = located.select(F.col("ID").alias("_L_ID"), "COUNTRY_CODE")
+    codes = located.select(F.col("ID").alias("_L_ID"), "COUNTRY_CODE").distinct()
     j = t.join(bounded_broadcast(codes, station_rows), F.col("ID") == F.col("_L_ID"), "left")
     q = F.percentile_approx("VALUE", [0.1, 0.5, 0.9], accuracy)
     agg = j.groupBy("COUNTRY_CODE").agg(F.count(F.lit(1)).alias("N"), q.alias("_Q"))
@@ -62,12 +62,14 @@ def tmax_from_tmin_model(daily: DataFrame) -> DataFrame:
 
     Built from the regression aggregates (sums of squares and cross products),
     which combine map-side.  Stations with fewer than two pairs or a constant
-    TMIN have no line.
+    TMIN have no line; sums merged from partitions may leave a constant a tiny
+    spread, so the extremes decide.
     """
     pairs = daily.where(F.col("TMIN").isNotNull() & F.col("TMAX").isNotNull())
     y, x = F.col("TMAX"), F.col("TMIN")
     agg = pairs.groupBy("ID").agg(
         F.count(F.lit(1)).alias("N"),
+        (F.min(x) < F.max(x)).alias("_VARIES"),
         F.regr_slope(y, x).alias("SLOPE"),
         F.regr_intercept(y, x).alias("INTERCEPT"),
         F.regr_sxx(y, x).alias("_SXX"),
@@ -76,7 +78,7 @@ def tmax_from_tmin_model(daily: DataFrame) -> DataFrame:
     )
     sse = F.col("_SYY") - F.col("_SXY") * F.col("_SXY") / F.col("_SXX")
     rmse = F.sqrt(F.greatest(sse, F.lit(0.0)) / F.col("N"))
-    return (agg.where((F.col("N") >= 2) & (F.col("_SXX") > 0))
+    return (agg.where(F.col("_VARIES"))
             .select("ID", "N", "SLOPE", "INTERCEPT", rmse.alias("RMSE")))
 
 
@@ -115,7 +117,8 @@ def quality_features(typed: DataFrame, catalogue: DataFrame, catalogue_rows: int
     stats = rows.groupBy("ELEMENT").agg(F.avg("VALUE").alias("_MU"), F.stddev_pop("VALUE").alias("_SD"))
     station = (catalogue.groupBy("ID").agg(F.first("LATITUDE", ignorenulls=True).alias("_LAT"),
                                            F.first("ELEVATION", ignorenulls=True).alias("_ELEV")))
-    j = (rows.join(stats, "ELEMENT", "left")
+    # one row per element code; the observations stay where they are
+    j = (rows.join(F.broadcast(stats), "ELEMENT", "left")
          .join(bounded_broadcast(station, catalogue_rows), "ID", "left"))
     month = F.coalesce(F.month("OBS_DATE"), F.lit(6)).cast("double")
     z = F.when(F.col("_SD") > 0, (F.col("VALUE") - F.col("_MU")) / F.col("_SD")).otherwise(F.lit(0.0))

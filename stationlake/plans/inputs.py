@@ -75,12 +75,12 @@ class Archive:
 
     @property
     def station_countries(self) -> DataFrame:
-        """(ID, COUNTRY_CODE, COUNTRY_NAME) per station line: the catalogue's
+        """(ID, COUNTRY_CODE, COUNTRY_NAME) per station: the catalogue's
         location columns without the state lookup, for jobs that group by country."""
         names = self.countries.select(F.col("CODE").alias("_C_CODE"), F.col("NAME").alias("COUNTRY_NAME"))
         s = self.stations.select("ID", country_code("ID").alias("COUNTRY_CODE"))
         return join_lookup(s, names, "COUNTRY_CODE", "_C_CODE", "left", self.lookup_rows).select(
-            "ID", "COUNTRY_CODE", "COUNTRY_NAME")
+            "ID", "COUNTRY_CODE", "COUNTRY_NAME").distinct()
 
     @property
     def catalogue(self) -> DataFrame:

@@ -161,11 +161,11 @@ def daily_temperature_anomalies(current: DataFrame) -> DataFrame:
     """
     t = (current.where((F.col("ELEMENT") == "TMAX") & F.col("VALUE").isNotNull())
          .select("ID", "DAY", "VALUE", F.month("DAY").alias("MONTH")))
-    base = t.groupBy("ID", "MONTH").agg(F.avg("VALUE").alias("_MU"), F.stddev_pop("VALUE").alias("_SD"))
+    base = t.groupBy("ID", "MONTH").agg(F.avg("VALUE").alias("_MU"), F.stddev_pop("VALUE").alias("_SD"), (F.min("VALUE") < F.max("VALUE")).alias("_VARIES"))
     j = t.join(base, ["ID", "MONTH"], "inner")
     anomaly = F.col("VALUE") - F.col("_MU")
     return j.select("ID", "DAY", "VALUE", anomaly.alias("ANOMALY"),
-                    F.when(F.col("_SD") != 0, anomaly / F.col("_SD")).alias("Z"))
+                    F.when(F.col("_VARIES"), anomaly / F.col("_SD")).alias("Z"))
 
 
 # --- jobs -----------------------------------------------------------------------

@@ -11,12 +11,12 @@ load; ``quarantine`` sets aside rows that cannot be used.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.columns import observation_date, observation_year, parse_integer
 from stationlake.operators.joins import bounded_broadcast
-from stationlake.sources.layouts import OBSERVATION_FIELDS
+from stationlake.sources.layouts import OBSERVATION_FIELDS, RAW_OBSERVATION_SCHEMA
 
 KEY = ["ID", "DATE", "ELEMENT"]
 
@@ -26,6 +26,7 @@ DAILY_COLUMNS = OBSERVATION_FIELDS + ["LOADED_AT", "YEAR", "OBS_DATE"]
 # Current-archive columns in published order; ARRIVALS is kept in storage only.
 CURRENT_COLUMNS = OBSERVATION_FIELDS + ["YEAR", "LOADED_AT", "VERSIONS"]
 
+
 def observation_fields(raw: DataFrame) -> DataFrame:
     """The eight observation fields, upper-case, VALUE parsed as an integer."""
     return raw.select(
@@ -73,7 +74,9 @@ def load_daily(raw: DataFrame, path: str) -> str:
 
 def read_daily(spark: SparkSession, path: str) -> DataFrame:
     """Read the year-partitioned archive back in published column order."""
-    return spark.read.parquet(path).select(*DAILY_COLUMNS)
+    # declared, because an archive without rows has no files to take a schema from
+    schema = typed_observations(spark.createDataFrame([], RAW_OBSERVATION_SCHEMA)).schema
+    return spark.read.schema(schema).parquet(path).select(*DAILY_COLUMNS)
 
 
 def latest_values(typed: DataFrame) -> DataFrame:
@@ -92,37 +95,30 @@ _PAYLOAD = ["VALUE", "MEASUREMENT_FLAG", "QUALITY_FLAG", "SOURCE_FLAG", "OBSERVA
 def revision_state(typed: DataFrame) -> DataFrame:
     """Reduce typed rows to one current row per key plus the arrivals seen.
 
-    One shuffle by key: a window per key keeps the latest arrival and the
-    sorted set of arrival times.  Each key's window holds its deliveries
-    (revisions and the occasional load delivered twice), which the number of
-    loads bounds; copies need no separate pass because equal arrivals carry
-    equal rows.  ARRIVALS (not just a count) is what makes merging
-    idempotent: replaying a load adds no new arrival.
+    One aggregate by key keeps the latest arrival's row and the set of arrival
+    times, so its cost grows in line with the deliveries of a key.  ARRIVALS
+    (not just a count) is what makes merging idempotent: replaying a load adds
+    no new arrival.
     """
-    rows = typed.select(*KEY, "LOADED_AT", *_PAYLOAD).withColumn("ARRIVALS", F.array(F.col("LOADED_AT")))
-    return _latest_per_key(rows)
-
-
-def _latest_per_key(rows: DataFrame) -> DataFrame:
-    by_key = Window.partitionBy(*KEY)
-    newest_first = by_key.orderBy(F.desc("LOADED_AT"))
-    arrivals = F.array_sort(F.array_distinct(F.flatten(F.collect_list("ARRIVALS").over(by_key))))
-    ranked = (rows.withColumn("_RN", F.row_number().over(newest_first))
-              .withColumn("_ALL", arrivals)
-              .where(F.col("_RN") == 1))
-    return ranked.select(
-        *KEY, *_PAYLOAD,
+    return _latest_per_key(typed, F.collect_set("LOADED_AT"))
+
+
+def _latest_per_key(rows: DataFrame, arrivals: Column) -> DataFrame:
+    newest = rows.groupBy(*KEY).agg(
+        F.max_by(F.struct(*_PAYLOAD), "LOADED_AT").alias("_NEWEST"), F.max("LOADED_AT").alias("LOADED_AT"), F.array_sort(arrivals).alias("ARRIVALS"))
+    return newest.select(
+        *KEY, "_NEWEST.*",
         observation_year("DATE").alias("YEAR"),
         "LOADED_AT",
-        F.size("_ALL").cast("bigint").alias("VERSIONS"),
-        F.col("_ALL").alias("ARRIVALS"),
+        F.size("ARRIVALS").cast("bigint").alias("VERSIONS"),
+        "ARRIVALS",
     )
 
 
 def combine_states(a: DataFrame, b: DataFrame) -> DataFrame:
     """Merge two revision states key by key (commutative and idempotent)."""
     cols = [*KEY, "LOADED_AT", *_PAYLOAD, "ARRIVALS"]
-    return _latest_per_key(a.select(*cols).unionByName(b.select(*cols)))
+    return _latest_per_key(a.select(*cols).unionByName(b.select(*cols)), F.array_distinct(F.flatten(F.collect_list("ARRIVALS"))))
 
 
 def current_archive(raw: DataFrame) -> DataFrame:
@@ -133,7 +129,9 @@ def current_archive(raw: DataFrame) -> DataFrame:
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise  # an archive that can't be read must not pass for one that isn't there
         return None
 
 

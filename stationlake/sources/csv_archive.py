@@ -13,18 +13,20 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.functions.columns import observation_year, parse_integer
-from stationlake.sources.layouts import OBSERVATION_FIELDS
+from stationlake.sources.layouts import CSV_TEXT, OBSERVATION_FIELDS
 from stationlake.sources.readers import read_table, scan_csv_years, scan_text, text_lines
 from stationlake.sources.sinks import output_dir
 
 CSV_FIELDS = ["id", "date", "element", "value", "measurement_flag", "quality_flag", "source_flag", "observation_time"]
 
 
-def export_yearly_csv(raw: DataFrame, root: str) -> str:
-    """Write raw rows as headerless gzip CSV in one folder per year (overwriting)."""
+def export_yearly_csv(raw: DataFrame, root: str, years: Iterable[int] | None = None) -> str:
+    """Write raw rows, of some or all years, as headerless gzip CSV in one folder per year (overwriting)."""
     rows = raw.select(*CSV_FIELDS, observation_year("date").alias("year"))
+    if years is not None:
+        rows = rows.where(rows["year"].isin(sorted(years)))
     (rows.hint("rebalance", "year").write.mode("overwrite").partitionBy("year")
-     .option("compression", "gzip").option("header", False).csv(root))
+     .options(**CSV_TEXT).option("compression", "gzip").option("header", False).csv(root))
     return root
 
 
@@ -42,7 +44,7 @@ def observations_from_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def observations_2010_2015_from_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliver the observation table as yearly gzip CSV and ingest only 2010-2015."""
-    root = export_yearly_csv(read_table(spark, tables_dir, "observations"), output_dir(spark, "yearly_csv"))
+    root = export_yearly_csv(read_table(spark, tables_dir, "observations"), output_dir(spark, "yearly_csv"), range(2010, 2016))
     return read_yearly_csv(spark, root, range(2010, 2016))
 
 

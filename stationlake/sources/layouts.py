@@ -21,6 +21,16 @@ RAW_OBSERVATION_COLUMNS = [
     "loaded_at",
 ]
 
+# Settings under which text survives a CSV file unchanged: outer spaces, quotes,
+# backslashes, line breaks, and null apart from empty text.
+CSV_TEXT = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
+    "nullValue": "\\N",
+    "lineSep": "\n",
+}
+
 RAW_OBSERVATION_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType(), True) for c in RAW_OBSERVATION_COLUMNS[:-1]]
     + [T.StructField("loaded_at", T.TimestampNTZType(), True)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationlake.functions.columns import cast_field, trimmed_slice
-from stationlake.sources.layouts import DAILY_CSV_SCHEMA, RAW_OBSERVATION_SCHEMA
+from stationlake.sources.layouts import CSV_TEXT, DAILY_CSV_SCHEMA, RAW_OBSERVATION_SCHEMA
 
 LINE_SCHEMA = T.StructType([T.StructField("line", T.StringType(), True)])
 
@@ -45,7 +45,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def scan_csv(spark: SparkSession, path, schema: T.StructType = DAILY_CSV_SCHEMA, header: bool = False) -> DataFrame:
     """Headerless (or headed) CSV, gzip or plain, with a declared schema; empty
     fields become null."""
-    return spark.read.schema(schema).option("header", header).option("mode", "PERMISSIVE").csv(path)
+    return spark.read.schema(schema).options(**CSV_TEXT, multiLine=True).option("header", header).option("mode", "PERMISSIVE").csv(path)
 
 
 def years_glob(root: str, years: Iterable[int] | None = None, suffix: str = ".csv.gz",
@@ -95,7 +95,7 @@ def scan_parquet(spark: SparkSession, path) -> DataFrame:
 
 def scan_csv_parts(spark: SparkSession, path, schema: T.StructType) -> DataFrame:
     """Read a folder of CSV part files written with a header."""
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return spark.read.schema(schema).options(**CSV_TEXT, multiLine=True).option("header", True).csv(path)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationlake.sources.layouts import CSV_TEXT
+
 
 def sink_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Overwrite a Parquet table, optionally partitioned (for instance by YEAR)."""
@@ -23,7 +25,7 @@ def sink_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 def sink_csv(df: DataFrame, path: str, header: bool = True) -> str:
     """Overwrite a CSV table, with or without a header line."""
-    df.write.mode("overwrite").option("header", header).csv(path)
+    df.write.mode("overwrite").options(**CSV_TEXT).option("header", header).csv(path)
     return path
 
 
