@@ -153,19 +153,25 @@ def _meeting(lists: DataFrame, percent: int) -> DataFrame:
     With a partner at least as large, the smaller set must share more of its
     shingles than with a smaller one, so a shorter part of its prefix will do.
     Shingles before the last common one that aren't common never are, which
-    rules out pairs that miss too many of them.
+    rules out pairs that miss too many of them.  Nor can those of a prefix be
+    common that no document of another group lists; ``most`` is what is left.
     """
+    kept = F.least(F.col("size"), F.col("size") - F.ceil(percent * F.col("size") / 100) + F.col("shared"))
+    live = lists.groupBy("doc").agg((F.max(F.col("size") - kept) + F.count("*")).alias("most"), F.max("size").alias("_size"))
+    live = live.where((100 + percent) * F.col("most") >= percent * (F.col("_size") + F.ceil(percent * F.col("_size") / 100))).drop("_size")
+    lists = stored(lists.join(live, "doc"), "live_shingles")
     x, y = lists.alias("x"), lists.alias("y")
     needed = F.ceil(2 * percent * F.col("x.size") / (100 + percent))
     smaller = (F.col("x.size") < F.col("y.size")) | ((F.col("x.size") == F.col("y.size")) & (F.col("x.doc") < F.col("y.doc")))
     close = smaller & (F.col("x.part") != F.col("y.part")) & (100 * F.col("x.size") >= percent * F.col("y.size")) \
         & (F.col("x.place") < F.col("x.size") - needed + F.col("x.shared"))
+    close &= (100 + percent) * F.least("x.most", "y.most") >= percent * (F.col("x.size") + F.col("y.size"))
     pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & close).groupBy(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).agg(
         F.count("*").alias("n"), F.min(F.least("x.shared", "y.shared")).alias("asked"), F.max("x.size").alias("size_a"), F.max("y.size").alias("size_b"),
         F.max("x.place").alias("last_a"), F.max("y.place").alias("last_b"))
     common = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
-    most = F.col("n") - 1 + F.least(F.col("size_a") - F.col("last_a"), F.col("size_b") - F.col("last_b"))
-    return pairs.where((F.col("n") >= F.col("asked")) & (most >= common)).select("a", "b")
+    reached = F.col("n") - 1 + F.least(F.col("size_a") - F.col("last_a"), F.col("size_b") - F.col("last_b"))
+    return pairs.where((F.col("n") >= F.col("asked")) & (reached >= common)).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
