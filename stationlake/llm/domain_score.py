@@ -6,118 +6,225 @@ scaled to the target's size, so a difference between them comes from the text
 alone.  A document's score is the mean over its words of the background's loss
 minus the target's: above 0, it reads like the target.
 
-The counts cover all documents.  The models keep the most frequent words and
-word pairs, whose number is fixed, and fall back on single words and on one
-class of unknown words for the rest; so they fit every executor at any scale.
+Every word and every word pair of the corpus has counts of its own.  Pairs of
+two very common words are counted in a small table that all tasks get.  All
+other places of the text are dealt out by word (those of common words by pair),
+so that each group holds all it needs to count its pairs and weigh them, and
+sends back only sums for each document.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.llm.textbytes import lowered_words, slices
+from stationlake.llm.storage import stored
+from stationlake.llm.textbytes import lowered_words, mix, slices
 
-WORDS = 1 << 13         # vocabulary; all other words share one class
-PAIRS = 1 << 18         # word pairs with counts of their own
-SMOOTHING = 50.0        # words' worth of the single-word model mixed into each context
-TARGET_DOCS = 50_000    # most documents that the target model is fitted on
+COMMON = 1 << 13            # words whose places are dealt out by pair, as one group can't hold them
+PAIRED = 1 << 10            # the most common of them, whose pairs all tasks get
+GROUP_WORDS = 1 << 21       # words of the text that are weighed together, on average
+SLICE_BYTES = 8 << 20       # of text that one task deals out at a time
+SMOOTHING = 50.0            # words' worth of the single-word model mixed into each context
+SENT_IDS = 1_000_000        # wanted ids that are sent to all tasks; more are joined
+UNIT = 2.0 ** 30            # sums are whole numbers of 1 / UNIT, so their order doesn't matter
+
+_COUNTS = "key bigint, every bigint, target bigint"
+
+
+def _summed(key: np.ndarray, wanted: np.ndarray) -> pa.RecordBatch:
+    names, place = np.unique(key, return_inverse=True)
+    both = np.bincount(place, minlength=len(names)), np.bincount(place, weights=wanted, minlength=len(names))
+    return pa.RecordBatch.from_arrays([pa.array(names.astype(np.int64)), *(pa.array(x.astype(np.int64)) for x in both)], ["key", "every", "target"])
 
 
 def _counted(docs: DataFrame, keys) -> DataFrame:
-    """(key, target, every): how often each key occurs in target documents and in all.
+    """(key, every, target): how often each key occurs in all documents and in wanted ones.
 
     ``keys`` turns a text column into rows and keys.  Each task sums its own
     before anything is shuffled.
     """
     def count(batches):
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             row, found = keys(batch.column("text"))
-            wanted = batch.column("wanted").to_numpy(zero_copy_only=False)
-            names, place = np.unique(found, return_inverse=True)
-            both = [np.bincount(place, minlength=len(names)), np.bincount(place, weights=wanted[row], minlength=len(names))]
-            yield pa.RecordBatch.from_arrays([pa.array(names.astype(np.int64)), *(pa.array(x.astype(np.int64)) for x in both)], ["key", "every", "target"])
+            yield _summed(found, batch.column("wanted").to_numpy(zero_copy_only=False)[row])
+
+    return docs.mapInArrow(count, _COUNTS).groupBy("key").agg(F.sum("every").alias("every"), F.sum("target").alias("target"))
+
+
+def _marked(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
+    """The documents with ``wanted``: whether their id is among the target's."""
+    ids = target_ids.select(F.col(target_ids.columns[0]).cast("bigint").alias("_id")).where("_id is not null").distinct().withColumn("_wanted", F.lit(True))
+    few = ids.count() <= SENT_IDS
+    marked = docs.join(F.broadcast(ids) if few else ids, F.col("id") == F.col("_id"), "left").select("id", "text", F.coalesce("_wanted", F.lit(False)).alias("wanted"))
+    return marked if few else stored(marked, "marked_documents")
+
+
+def _places(words: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Place of each word in the ordered ``among``, or -1."""
+    if not len(among):
+        return np.full(len(words), -1)
+    at = np.minimum(np.searchsorted(among, words), len(among) - 1)
+    return np.where(among[at] == words, at, -1)
+
+
+def _neighbours(row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each word is its row's first, and whether another follows it there."""
+    first = np.ones(len(row), bool)
+    first[1:] = row[1:] != row[:-1]
+    return first, ~np.append(first[1:], True)[:len(row)]
+
+
+class _Weights:
+    """What both models make of counts; ``target`` and ``every`` are the words of each, ``kinds`` the distinct words."""
 
-    return docs.mapInArrow(count, "key bigint, every bigint, target bigint").groupBy("key").agg(F.sum("every").alias("every"), F.sum("target").alias("target"))
+    def __init__(self, target: int, every: int, kinds: int):
+        self.scale, self.floor = target / every, SMOOTHING / (target + kinds)
 
+    def pair(self, pair: tuple, word: tuple) -> np.ndarray:
+        """Gain of a word after another, from (every, target) of the pair and the word."""
+        return np.log(pair[1] + self.floor * (word[1] + 1)) - np.log(self.scale * pair[0] + self.floor * (self.scale * word[0] + 1))
 
-def _top(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys in order, with both counts, of the ``most`` frequent ones."""
-    rows = counts.orderBy(F.desc("every"), "key").limit(most).toPandas().sort_values("key")
-    return rows["key"].to_numpy(np.int64), rows["target"].to_numpy(float), rows["every"].to_numpy(float)
+    def context(self, word: tuple) -> np.ndarray:
+        """What is taken off the gain of the word that follows."""
+        return np.log(word[1] + SMOOTHING) - np.log(self.scale * word[0] + SMOOTHING)
 
 
-def word_classes(column: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and vocabulary place of every word; unknown words have the place after the last."""
-    row, words = lowered_words(column)
-    words = words.astype(np.int64)
-    if not len(vocabulary):
-        return row, np.zeros(len(words), np.int64)
-    place = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
-    return row, np.where(vocabulary[place] == words, place, len(vocabulary))
+def _whole(gain: np.ndarray) -> np.ndarray:
+    return np.rint(gain * UNIT).astype(np.int64)
 
 
-def word_pairs(row: np.ndarray, place: np.ndarray, size: int) -> np.ndarray:
-    """Each word with the one before it in its row, as one number; a row's first word follows ``size + 1``."""
-    before = np.full(len(place), size + 1)
-    before[1:] = np.where(row[1:] == row[:-1], place[:-1], size + 1)
-    return before * (size + 2) + place
+def _row_sums(row: np.ndarray, gain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct rows of an ordered column, and the sum of each."""
+    at = np.flatnonzero(_neighbours(row)[0])
+    return row[at], np.add.reduceat(gain, at) if len(at) else gain
 
 
 def loss_differences(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, words, score) of every row; higher scores are closer to the target.
 
-    ``target_ids`` has one column of ids of documents of the wanted kind; of
-    more than ``TARGET_DOCS``, that many take part, in hash order.  A row
-    without words has score 0, and so has every row if no document is wanted.
-    Rows that repeat an id, or have none, are scored each by itself.
+    ``target_ids`` has one column of ids of documents of the wanted kind.  A
+    row without words has score 0, and so has every row if no document is
+    wanted.  Rows that repeat an id, or have none, are scored each by itself.
     """
     spark = docs.sparkSession
-    ids = target_ids.select(F.col(target_ids.columns[0]).cast("bigint").alias("_id")).where("_id is not null").distinct()
-    ids = ids.orderBy(F.xxhash64("_id"), "_id").limit(TARGET_DOCS).withColumn("_wanted", F.lit(True))
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    marked = rows.join(F.broadcast(ids), F.col("id") == F.col("_id"), "left").select("text", F.coalesce("_wanted", F.lit(False)).alias("wanted"))
-
-    counts = _counted(marked, lowered_words)
-    vocabulary, *single = _top(counts, WORDS)
-    size = len(vocabulary)
-    totals = counts.agg(F.sum("target"), F.sum("every")).first()
-    words = spark.sparkContext.broadcast(vocabulary)
-
-    def pair_keys(column):
-        row, place = word_classes(column, words.value)
-        return row, word_pairs(row, place, size)
-
-    pairs, *double = _top(_counted(marked, pair_keys), PAIRS)
-    target, every = (float(t or 0) for t in totals)
-    scale = target / every if every else 0.0
-    models = []
-    for own, paired, total, factor in ((single[0], double[0], target, 1.0), (single[1], double[1], every, scale)):
-        own = np.concatenate((own, [max(0.0, total - own.sum())])) * factor
-        chance = (own + 1) / (own.sum() + len(own))
-        # a row's start is a context as often as it is counted among the pairs
-        context = np.concatenate((own, [0.0, (paired * factor)[pairs // (size + 2) == size + 1].sum()]))
-        models.append((np.append(chance, 0.0), context, paired * factor))
-    sent = spark.sparkContext.broadcast((pairs, models))
-
-    def score(batches):
-        pairs, models = sent.value
-        for batch in slices(batches, "text"):
-            row, place = word_classes(batch.column("text"), words.value)
-            both = word_pairs(row, place, size)
-            at = np.minimum(np.searchsorted(pairs, both), max(0, len(pairs) - 1))
-            known = pairs[at] == both if len(pairs) else np.zeros(len(both), bool)
-            logs = []
-            for chance, context, paired in models:
-                seen = np.where(known, paired[at], 0.0) if len(pairs) else np.zeros(len(both))
-                logs.append(np.log((seen + SMOOTHING * chance[place]) / (context[both // (size + 2)] + SMOOTHING)))
+    marked = _marked(docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")), target_ids)
+    counts = stored(_counted(marked, lowered_words), "word_counts")
+    kinds, every, target = (int(x or 0) for x in counts.agg(F.count("*"), F.sum("every"), F.sum("target")).first())
+    if not target:
+        def count(batches):
+            for batch in slices(batches, "text", SLICE_BYTES):
+                words = np.bincount(lowered_words(batch.column("text"))[0].astype(np.int64), minlength=batch.num_rows)
+                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(words), pa.array(np.zeros(len(words)))], ["id", "words", "score"])
+
+        return marked.mapInArrow(count, "id bigint, words bigint, score double")
+
+    top = counts.orderBy(F.desc("every"), "key").limit(COMMON).toPandas()
+    common = top.assign(key=top["key"].to_numpy(np.int64).view(np.uint64), paired=np.arange(len(top)) < PAIRED).sort_values("key")
+    paired = common[common.paired]
+    size = len(paired)
+    known = spark.sparkContext.broadcast([(t["key"].to_numpy(), t["every"].to_numpy(float), t["target"].to_numpy(float)) for t in (common, paired)])
+
+    last_place = (size + 1) * size
+
+    def table_places(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of each word among the paired ones, and of its pair in the table, or -1; a row's start counts as a paired word."""
+        place = _places(words, known.value[1][0])
+        before = np.where(first, size, np.concatenate(([-1], place))[:len(place)])
+        return place, np.where((place >= 0) & (before >= 0), before * size + place, -1)
+
+    def paired_keys(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair that has a place in the table, and row starts in the table's last place."""
+        row, words = lowered_words(column)
+        first, _ = _neighbours(row)
+        at = table_places(words, first)[1]
+        return np.concatenate((row[at >= 0], row[first])), np.concatenate((at[at >= 0], np.full(first.sum(), last_place)))
+
+    found = _counted(marked, paired_keys).toPandas()
+    table = np.zeros((2, last_place + 1))
+    table[:, found["key"].to_numpy(np.int64)] = found[["every", "target"]].to_numpy(float).T
+    pairs = spark.sparkContext.broadcast(table)
+    weights = _Weights(target, every, kinds)
+    groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-every // GROUP_WORDS))
+
+    def deal(batches):
+        """One row for each slice with its documents, and one for each group with the places it weighs."""
+        task = TaskContext.get().partitionId() << 32
+        for part, batch in enumerate(slices(batches, "text", SLICE_BYTES), task):
+            row, words = lowered_words(batch.column("text"))
+            row, (first, followed) = row.astype(np.int64), _neighbours(row)
+            wanted = batch.column("wanted").to_numpy(zero_copy_only=False)[row]
+            place, at = table_places(words, first)
+            here = at >= 0
+            own, pair = [x[place[here]] for x in known.value[1][1:]], pairs.value[:, at[here]]
+            gain = np.zeros(len(row), np.int64)
+            gain[here] = _whole(weights.pair(pair, own) - followed[here] * weights.context(own))
+            gain[first] += _whole(-weights.context(pairs.value[:, -1]))
+            sums = np.zeros(batch.num_rows, np.int64)
+            rows, summed = _row_sums(row, gain)
+            sums[rows] = summed
             count = np.bincount(row, minlength=batch.num_rows)
-            gain = np.bincount(row, weights=logs[0] - logs[1], minlength=batch.num_rows) / np.maximum(count, 1)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(count.astype(np.int64)), pa.array(gain if target else np.zeros(len(gain)))], ["id", "words", "score"])
 
-    return rows.mapInArrow(score, "id bigint, words bigint, score double")
+            rest = np.flatnonzero(~here)
+            word = words[rest]
+            # a row's first word follows 0, which stands for no word
+            last = np.where(first[rest], np.uint64(0), words[rest - 1])
+            key = np.where(_places(word, known.value[0][0]) >= 0, mix(word + mix(last)), word)
+            group = (mix(key) % np.uint64(groups)).astype(np.int32)
+            order = np.argsort(group, kind="stable")
+            own, starts = np.unique(group[order], return_index=True)
+            ends = np.append(starts, len(order))
+            marks = (wanted[rest] + 2 * followed[rest]).astype(np.uint8)
+            packed = []
+            for values in (word, last, row[rest].astype(np.uint32), marks):
+                values = values[order]
+                packed.append(pa.array([None, *(values[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True))], pa.binary()))
+            none = [None] * len(own)
+            lists = [pa.array([x.to_pylist(), *none], pa.list_(pa.int64())) for x in (batch.column("id"), pa.array(count), pa.array(sums))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(part % groups, own).astype(np.int32)), pa.array(np.full(len(own) + 1, part)), *packed, *lists],
+                                             ["group", "part", "word", "last", "row", "marks", "ids", "words", "sums"])
+
+    def weigh(table: pa.Table) -> pa.Table:
+        """The slices' documents as they are, and for each slice the sums of the places weighed here."""
+        heads = table.filter(pc.is_valid(table["ids"])).select(["part", "row", "ids", "words", "sums"])
+        table = table.filter(pc.is_valid(table["word"]))
+        if not table.num_rows:
+            return heads
+        word, last, row, marks = (np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in (("word", np.uint64), ("last", np.uint64), ("row", np.uint32), ("marks", np.uint8)))
+        wanted = marks & 1
+
+        def totals(key: np.ndarray) -> list[np.ndarray]:
+            _, at = np.unique(key, return_inverse=True)
+            return [np.bincount(at)[at].astype(float), np.bincount(at, weights=wanted)[at]]
+
+        own, (common, *counts) = totals(word), known.value[0]
+        at = _places(word, common)
+        own = [np.where(at >= 0, c[at], x) for c, x in zip(counts, own, strict=True)]
+        gain = _whole(weights.pair(totals(mix(word + mix(last))), own) - (marks > 1) * weights.context(own))
+        ends = np.cumsum([len(x) for x in table["marks"].to_pylist()])
+        sums = [_row_sums(row[a:b], gain[a:b]) for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+        none = pa.nulls(len(sums), pa.list_(pa.int64()))
+        back = pa.table([table["part"], pa.array([r.tobytes() for r, _ in sums], pa.binary()), none, none, pa.array([s for _, s in sums], pa.list_(pa.int64()))], names=heads.column_names)
+        return pa.concat_tables([heads, back])
+
+    def gather(table: pa.Table) -> pa.Table:
+        """A slice's documents with all their sums."""
+        head = table.filter(pc.is_valid(table["ids"]))
+        ids, words = (head[name].combine_chunks().flatten() for name in ("ids", "words"))
+        total = np.zeros(len(ids), np.int64)
+        for rows, sums in zip(table["row"].to_pylist(), table["sums"].combine_chunks(), strict=True):
+            at = slice(None) if rows is None else np.frombuffer(rows, np.uint32)
+            total[at] += sums.values.to_numpy()
+        return pa.table([ids, words, pa.array(total / UNIT / np.maximum(words.to_numpy(), 1))], names=["id", "words", "score"])
+
+    lists = "ids array<bigint>, words array<bigint>, sums array<bigint>"
+    dealt = marked.mapInArrow(deal, f"group int, part bigint, word binary, last binary, row binary, marks binary, {lists}")
+    weighed = dealt.groupBy("group").applyInArrow(weigh, f"part bigint, row binary, {lists}")
+    return weighed.groupBy("part").applyInArrow(gather, "id bigint, words bigint, score double")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

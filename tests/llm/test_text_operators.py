@@ -166,6 +166,32 @@ def test_scores_part_good_documents_from_bad(spark, data_root):
     assert by[1] > by[0]
 
 
+@pytest.mark.parametrize("common", [(1 << 13, 1 << 10), (40, 8), (3, 0)])
+def test_every_word_and_pair_counts(docs, monkeypatch, common):
+    monkeypatch.setattr(domain_score, "COMMON", common[0])
+    monkeypatch.setattr(domain_score, "PAIRED", common[1])
+    wanted = {0, 4, 15, 20}
+    texts = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in _texts()]
+    pairs = [list(zip([None, *words], words, strict=False)) for words in texts]
+    counts = []
+    for rows in (wanted, range(len(texts))):
+        counts.append((Counter(w for i in rows for w in [*texts[i], *([None] if texts[i] else [])]), Counter(p for i in rows for p in pairs[i])))
+    total = [sum(c[1].values()) for c in counts]
+    kinds = len(set().union(*texts))
+
+    def loss(model: int, before: str | None, word: str) -> float:
+        (single, double), scale = counts[model], total[0] / total[model]
+        chance = (single[word] * scale + 1) / (total[0] + kinds)
+        return -np.log((double[before, word] * scale + domain_score.SMOOTHING * chance) / (single[before] * scale + domain_score.SMOOTHING))
+
+    ids = docs.where(docs.doc_id.isin(wanted)).select("doc_id")
+    found = {r["id"]: r for r in domain_score.loss_differences(docs, ids).collect()}
+    assert len(found) == len(texts)
+    for i, own in enumerate(pairs):
+        assert found[i]["words"] == len(own)
+        assert found[i]["score"] == pytest.approx(np.mean([loss(1, *p) - loss(0, *p) for p in own]) if own else 0, abs=1e-7), i
+
+
 def test_nearest_licence_file_counts(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "print(1)"), ("a/b/COPYING.txt", "Licensed under the Apache License, Version 2.0."),
              ("a/y.py", None), ("z.py", "no notice"), ("a/b/own.py", "# This work is licensed under the GNU General Public License, version 3."), (None, "x"), ("a/y.py", None)]
