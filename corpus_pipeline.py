@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, tables_dir) and returns the documents that go
-on; the last returns the packing plan.  ``run`` writes what each stage returns
-below the shared checkpoint folder and reads it back for the next, so a lost
-executor never sends the work back to the start.
+on; the last returns their token ids, packed into sequences.  ``run`` writes
+what each stage returns below the shared checkpoint folder and reads it back
+for the next, so a lost executor never sends the work back to the start.
 """
 
 from __future__ import annotations

@@ -26,6 +26,7 @@ from stationlake.llm.textbytes import running_hash, slices, spread, stretch_hash
 
 SEQUENCE = 1_024
 GROUP_DOCS = 4_096      # documents that are packed together, on average
+LONG_DOC = 16 << 10     # bytes of text; where the average is above, fewer are packed together
 SEPARATOR = 0
 # How the vocabulary's tokenizer splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -146,7 +147,7 @@ def first_fit_decreasing(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np
 def pack(pieces: DataFrame, docs: int, sequence: int = SEQUENCE) -> DataFrame:
     """The pieces with their ``sequence_id`` and ``offset`` in it, other columns kept.
 
-    ``docs`` is about how many documents the pieces are from.  Pieces of a
+    ``docs`` is about how many documents of usual length the pieces are from.  Pieces of a
     sequence follow each other without gaps.
     """
     def place(table: pa.Table) -> pa.Table:
@@ -167,10 +168,15 @@ def default_tokenizer() -> str:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies in the packed sequences."""
-    return packed(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return checksums(packed(spark.read.parquet(f"{tables_dir}/documents.parquet")))
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """The packing plan of ``docs``: each piece with a checksum of its ids in their place."""
-    pieces = token_pieces(docs, default_tokenizer()).withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
-    return pack(pieces, docs.count()).withColumnRenamed("doc", "doc_id")
+    """Every piece of ``docs`` with its token ids and its place in the packed sequences."""
+    count, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    return pack(token_pieces(docs, default_tokenizer()), max(count, size // LONG_DOC)).withColumnRenamed("doc", "doc_id")
+
+
+def checksums(pieces: DataFrame) -> DataFrame:
+    """The pieces with a checksum of their ids in the ids' place."""
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

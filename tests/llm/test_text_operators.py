@@ -90,12 +90,16 @@ def test_a_crowded_key_is_sorted_by_spark(docs, monkeypatch):
 def test_packed_pieces_hold_every_token_once(docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
-    pieces = packing.packed(docs).toPandas()
+    packed = packing.packed(docs)
+    pieces = packed.toPandas()
+    sums = packing.checksums(packed).toPandas()
     for doc, text in enumerate(_texts()):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         own = pieces[pieces.doc_id == doc].sort_values("start")
         assert own.length.sum() == len(ids) and (own.doc_tokens == len(ids)).all()
-        assert [zlib.crc32(ids[a:a + n].tobytes()) for a, n in zip(own.start, own.length, strict=True)] == own.ids_crc32.tolist()
+        parts = [ids[a:a + n].tobytes() for a, n in zip(own.start, own.length, strict=True)]
+        assert [bytes(x) for x in own.ids] == parts
+        assert sums[sums.doc_id == doc].sort_values("start").ids_crc32.tolist() == [zlib.crc32(x) for x in parts]
     for _, own in pieces.sort_values("offset").groupby("sequence_id"):
         assert own.length.sum() <= packing.SEQUENCE
         assert own.offset.tolist() == (own.length.cumsum() - own.length).tolist()
