@@ -36,6 +36,7 @@ NEAR = 2        # words on either side of a telling one that its run takes in
 LONGEST = 64    # words of a run that are decoded in one chain
 FEATURES = 1 << 12
 EDGES = "\"'`.,;:!?()[]{}<>*#$%&|="
+_BETWEEN = EDGES + " \t\r\n/"  # what can stand between two items
 
 
 def luhn(digits: str) -> bool:
@@ -204,6 +205,21 @@ def _runs(text: str) -> list[list[re.Match]]:
     return runs
 
 
+def _left_over(span: tuple[str, int, int], text: str, known: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """The span without the known ones in it; of a cut span, only parts with a digit or at sign stay."""
+    kind, start, end = span
+    inside = sorted((a, b) for _, a, b in known if a < end and start < b)
+    if not inside:
+        return [span]
+    parts = []
+    for a, b in [*inside, (end, end)]:
+        part = text[start:max(start, a)]
+        if _TELLING.search(part):
+            parts.append((kind, start + len(part) - len(part.lstrip(_BETWEEN.replace("(", ""))), start + len(part.rstrip(_BETWEEN))))
+        start = max(start, b)
+    return parts
+
+
 def _added_spans(runs: list[list[re.Match]], labels: list[list[int]], known: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """What the field found beside the known spans; neighbouring words of a kind are one span."""
     spans: list[tuple[str, int, int]] = []
@@ -220,7 +236,7 @@ def _added_spans(runs: list[list[re.Match]], labels: list[list[int]], known: lis
                 before = label
             else:
                 before = 0
-    taken = [s for s in spans if all(s[2] <= a or b <= s[1] for _, a, b in known)]
+    taken = [part for s in spans for part in _left_over(s, runs[0][0].string, known)]
     return sorted(taken, key=lambda s: (LABELS.index(s[0]), s[1]))
 
 

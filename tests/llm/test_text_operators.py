@@ -143,6 +143,15 @@ def test_patterns_and_field_find_private_data(spark):
     assert not any(found[i]["spans"] for i in (4, 5, 6))
 
 
+def test_items_side_by_side_are_all_masked(spark):
+    # numbers and addresses made up for this test
+    lists = [["212-555-0123", "+1 (212) 555-0199"], ["anna12@server", "bob.34@mail1.example.com"], ["bob.34@mail1.example.com", "anna12@server", "carl.56@mail2.example.com", "dora78@server"]]
+    rows = spark.createDataFrame([(i, "contact " + " ".join(items) + " today") for i, items in enumerate(lists)], "doc_id int, text string")
+    for r in private_data.masked_documents(rows).collect():
+        assert r["text"].startswith("contact [") and r["text"].endswith("] today")
+        assert not re.search("[0-9@]", r["text"]), r["text"]
+
+
 def test_random_field_labels_held_out_lines():
     model = private_data.train(private_data.labelled_lines())
     lines = private_data.labelled_lines(200, seed=11)
