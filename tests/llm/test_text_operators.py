@@ -213,6 +213,25 @@ def test_nearest_licence_file_counts(spark):
                      "a/y.py": ("MIT", "a/LICENSE"), "z.py": (None, None), "a/b/own.py": ("GPL-3.0", "a/b/own.py"), None: (None, None)}
 
 
+def test_usual_headers_and_licence_files_are_told_apart(spark):
+    def full(name: str) -> str:
+        return "Copyright (c) 2020 A. Writer\n\n" + (license_scan.TEXTS / f"{name}.txt").read_text()
+
+    def header(version: int) -> str:
+        lines = ["This file is part of Example.", "", "Example is free software: you can redistribute it and/or modify", "it under the terms of the GNU General Public License as published by",
+                 f"the Free Software Foundation, either version {version} of the License, or", "(at your option) any later version."]
+        return "\n".join(f"# {x}" for x in lines) + "\nimport os\nprint(os.name)\n"
+
+    names = ["MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"]
+    files = {f"{name}/LICENSE": (full(name), name) for name in names}
+    files |= {f"{name}/src/main.c": ("int main;", name) for name in names}
+    files |= {"gpl2.py": (header(2), "GPL-2.0"), "gpl3.py": (header(3), "GPL-3.0"), "tag.c": ("/* SPDX-License-Identifier: MIT */\nint x;", "MIT"),
+              "both.rs": ("// SPDX-License-Identifier: GPL-2.0-or-later OR MIT\n", "GPL-2.0 OR MIT"), "c/head.c": ("/*\n * " + full("MIT").replace("\n", "\n * ") + "*/\nint y;", "MIT"),
+              "talk.txt": ("We talked about which license to take for the work of the group, and the people of the town said that it is up to them.", None)}
+    rows = spark.createDataFrame([(path, text) for path, (text, _) in files.items()], "path string, text string")
+    assert {r["path"]: r["license"] for r in license_scan.licenses(rows).collect()} == {path: name for path, (_, name) in files.items()}
+
+
 def test_empty_tables_give_no_rows(empty):
     assert jaccard_join.near_duplicate_groups(empty).count() == 0
     assert repeated_text.without_repeats(empty).count() == 0
