@@ -142,6 +142,7 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     suspects = stored(_suspects(digests, twice, blocks), "suspected_lines")
 
     shared = suspects.groupBy("line").agg(F.min("doc").alias("keeper"), F.max("doc").alias("last")).where("keeper < last")
+    shared = stored(shared.select("line", "keeper"), "shared_lines")  # both sides of the join come fresh, so that Spark can split a frequent line
     dropped = suspects.join(shared, "line").where("doc > keeper").groupBy("doc", "row").agg(F.collect_set("line").alias("dropped"))
 
     def rewrite(batches):
