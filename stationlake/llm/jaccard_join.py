@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.llm.storage import only_ids, stored
@@ -28,7 +28,6 @@ from stationlake.operators.graph import connected_components
 CELL_BITS = 18      # shingle frequencies are kept in 2**18 counters, whatever the corpus
 CELL_BLOCK = 1 << 12
 MOST_SHARED = 4
-LED_ROUNDS = 2
 VERIFY_COST = 8.0   # of comparing two documents, in shared shingles looked at
 
 
@@ -125,10 +124,47 @@ def _similar(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, widt
 
 
 def _mixed(lists: DataFrame, parts: DataFrame) -> DataFrame:
-    """The shingle lists whose documents are in different groups, with each document's group."""
+    """The shingle lists whose documents are in different groups, with each document's group.
+
+    ``reach`` is how many shingles a document can have in common with one of
+    another group if the one on this list is among them: all that follow it in
+    the document's order, and those before it that are on such a list too.
+    """
     lists = lists.select("shingle", "doc", "size", "shared", "place").join(parts.select(F.col("ID").alias("doc"), F.col("COMPONENT").alias("part")), "doc")
     mixed = lists.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("shingle")
-    return stored(lists.join(mixed, "shingle"), "mixed_shingles")
+    listed = F.row_number().over(Window.partitionBy("doc").orderBy("place")) - 1
+    return stored(lists.join(mixed, "shingle").withColumn("reach", F.col("size") - F.col("place") + listed), "mixed_shingles")
+
+
+def _common(a: Column, b: Column, percent: int) -> Column:
+    """How many shingles two sets of these sizes share if they are similar."""
+    return F.ceil(percent * (a + b) / (100 + percent))
+
+
+def _may_count(x: str, y: str, percent: int) -> Column:
+    """Whether a common list can be among the first shingles that a similar pair shares.
+
+    Sizes must fit, and what can still be common from this list on must do.
+    Of the lists of a pair that this keeps none comes after one that it drops.
+    """
+    def col(side: str, name: str) -> Column:
+        return F.col(f"{side}.{name}")
+
+    sizes = col(x, "size"), col(y, "size")
+    common = _common(*sizes, percent)
+    left = F.least(*[col(s, "size") - col(s, "place") for s in (x, y)])
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (col(x, "part") != col(y, "part")) \
+        & (F.least(col(x, "reach"), col(y, "reach")) >= common) & (left + F.least(col(x, "shared"), col(y, "shared")) > common)
+
+
+def _candidates(met: DataFrame, x: str, y: str, percent: int) -> DataFrame:
+    """The pairs (a, b) among rows of lists x and y that share enough of them to be compared, with that number."""
+    pairs = met.groupBy(F.col(f"{x}.doc").alias("a"), F.col(f"{y}.doc").alias("b")).agg(
+        F.count("*").alias("n"), F.min(F.least(f"{x}.shared", f"{y}.shared")).alias("asked"), F.max(f"{x}.size").alias("size_a"), F.max(f"{y}.size").alias("size_b"),
+        F.max(f"{x}.place").alias("last_a"), F.max(f"{y}.place").alias("last_b"))
+    # shingles before the last common one that aren't common never are
+    reached = F.col("n") - 1 + F.least(F.col("size_a") - F.col("last_a"), F.col("size_b") - F.col("last_b"))
+    return pairs.where((F.col("n") >= F.col("asked")) & (reached >= _common(F.col("size_a"), F.col("size_b"), percent))).select("a", "b", "n")
 
 
 def _led(lists: DataFrame, percent: int) -> DataFrame:
@@ -136,42 +172,21 @@ def _led(lists: DataFrame, percent: int) -> DataFrame:
 
     A list's leader is the document with the largest share of its shingles on
     any list: an original has them all in its copies, while a changed copy has
-    some of its own.  Pairs whose sizes or common lists rule them out are left
-    out.
+    some of its own.
     """
     known = lists.groupBy("doc").agg((F.count("*") / F.max("size")).alias("known"))
-    lead = lists.join(known, "doc").groupBy("shingle").agg(F.max(F.struct("known", (-F.col("doc")).alias("least"), "part", "size", "shared")).alias("lead"))
-    close = 100 * F.least("size", "lead.size") >= percent * F.greatest("size", "lead.size")
-    led = lists.join(lead, "shingle").where((F.col("lead.part") != F.col("part")) & close)
-    led = led.groupBy("doc", (-F.col("lead.least")).alias("a")).agg(F.count("*").alias("n"), F.min(F.least("shared", "lead.shared")).alias("asked")).where("n >= asked")
-    return led.groupBy(F.col("doc").alias("b")).agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a")).select("a", "b")
+    leader = F.struct("known", (-F.col("doc")).alias("least"), "doc", "part", "size", "shared", "place", "reach")
+    lead = lists.join(known, "doc").groupBy("shingle").agg(F.max(leader).alias("lead"))
+    met = lists.alias("y").join(lead, "shingle").where(_may_count("lead", "y", percent))
+    return _candidates(met, "lead", "y", percent).groupBy("b").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a")).select("a", "b")
 
 
 def _meeting(lists: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different groups that may be similar; a is the smaller set.
-
-    With a partner at least as large, the smaller set must share more of its
-    shingles than with a smaller one, so a shorter part of its prefix will do.
-    Shingles before the last common one that aren't common never are, which
-    rules out pairs that miss too many of them.  Nor can those of a prefix be
-    common that no document of another group lists; ``most`` is what is left.
-    """
-    kept = F.least(F.col("size"), F.col("size") - F.ceil(percent * F.col("size") / 100) + F.col("shared"))
-    live = lists.groupBy("doc").agg((F.max(F.col("size") - kept) + F.count("*")).alias("most"), F.max("size").alias("_size"))
-    live = live.where((100 + percent) * F.col("most") >= percent * (F.col("_size") + F.ceil(percent * F.col("_size") / 100))).drop("_size")
-    lists = stored(lists.join(live, "doc"), "live_shingles")
+    """Pairs (a, b) of different groups that may be similar; a is the smaller set."""
     x, y = lists.alias("x"), lists.alias("y")
-    needed = F.ceil(2 * percent * F.col("x.size") / (100 + percent))
     smaller = (F.col("x.size") < F.col("y.size")) | ((F.col("x.size") == F.col("y.size")) & (F.col("x.doc") < F.col("y.doc")))
-    close = smaller & (F.col("x.part") != F.col("y.part")) & (100 * F.col("x.size") >= percent * F.col("y.size")) \
-        & (F.col("x.place") < F.col("x.size") - needed + F.col("x.shared"))
-    close &= (100 + percent) * F.least("x.most", "y.most") >= percent * (F.col("x.size") + F.col("y.size"))
-    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & close).groupBy(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).agg(
-        F.count("*").alias("n"), F.min(F.least("x.shared", "y.shared")).alias("asked"), F.max("x.size").alias("size_a"), F.max("y.size").alias("size_b"),
-        F.max("x.place").alias("last_a"), F.max("y.place").alias("last_b"))
-    common = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
-    reached = F.col("n") - 1 + F.least(F.col("size_a") - F.col("last_a"), F.col("size_b") - F.col("last_b"))
-    return pairs.where((F.col("n") >= F.col("asked")) & (reached >= common)).select("a", "b")
+    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & smaller & _may_count("x", "y", percent))
+    return _candidates(met, "x", "y", percent).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -198,13 +213,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     lists = stored(lists.join(met, "shingle"), "shared_shingles")
 
     ids = sets.select(F.col("doc").alias("ID"))
-    links = spark.createDataFrame([], "a bigint, b bigint")
     parts = ids.select("ID", F.col("ID").alias("COMPONENT"))
-    for _ in range(LED_ROUNDS):
-        lists = _mixed(lists, parts)
-        links = links.unionByName(stored(_similar(_led(lists, percent), docs, id_col, text_col, width, percent), "led_links"))
-        edges = links.select(F.col("a").alias("SRC"), F.col("b").alias("DST"))
-        parts = stored(connected_components(ids, edges), "led_groups")
+    lists = _mixed(lists, parts)
+    links = stored(_similar(_led(lists, percent), docs, id_col, text_col, width, percent), "led_links")
+    parts = stored(connected_components(ids, links.select(F.col("a").alias("SRC"), F.col("b").alias("DST"))), "led_groups")
 
     # then all that lies in different groups
     lists = _mixed(lists, parts)
