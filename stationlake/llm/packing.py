@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,9 @@ LONG_DOC = 16 << 10     # bytes of text; where the average is above, fewer are p
 SEPARATOR = 0
 # How the vocabulary's tokenizer splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space as Unicode lists it.  SPLIT takes a run of it back character by character, which
+# fails on very long ones, so these are cut out first.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 TEXT_BYTES = 4 << 20    # of text that share their distinct words
 
 # Bytes that surely belong to no white space: printable ASCII, and the lead
@@ -64,11 +68,21 @@ class WordTokenizer:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         # no control tokens, so one that is spelt out in a text is ordinary text
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
         self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.sizes[list(ranks.values())] = [len(token) for token in ranks]
 
     def _encode(self, data: np.ndarray) -> np.ndarray:
-        return np.asarray(self.encoding.encode_to_numpy(data.tobytes().decode(), disallowed_special=()), np.uint32)
+        text, done, ids = data.tobytes().decode(), 0, []
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))  # the last one belongs to what follows
+            ids += [self._ids(self.encoding, text[done:run.start()]), self._ids(self.spaces, text[run.start():end])]
+            done = end
+        return np.concatenate([*ids, self._ids(self.encoding, text[done:])])
+
+    @staticmethod
+    def _ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+        return np.asarray(encoding.encode_to_numpy(text, disallowed_special=()), np.uint32)
 
     def _words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words one after the other, and how many each has."""
@@ -158,8 +172,10 @@ def pack(pieces: DataFrame, docs: int, sequence: int = SEQUENCE) -> DataFrame:
         return table.drop_columns(["_group"]).append_column("sequence_id", pa.array((group << 32) + own)).append_column("offset", pa.array(offset))
 
     groups = max(1, -(-docs // GROUP_DOCS))
+    # pieces without a document id are told apart by all that they hold
+    other = F.when(F.col("doc").isNull(), F.xxhash64(*pieces.columns))
     kind = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return pieces.withColumn("_group", F.pmod(F.xxhash64("doc", "start"), F.lit(groups))).groupBy("_group").applyInArrow(place, kind)
+    return pieces.withColumn("_group", F.pmod(F.xxhash64("doc", "start", other), F.lit(groups))).groupBy("_group").applyInArrow(place, kind)
 
 
 def default_tokenizer() -> str:

@@ -12,6 +12,7 @@ so only runs around such words are decoded.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
 from collections.abc import Iterable
 
@@ -29,7 +30,10 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-_COMPILED = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
+# an address begins where its digits do, so a long number is read once and not from each of its digits
+_COMPILED = {kind: re.compile(("(?<![0-9])" if kind == "ip" else "") + pattern) for kind, pattern in PATTERNS.items()}
+_NAME = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+_HOST = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]+)+")
 _TELLING = re.compile(r"[0-9@]")
 _WORD = re.compile(r"\S+")
 NEAR = 2        # words on either side of a telling one that its run takes in
@@ -48,18 +52,31 @@ def luhn(digits: str) -> bool:
 def _valid(kind: str, found: str) -> bool:
     digits = re.sub("[^0-9]", "", found)
     if kind == "ip":
-        return all(int(part) <= 255 for part in found.split("."))
+        return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in found.split("."))
     if kind == "card":
         return 16 <= len(digits) <= 19 and luhn(digits)
     return kind != "phone" or 8 <= len(digits) <= 15
 
 
+def _emails(text: str) -> list[tuple[int, int]]:
+    """Matches of the e-mail pattern, found from each at sign to both sides, which takes linear time."""
+    found, done, at = [], 0, text.find("@")
+    while at >= 0:
+        start = done + len(text[done:at].rstrip(_NAME))
+        host = _HOST.match(text, at + 1) if start < at else None
+        if host:
+            found.append((start, host.end()))
+        done = host.end() if host else at + 1
+        at = text.find("@", done)
+    return found
+
+
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of the well-formed items, by kind and then by place."""
     if not _TELLING.search(text):
         return []
-    kinds = [kind for kind in KINDS if kind != "email" or "@" in text]
-    return [(kind, m.start(), m.end()) for kind in kinds for m in _COMPILED[kind].finditer(text) if _valid(kind, m[0])]
+    rest = [(kind, m.start(), m.end()) for kind in KINDS[1:] for m in _COMPILED[kind].finditer(text) if _valid(kind, m[0])]
+    return [("email", start, end) for start, end in _emails(text)] + rest
 
 
 # --- the random field ------------------------------------------------------------
@@ -205,10 +222,9 @@ def _runs(text: str) -> list[list[re.Match]]:
     return runs
 
 
-def _left_over(span: tuple[str, int, int], text: str, known: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """The span without the known ones in it; of a cut span, only parts with a digit or at sign stay."""
+def _left_over(span: tuple[str, int, int], text: str, inside: list[tuple[int, int]]) -> list[tuple[str, int, int]]:
+    """The span without the known places in it; of a cut span, only parts with a digit or at sign stay."""
     kind, start, end = span
-    inside = sorted((a, b) for _, a, b in known if a < end and start < b)
     if not inside:
         return [span]
     parts = []
@@ -236,7 +252,12 @@ def _added_spans(runs: list[list[re.Match]], labels: list[list[int]], known: lis
                 before = label
             else:
                 before = 0
-    taken = [part for s in spans for part in _left_over(s, runs[0][0].string, known)]
+    taken, places, first = [], sorted((a, b) for _, a, b in known), 0
+    for span in spans:  # both lists are in order of place
+        while first < len(places) and places[first][1] <= span[1]:
+            first += 1
+        inside = [p for p in itertools.takewhile(lambda p: p[0] < span[2], itertools.islice(places, first, None)) if p[1] > span[1]]
+        taken += _left_over(span, runs[0][0].string, inside)
     return sorted(taken, key=lambda s: (LABELS.index(s[0]), s[1]))
 
 
