@@ -28,6 +28,7 @@ from stationlake.operators.graph import connected_components
 CELL_BITS = 18      # shingle frequencies are kept in 2**18 counters, whatever the corpus
 CELL_BLOCK = 1 << 12
 MOST_SHARED = 4
+MOST_OFTEN = (1 << 18) - 1  # shingles seen more often than this are as rare as each other
 VERIFY_COST = 8.0   # of comparing two documents, in shared shingles looked at
 
 
@@ -55,7 +56,7 @@ def shingle_frequencies(docs: DataFrame, text_col: str, width: int) -> np.ndarra
 
 
 def _features(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int, cells) -> DataFrame:
-    """Set size, a 128-bit key of the set, the number of shared shingles asked for, and the prefix."""
+    """Set size, a 128-bit key of the set, the number of shared shingles asked for, and the prefix with the rarity of its last shingle."""
     def describe(batches):
         cost = np.maximum(cells.value - cells.value.mean(), 1.0)
         for batch in slices(batches, text_col):
@@ -72,8 +73,9 @@ def _features(docs: DataFrame, id_col: str, text_col: str, width: int, percent:
                 sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(found ^ np.uint64(salt)))))
                 keys.append((sums[first + size] - sums[first]).astype(np.int64))
             often = cost[(found >> np.uint64(64 - CELL_BITS)).astype(np.int64)]
-            order = np.lexsort((found, often, row))
-            found, often = found[order], often[order]
+            rarity = (np.minimum(often, MOST_OFTEN).astype(np.int64) << 44) + (found >> np.uint64(20)).astype(np.int64)
+            order = np.lexsort((found, rarity, row))
+            found, often, rarity = found[order], often[order], rarity[order]
             needed = -(-percent * size // 100)
             sums = np.concatenate(([0.0], np.cumsum(often)))
             shared, least = np.ones(len(size), np.int64), np.full(len(size), np.inf)
@@ -85,11 +87,12 @@ def _features(docs: DataFrame, id_col: str, text_col: str, width: int, percent:
             ends = np.cumsum(kept)
             at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - (ends - kept), kept)
             prefix = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)).astype(np.int32)), pa.array(found[at].astype(np.int64)))
+            last = np.append(rarity, 0)[np.maximum(first + kept - 1, 0)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(id_col), pa.array(size), *map(pa.array, keys), pa.array(shared.astype(np.int32)), prefix],
-                ["doc", "size", "key1", "key2", "shared", "prefix"])
+                [batch.column(id_col), pa.array(size), *map(pa.array, keys), pa.array(shared.astype(np.int32)), pa.array(last), prefix],
+                ["doc", "size", "key1", "key2", "shared", "last", "prefix"])
 
-    kind = "doc bigint, size bigint, key1 bigint, key2 bigint, shared int, prefix array<bigint>"
+    kind = "doc bigint, size bigint, key1 bigint, key2 bigint, shared int, last bigint, prefix array<bigint>"
     return docs.select(F.col(id_col).cast("bigint").alias(id_col), text_col).mapInArrow(describe, kind)
 
 
@@ -129,11 +132,16 @@ def _mixed(lists: DataFrame, parts: DataFrame) -> DataFrame:
     ``reach`` is how many shingles a document can have in common with one of
     another group if the one on this list is among them: all that follow it in
     the document's order, and those before it that are on such a list too.
+    ``most`` is the same for all shingles: those of the prefix that are on no
+    such list are in no prefix of another group, so they aren't common with a
+    document whose prefix goes on to shingles as frequent as the last one here.
     """
-    lists = lists.select("shingle", "doc", "size", "shared", "place").join(parts.select(F.col("ID").alias("doc"), F.col("COMPONENT").alias("part")), "doc")
+    lists = lists.select("shingle", "doc", "size", "shared", "last", "kept", "place").join(parts.select(F.col("ID").alias("doc"), F.col("COMPONENT").alias("part")), "doc")
     mixed = lists.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("shingle")
-    listed = F.row_number().over(Window.partitionBy("doc").orderBy("place")) - 1
-    return stored(lists.join(mixed, "shingle").withColumn("reach", F.col("size") - F.col("place") + listed), "mixed_shingles")
+    own = Window.partitionBy("doc")
+    reach = F.col("size") - F.col("place") + F.row_number().over(own.orderBy("place")) - 1
+    most = F.col("size") - F.col("kept") + F.count("*").over(own)
+    return stored(lists.join(mixed, "shingle").withColumns({"reach": reach, "most": most}).drop("kept"), "mixed_shingles")
 
 
 def _common(a: Column, b: Column, percent: int) -> Column:
@@ -153,7 +161,8 @@ def _may_count(x: str, y: str, percent: int) -> Column:
     sizes = col(x, "size"), col(y, "size")
     common = _common(*sizes, percent)
     left = F.least(*[col(s, "size") - col(s, "place") for s in (x, y)])
-    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (col(x, "part") != col(y, "part")) \
+    most = F.when(col(x, "last") < col(y, "last"), col(x, "most")).when(col(x, "last") > col(y, "last"), col(y, "most")).otherwise(F.greatest(col(x, "most"), col(y, "most")))
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (col(x, "part") != col(y, "part")) & (most >= common) \
         & (F.least(col(x, "reach"), col(y, "reach")) >= common) & (left + F.least(col(x, "shared"), col(y, "shared")) > common)
 
 
@@ -175,7 +184,7 @@ def _led(lists: DataFrame, percent: int) -> DataFrame:
     some of its own.
     """
     known = lists.groupBy("doc").agg((F.count("*") / F.max("size")).alias("known"))
-    leader = F.struct("known", (-F.col("doc")).alias("least"), "doc", "part", "size", "shared", "place", "reach")
+    leader = F.struct("known", (-F.col("doc")).alias("least"), "doc", "part", "size", "shared", "last", "place", "reach", "most")
     lead = lists.join(known, "doc").groupBy("shingle").agg(F.max(leader).alias("lead"))
     met = lists.alias("y").join(lead, "shingle").where(_may_count("lead", "y", percent))
     return _candidates(met, "lead", "y", percent).groupBy("b").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a")).select("a", "b")
@@ -208,18 +217,18 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     known = features.where("size > 0 and doc is not null")
     sets = stored(known.groupBy("key1", "key2").agg(F.min("doc").alias("doc"), F.min("size").alias("size")), "shingle_sets")
     heads = known.join(sets.select("doc", "key1", "key2"), ["doc", "key1", "key2"], "left_semi")
-    lists = heads.select("doc", "size", "shared", F.posexplode("prefix").alias("place", "shingle"))
+    lists = heads.select("doc", "size", "shared", "last", F.size("prefix").alias("kept"), F.posexplode("prefix").alias("place", "shingle"))
     met = lists.groupBy("shingle").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("shingle")
-    lists = stored(lists.join(met, "shingle"), "shared_shingles")
+    prefixes = stored(lists.join(met, "shingle"), "shared_shingles")
 
     ids = sets.select(F.col("doc").alias("ID"))
     parts = ids.select("ID", F.col("ID").alias("COMPONENT"))
-    lists = _mixed(lists, parts)
+    lists = _mixed(prefixes, parts)
     links = stored(_similar(_led(lists, percent), docs, id_col, text_col, width, percent), "led_links")
     parts = stored(connected_components(ids, links.select(F.col("a").alias("SRC"), F.col("b").alias("DST"))), "led_groups")
 
     # then all that lies in different groups
-    lists = _mixed(lists, parts)
+    lists = _mixed(prefixes, parts)
     more_pairs = stored(_meeting(lists, percent), "shingle_pairs")
     more = _similar(more_pairs, docs, id_col, text_col, width, percent)
     links = stored(links.unionByName(more), "shingle_links").select(F.col("a").alias("SRC"), F.col("b").alias("DST"))
