@@ -28,6 +28,7 @@ from stationlake.operators.relational import (
 from stationlake.plans.inputs import Archive
 from stationlake.plans.sql_common import with_ctes
 from stationlake.sources.layouts import CATALOGUE_COLUMNS, CORE_ELEMENTS, OBSERVATION_FIELDS
+from stationlake.sources.releases import release_dir
 from stationlake.sources.sinks import output_dir, sink_csv, sink_parquet
 
 PROFILE_COUNT_COLUMNS = CORE_ELEMENTS + ["OTHER"]
@@ -248,15 +249,15 @@ def load_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the typed, year-partitioned archive and read it back."""
     from stationlake.sources.archive import load_daily, read_daily
 
-    path = load_daily(Archive(spark, tables_dir).observations, output_dir(spark, "daily"))
+    path = load_daily(Archive(spark, tables_dir).observations, release_dir(spark, "daily", tables_dir))
     return read_daily(spark, path)
 
 
 def merge_daily_revisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the whole observation table, as one load, into a fresh current archive."""
+    """Merge the whole observation table, as one load, into the current archive of these tables."""
     from stationlake.sources.archive import merge_revisions, read_current
 
-    path = output_dir(spark, "current_archive")
+    path = release_dir(spark, "current_archive", tables_dir)
     merge_revisions(spark, Archive(spark, tables_dir).observations, path)
     return read_current(spark, path)
 

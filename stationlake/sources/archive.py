@@ -2,21 +2,21 @@
 and validation.
 
 Raw observation rows arrive as text.  ``typed_observations`` gives them their
-typed, upper-case form; ``load_daily`` publishes that as Parquet partitioned by
-YEAR so later jobs prune whole years; ``merge_revisions`` keeps one current row
+typed, upper-case form; ``load_daily`` publishes that by YEAR so later jobs
+prune whole years; ``merge_revisions`` keeps one current row
 per station, date and element in a persistent table that can be updated load by
 load; ``quarantine`` sets aside rows that cannot be used.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.columns import observation_date, observation_year, parse_integer
 from stationlake.operators.joins import bounded_broadcast
 from stationlake.sources.layouts import OBSERVATION_FIELDS, RAW_OBSERVATION_SCHEMA
+from stationlake.sources.releases import publish, published_parts, read_published, switch, write_part, year_part
 
 KEY = ["ID", "DATE", "ELEMENT"]
 
@@ -58,25 +58,19 @@ def typed_observations(raw: DataFrame) -> DataFrame:
     )
 
 
-def _by_year(df: DataFrame) -> DataFrame:
-    """Group rows by YEAR for a partitioned write.  The rebalance hint lets
-    adaptive execution split a busy year over several tasks and pack small
-    years together, so files stay near the advisory size."""
-    return df.hint("rebalance", "YEAR")
+DAILY, CURRENT = "daily", "current"  # names of the published tables
 
 
 def load_daily(raw: DataFrame, path: str) -> str:
-    """Write every raw row, typed, as Parquet partitioned by YEAR (overwriting)."""
-    typed = typed_observations(raw)
-    _by_year(typed).write.mode("overwrite").partitionBy("YEAR").parquet(path)
+    """Publish every raw row, typed and split by YEAR, in place of what was there."""
+    publish(raw.sparkSession, path, {DAILY: typed_observations(raw)}, by_year=[DAILY])
     return path
 
 
 def read_daily(spark: SparkSession, path: str) -> DataFrame:
     """Read the year-partitioned archive back in published column order."""
-    # declared, because an archive without rows has no files to take a schema from
     schema = typed_observations(spark.createDataFrame([], RAW_OBSERVATION_SCHEMA)).schema
-    return spark.read.schema(schema).parquet(path).select(*DAILY_COLUMNS)
+    return read_published(spark, path, DAILY, schema).select(*DAILY_COLUMNS)
 
 
 def latest_values(typed: DataFrame) -> DataFrame:
@@ -126,43 +120,34 @@ def current_archive(raw: DataFrame) -> DataFrame:
     return revision_state(typed_observations(raw)).select(*CURRENT_COLUMNS)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise  # an archive that can't be read must not pass for one that isn't there
-        return None
+def _state_schema(spark: SparkSession):
+    return revision_state(typed_observations(spark.createDataFrame([], RAW_OBSERVATION_SCHEMA))).schema
 
 
 def merge_revisions(spark: SparkSession, batch_raw: DataFrame, archive_path: str) -> None:
     """Upsert one load of raw rows into the persistent current archive.
 
-    Only the YEAR partitions the load touches are read and rewritten (dynamic
-    partition overwrite).  The merged rows are checkpointed to the shared
-    checkpoint folder before the rewrite, which cuts their lineage from the
-    files being replaced.  Merging loads in any order, in any batches, or the
-    same load twice gives the same table.
+    The years that the load touches are read, merged and written once into a
+    new data folder; a new manifest then puts them in place of the old ones.  A
+    stop at any point leaves the archive as it was or as it should be.  Merging
+    loads in any order, in any batches, or the same load twice gives the same table.
     """
-    incoming = revision_state(typed_observations(batch_raw))
-    existing = _read_or_none(spark, archive_path)
-    if existing is None:
-        _by_year(incoming).write.mode("overwrite").partitionBy("YEAR").parquet(archive_path)
+    parts = published_parts(spark, archive_path)
+    # at most one row for each calendar year
+    touched = {(CURRENT, year_part(r["YEAR"])) for r in batch_raw.select(observation_year("date").alias("YEAR")).distinct().collect()}
+    if not touched:
         return
-    # The touched years are bounded by the calendar span of the archive.
-    years = [r["YEAR"] for r in incoming.select("YEAR").distinct().collect()]
-    known = [y for y in years if y is not None]
-    cond = F.col("YEAR").isin(known) if known else F.lit(False)
-    if len(known) != len(years):
-        cond = cond | F.col("YEAR").isNull()
-    merged = combine_states(existing.where(cond), incoming).checkpoint(eager=True)
-    (_by_year(merged).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("YEAR").parquet(archive_path))
+    merged = revision_state(typed_observations(batch_raw))
+    before = {key: load for key, load in parts.items() if key in touched}
+    if before:
+        merged = combine_states(read_published(spark, archive_path, CURRENT, _state_schema(spark), before), merged)
+    load = write_part(merged, archive_path, CURRENT, by_year=True)
+    switch(spark, archive_path, parts | {key: load for key in touched})
 
 
 def read_current(spark: SparkSession, archive_path: str) -> DataFrame:
     """The current archive in published column order."""
-    return spark.read.parquet(archive_path).select(*CURRENT_COLUMNS)
+    return read_published(spark, archive_path, CURRENT, _state_schema(spark)).select(*CURRENT_COLUMNS)
 
 
 def quarantine_reasons(raw: DataFrame, station_ids: DataFrame, station_rows: int | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import code_line, lines, obs, observations, station_line
@@ -67,7 +68,7 @@ def test_load_daily_round_trip_keeps_every_row(spark, tmp_path):
     assert bad["YEAR"] == 2017 and bad["OBS_DATE"] is None
     archive.load_daily(raw, path)  # a rerun overwrites
     assert archive.read_daily(spark, path).count() == raw.count()
-    assert sorted(r["YEAR"] for r in spark.read.parquet(path).select("YEAR").distinct().collect()) == [1999, 2017]
+    assert sorted(r["YEAR"] for r in archive.read_daily(spark, path).select("YEAR").distinct().collect()) == [1999, 2017]
 
 
 def test_year_filter_prunes_partitions_of_the_typed_archive(spark, tmp_path):
@@ -94,7 +95,7 @@ def test_quarantine_reasons_in_order(spark, tmp_path):
     got = sorted((r["id"], r["date"] or "", r["REASON"]) for r in spark.read.parquet(q).collect())
     assert got == sorted([("NZ000000001", "20170230", "bad_date"), ("NZ000000001", "20170101", "bad_value"),
                           ("XX000000009", "20170101", "unknown_station"), ("NZ000000001", "", "bad_date")])
-    assert spark.read.parquet(str(tmp_path / "clean")).count() == 1
+    assert archive.read_daily(spark, str(tmp_path / "clean")).count() == 1
 
 
 def _land(spark, folder, i, load):
@@ -161,3 +162,30 @@ def test_late_rows_depend_only_on_the_row(spark, tmp_path):
     got = sorted((r["date"], r["LAG_DAYS"]) for r in streams.read_late(spark, late).collect())
     assert got == [("20100101", 882), ("20170101", 30)]
     assert spark.read.parquet(on_time).count() == 2
+
+
+def test_a_merge_that_stops_before_the_switch_changes_nothing(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "archive")
+    archive.merge_revisions(spark, observations(spark, LOAD_A), path)
+    before = _table(archive.read_current(spark, path))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(archive, "switch", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            archive.merge_revisions(spark, observations(spark, LOAD_B), path)
+    assert _table(archive.read_current(spark, path)) == before
+    archive.merge_revisions(spark, observations(spark, LOAD_B), path)
+    assert _table(archive.read_current(spark, path)) == _table(archive.current_archive(observations(spark, LOAD_A + LOAD_B)))
+
+
+def test_readers_of_an_earlier_release_keep_their_rows(spark, tmp_path):
+    path = str(tmp_path / "archive")
+    archive.merge_revisions(spark, observations(spark, LOAD_A), path)
+    early = archive.read_current(spark, path)
+    want = _table(early)
+    archive.merge_revisions(spark, observations(spark, [*LOAD_B, obs("A", "x", "PRCP", "1")]), path)
+    assert _table(early) == want
+    assert ("A", "x", "PRCP") in _table(archive.read_current(spark, path))
