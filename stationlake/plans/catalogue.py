@@ -29,7 +29,7 @@ from stationlake.plans.inputs import Archive
 from stationlake.plans.sql_common import with_ctes
 from stationlake.sources.layouts import CATALOGUE_COLUMNS, CORE_ELEMENTS, OBSERVATION_FIELDS
 from stationlake.sources.releases import release_dir
-from stationlake.sources.sinks import output_dir, sink_csv, sink_parquet
+from stationlake.sources.sinks import output_dir, sink_csv
 
 PROFILE_COUNT_COLUMNS = CORE_ELEMENTS + ["OTHER"]
 
@@ -167,16 +167,6 @@ def inventory_observed_mismatch(typed: DataFrame, inventory: DataFrame) -> DataF
         "INV_FIRSTYEAR", "INV_LASTYEAR", "OBS_FIRSTYEAR", "OBS_LASTYEAR")
 
 
-# --- publishing ----------------------------------------------------------------
-
-
-def publish_catalogue(catalogue: DataFrame, parquet_path: str, csv_path: str) -> str:
-    """Write the catalogue as Parquet (for later jobs) and as CSV with a header."""
-    sink_parquet(catalogue, parquet_path)
-    sink_csv(catalogue, csv_path, header=True)
-    return parquet_path
-
-
 # --- jobs over a snapshot folder ------------------------------------------------
 
 
@@ -214,10 +204,10 @@ def core_element_station_counts_job(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def station_catalogue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build, publish (Parquet and CSV) and reload the catalogue."""
-    out = output_dir(spark, "station_catalogue")
-    path = publish_catalogue(Archive(spark, tables_dir).catalogue, f"{out}/parquet", f"{out}/csv")
-    return spark.read.parquet(path).select(*CATALOGUE_COLUMNS)
+    """Publish the catalogue for later jobs, write it as CSV too, and return what was published."""
+    published = Archive(spark, tables_dir).published_catalogue
+    sink_csv(published, f"{output_dir(spark, 'station_catalogue')}/csv", header=True)
+    return published.select(*CATALOGUE_COLUMNS)
 
 
 def daily_enriched_job(spark: SparkSession, tables_dir: str) -> DataFrame:

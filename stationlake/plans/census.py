@@ -1,8 +1,8 @@
 """Station census over the catalogue: networks, hemispheres, countries,
 states and territories.
 
-All of these read only the catalogue, which has one row per station line, so
-they are small jobs; the groupings still run as partial-then-final aggregates.
+All of these read only the published catalogue, which has one row per station
+line, so they are small jobs; the groupings still run as partial-then-final aggregates.
 """
 
 from __future__ import annotations
@@ -89,33 +89,33 @@ def country_stations(catalogue: DataFrame, country: str = "NZ") -> DataFrame:
 
 
 def stations_in_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stations_in_year(Archive(spark, tables_dir).catalogue)
+    return stations_in_year(Archive(spark, tables_dir).published_catalogue)
 
 
 def stations_active_in_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stations_in_year(Archive(spark, tables_dir).catalogue, rule="active")
+    return stations_in_year(Archive(spark, tables_dir).published_catalogue, rule="active")
 
 
 def gsn_stations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gsn_stations(Archive(spark, tables_dir).catalogue)
+    return gsn_stations(Archive(spark, tables_dir).published_catalogue)
 
 
 def hcn_crn_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hcn_crn_counts(Archive(spark, tables_dir).catalogue)
+    return hcn_crn_counts(Archive(spark, tables_dir).published_catalogue)
 
 
 def multi_network_stations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return multi_network_stations(Archive(spark, tables_dir).catalogue)
+    return multi_network_stations(Archive(spark, tables_dir).published_catalogue)
 
 
 def southern_stations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return southern_stations(Archive(spark, tables_dir).catalogue)
+    return southern_stations(Archive(spark, tables_dir).published_catalogue)
 
 
 def stations_per_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count stations per country, publish the table as Parquet and reload it."""
     a = Archive(spark, tables_dir)
-    path = sink_parquet(stations_per_country(a.catalogue, a.countries, a.lookup_rows),
+    path = sink_parquet(stations_per_country(a.published_catalogue, a.countries, a.lookup_rows),
                         output_dir(spark, "stations_per_country"))
     return spark.read.parquet(path)
 
@@ -123,17 +123,17 @@ def stations_per_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stations_per_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count stations per state, publish the table as Parquet and reload it."""
     a = Archive(spark, tables_dir)
-    path = sink_parquet(stations_per_state(a.catalogue, a.states, a.lookup_rows),
+    path = sink_parquet(stations_per_state(a.published_catalogue, a.states, a.lookup_rows),
                         output_dir(spark, "stations_per_state"))
     return spark.read.parquet(path)
 
 
 def territory_station_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return territory_station_counts(Archive(spark, tables_dir).catalogue)
+    return territory_station_counts(Archive(spark, tables_dir).published_catalogue)
 
 
 def country_stations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return country_stations(Archive(spark, tables_dir).catalogue)
+    return country_stations(Archive(spark, tables_dir).published_catalogue)
 
 
 # --- expected results as DuckDB SQL ----------------------------------------------

@@ -16,7 +16,11 @@ from stationlake.functions.columns import country_code
 from stationlake.operators.joins import join_lookup
 from stationlake.sources.archive import observation_fields, typed_observations
 from stationlake.sources.metadata import load_countries, load_inventory, load_states, load_stations
-from stationlake.sources.readers import read_table
+from stationlake.sources.readers import read_table, union_all
+from stationlake.sources.releases import publish, published_parts, read_published, release_dir
+
+
+CATALOGUE = "catalogue"  # name of the published table
 
 
 class Archive:
@@ -87,3 +91,19 @@ class Archive:
         from stationlake.plans.catalogue import station_catalogue, station_element_profile
 
         return station_catalogue(self.located, station_element_profile(self.inventory))
+
+    @cached_property
+    def published_catalogue(self) -> DataFrame:
+        """The station catalogue as published for these metadata files, which happens when first asked for.
+
+        Changed files have another size or time, so they get a catalogue of their own.
+        """
+        files = ["station_lines", "country_lines", "state_lines", "inventory_lines"]
+        stamps = [self.raw(name).select("_metadata.file_path", "_metadata.file_size", F.col("_metadata.file_modification_time").cast("string").alias("time")) for name in files]
+        state = sorted(tuple(r) for r in union_all(stamps).distinct().collect())  # one row for each file
+        root = release_dir(self.spark, CATALOGUE, f"{self.tables_dir} {state}")
+        parts = published_parts(self.spark, root)
+        if not parts:
+            publish(self.spark, root, {CATALOGUE: self.catalogue})
+            parts = published_parts(self.spark, root)
+        return read_published(self.spark, root, CATALOGUE, self.catalogue.schema, parts)

@@ -13,8 +13,9 @@ def _field(start: int, length: int) -> str:
     return f"NULLIF(trim(substr(line, {start}, {length})), '')"
 
 
-STATIONS_CTE = f"""stations AS (
-  SELECT {_field(1, 11)} AS ID,
+def station_fields_sql() -> str:
+    """The nine station fields of a ``line``."""
+    return f"""{_field(1, 11)} AS ID,
          TRY_CAST({_field(13, 8)} AS DOUBLE) AS LATITUDE,
          TRY_CAST({_field(22, 9)} AS DOUBLE) AS LONGITUDE,
          TRY_CAST({_field(32, 6)} AS DOUBLE) AS ELEVATION,
@@ -22,7 +23,11 @@ STATIONS_CTE = f"""stations AS (
          {_field(42, 30)} AS STATION_NAME,
          {_field(73, 3)} AS GSN_FLAG,
          {_field(77, 3)} AS HCN_CRN_FLAG,
-         {_field(81, 5)} AS WMO_ID
+         {_field(81, 5)} AS WMO_ID"""
+
+
+STATIONS_CTE = f"""stations AS (
+  SELECT {station_fields_sql()}
   FROM (SELECT DISTINCT line FROM station_lines) l)"""
 
 COUNTRIES_CTE = f"""countries AS (

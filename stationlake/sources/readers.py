@@ -26,6 +26,7 @@ RAW_TABLES = {
     "inventory_lines": LINE_SCHEMA,
     "country_lines": LINE_SCHEMA,
     "state_lines": LINE_SCHEMA,
+    "station_snapshots": T.StructType([*LINE_SCHEMA.fields, T.StructField("snapshot_date", T.DateType(), True)]),
 }
 
 
@@ -75,17 +76,17 @@ def scan_text(spark: SparkSession, path) -> DataFrame:
     return spark.read.text(path)
 
 
-def scan_fixed_width(lines: DataFrame, layout, line_col: str = "line") -> DataFrame:
+def scan_fixed_width(lines: DataFrame, layout, line_col: str = "line", keep: Iterable[str] = ()) -> DataFrame:
     """Turn fixed-width lines into a typed table.
 
     ``layout`` lists (column, 1-based start, length, type).  Each field is
     trimmed; blank or missing text is null and numbers that do not parse are
     null.  The whole projection is one ``select``, so it stays in one
-    code-generated stage.
+    code-generated stage.  Columns named in ``keep`` follow the fields.
     """
     cols = [cast_field(trimmed_slice(line_col, start, length), typ).alias(name)
             for name, start, length, typ in layout]
-    return lines.select(*cols)
+    return lines.select(*cols, *keep)
 
 
 def scan_parquet(spark: SparkSession, path) -> DataFrame:
