@@ -6,6 +6,10 @@ scaled to the target's size, so a difference between them comes from the text
 alone.  A document's score is the mean over its words of the background's loss
 minus the target's: above 0, it reads like the target.
 
+Documents are halved by a hash of their text, and each half is scored by models
+that counted only the other.  So no document's own words, nor those of its
+copies, speak for it, and the score also means something for wanted documents.
+
 Every word and every word pair of the corpus has counts of its own.  Pairs of
 two very common words are counted in a small table that all tasks get.  All
 other places of the text are dealt out by word (those of common words by pair),
@@ -19,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.llm.storage import stored
@@ -33,17 +37,25 @@ SMOOTHING = 50.0            # words' worth of the single-word model mixed into e
 SENT_IDS = 1_000_000        # wanted ids that are sent to all tasks; more are joined
 UNIT = 2.0 ** 30            # sums are whole numbers of 1 / UNIT, so their order doesn't matter
 
-_COUNTS = "key bigint, every bigint, target bigint"
+# occurrences in all documents and in wanted ones, for each half
+SUMS = ["every_0", "every_1", "target_0", "target_1"]
+_COUNTS = "key bigint, " + ", ".join(f"{name} bigint" for name in SUMS)
+
 
+def _by_half(place: np.ndarray, half: np.ndarray, wanted: np.ndarray, places: int) -> np.ndarray:
+    """Occurrences of each place as (every or target, half, place)."""
+    cell = half * places + place
+    return np.stack([np.bincount(cell, weights=w, minlength=2 * places).reshape(2, places) for w in (None, wanted)])
 
-def _summed(key: np.ndarray, wanted: np.ndarray) -> pa.RecordBatch:
+
+def _summed(key: np.ndarray, half: np.ndarray, wanted: np.ndarray) -> pa.RecordBatch:
     names, place = np.unique(key, return_inverse=True)
-    both = np.bincount(place, minlength=len(names)), np.bincount(place, weights=wanted, minlength=len(names))
-    return pa.RecordBatch.from_arrays([pa.array(names.astype(np.int64)), *(pa.array(x.astype(np.int64)) for x in both)], ["key", "every", "target"])
+    sums = _by_half(place, half, wanted, len(names)).reshape(4, len(names))
+    return pa.RecordBatch.from_arrays([pa.array(names.astype(np.int64)), *(pa.array(x.astype(np.int64)) for x in sums)], ["key", *SUMS])
 
 
 def _counted(docs: DataFrame, keys) -> DataFrame:
-    """(key, every, target): how often each key occurs in all documents and in wanted ones.
+    """How often each key occurs in all documents and in wanted ones of each half.
 
     ``keys`` turns a text column into rows and keys.  Each task sums its own
     before anything is shuffled.
@@ -51,16 +63,22 @@ def _counted(docs: DataFrame, keys) -> DataFrame:
     def count(batches):
         for batch in slices(batches, "text", SLICE_BYTES):
             row, found = keys(batch.column("text"))
-            yield _summed(found, batch.column("wanted").to_numpy(zero_copy_only=False)[row])
+            yield _summed(found, *(batch.column(c).to_numpy(zero_copy_only=False)[row].astype(np.int64) for c in ("half", "wanted")))
+
+    return docs.mapInArrow(count, _COUNTS).groupBy("key").agg(*[F.sum(c).alias(c) for c in SUMS])
 
-    return docs.mapInArrow(count, _COUNTS).groupBy("key").agg(F.sum("every").alias("every"), F.sum("target").alias("target"))
+
+def text_half(text: Column) -> Column:
+    """0 or 1, the same for equal texts."""
+    return F.pmod(F.xxhash64(text), F.lit(2)).cast("int")
 
 
 def _marked(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
-    """The documents with ``wanted``: whether their id is among the target's."""
+    """The documents with ``wanted``, whether their id is among the target's, and their ``half``."""
     ids = target_ids.select(F.col(target_ids.columns[0]).cast("bigint").alias("_id")).where("_id is not null").distinct().withColumn("_wanted", F.lit(True))
     few = ids.count() <= SENT_IDS
-    marked = docs.join(F.broadcast(ids) if few else ids, F.col("id") == F.col("_id"), "left").select("id", "text", F.coalesce("_wanted", F.lit(False)).alias("wanted"))
+    marked = docs.join(F.broadcast(ids) if few else ids, F.col("id") == F.col("_id"), "left").select(
+        "id", "text", F.coalesce("_wanted", F.lit(False)).alias("wanted"), text_half(F.col("text")).alias("half"))
     return marked if few else stored(marked, "marked_documents")
 
 
@@ -80,18 +98,22 @@ def _neighbours(row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Weights:
-    """What both models make of counts; ``target`` and ``every`` are the words of each, ``kinds`` the distinct words."""
+    """What both models make of counts.  ``totals`` has the words of (every or target, half), ``kinds`` the distinct words.
+
+    Each method takes the half that was counted, for each place, and (every, target) counts there.
+    """
 
-    def __init__(self, target: int, every: int, kinds: int):
-        self.scale, self.floor = target / every, SMOOTHING / (target + kinds)
+    def __init__(self, totals: np.ndarray, kinds: int):
+        self.scale, self.floor = totals[1] / np.maximum(totals[0], 1), SMOOTHING / (totals[1] + kinds)
 
-    def pair(self, pair: tuple, word: tuple) -> np.ndarray:
-        """Gain of a word after another, from (every, target) of the pair and the word."""
-        return np.log(pair[1] + self.floor * (word[1] + 1)) - np.log(self.scale * pair[0] + self.floor * (self.scale * word[0] + 1))
+    def pair(self, half: np.ndarray, pair: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Gain of a word after another, from the counts of the pair and the word."""
+        scale, floor = self.scale[half], self.floor[half]
+        return np.log(pair[1] + floor * (word[1] + 1)) - np.log(scale * pair[0] + floor * (scale * word[0] + 1))
 
-    def context(self, word: tuple) -> np.ndarray:
+    def context(self, half: np.ndarray, word: np.ndarray) -> np.ndarray:
         """What is taken off the gain of the word that follows."""
-        return np.log(word[1] + SMOOTHING) - np.log(self.scale * word[0] + SMOOTHING)
+        return np.log(word[1] + SMOOTHING) - np.log(self.scale[half] * word[0] + SMOOTHING)
 
 
 def _whole(gain: np.ndarray) -> np.ndarray:
@@ -114,8 +136,9 @@ def loss_differences(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_
     spark = docs.sparkSession
     marked = _marked(docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")), target_ids)
     counts = stored(_counted(marked, lowered_words), "word_counts")
-    kinds, every, target = (int(x or 0) for x in counts.agg(F.count("*"), F.sum("every"), F.sum("target")).first())
-    if not target:
+    kinds, *totals = (int(x or 0) for x in counts.agg(F.count("*"), *[F.sum(c) for c in SUMS]).first())
+    totals = np.array(totals, float).reshape(2, 2)
+    if not totals[1].any():
         def count(batches):
             for batch in slices(batches, "text", SLICE_BYTES):
                 words = np.bincount(lowered_words(batch.column("text"))[0].astype(np.int64), minlength=batch.num_rows)
@@ -123,11 +146,11 @@ def loss_differences(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_
 
         return marked.mapInArrow(count, "id bigint, words bigint, score double")
 
-    top = counts.orderBy(F.desc("every"), "key").limit(COMMON).toPandas()
+    top = counts.orderBy(F.desc(F.col("every_0") + F.col("every_1")), "key").limit(COMMON).toPandas()
     common = top.assign(key=top["key"].to_numpy(np.int64).view(np.uint64), paired=np.arange(len(top)) < PAIRED).sort_values("key")
     paired = common[common.paired]
     size = len(paired)
-    known = spark.sparkContext.broadcast([(t["key"].to_numpy(), t["every"].to_numpy(float), t["target"].to_numpy(float)) for t in (common, paired)])
+    known = spark.sparkContext.broadcast([(t["key"].to_numpy(), t[SUMS].to_numpy(float).T.reshape(2, 2, len(t))) for t in (common, paired)])
 
     last_place = (size + 1) * size
 
@@ -145,11 +168,11 @@ def loss_differences(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_
         return np.concatenate((row[at >= 0], row[first])), np.concatenate((at[at >= 0], np.full(first.sum(), last_place)))
 
     found = _counted(marked, paired_keys).toPandas()
-    table = np.zeros((2, last_place + 1))
-    table[:, found["key"].to_numpy(np.int64)] = found[["every", "target"]].to_numpy(float).T
+    table = np.zeros((2, 2, last_place + 1), np.float32 if totals.max() < 1 << 24 else float)
+    table[:, :, found["key"].to_numpy(np.int64)] = found[SUMS].to_numpy(float).T.reshape(2, 2, len(found))
     pairs = spark.sparkContext.broadcast(table)
-    weights = _Weights(target, every, kinds)
-    groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-every // GROUP_WORDS))
+    weights = _Weights(totals, kinds)
+    groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-int(totals[0].sum()) // GROUP_WORDS))
 
     def deal(batches):
         """One row for each slice with its documents, and one for each group with the places it weighs."""
@@ -158,12 +181,13 @@ def loss_differences(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_
             row, words = lowered_words(batch.column("text"))
             row, (first, followed) = row.astype(np.int64), _neighbours(row)
             wanted = batch.column("wanted").to_numpy(zero_copy_only=False)[row]
+            other = 1 - batch.column("half").to_numpy()[row]  # the half whose counts weigh a word
             place, at = table_places(words, first)
             here = at >= 0
-            own, pair = [x[place[here]] for x in known.value[1][1:]], pairs.value[:, at[here]]
+            own, pair = known.value[1][1][:, other[here], place[here]], pairs.value[:, other[here], at[here]]
             gain = np.zeros(len(row), np.int64)
-            gain[here] = _whole(weights.pair(pair, own) - followed[here] * weights.context(own))
-            gain[first] += _whole(-weights.context(pairs.value[:, -1]))
+            gain[here] = _whole(weights.pair(other[here], pair, own) - followed[here] * weights.context(other[here], own))
+            gain[first] += _whole(-weights.context(other[first], pairs.value[:, other[first], -1]))
             sums = np.zeros(batch.num_rows, np.int64)
             rows, summed = _row_sums(row, gain)
             sums[rows] = summed
@@ -178,7 +202,7 @@ def loss_differences(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_
             order = np.argsort(group, kind="stable")
             own, starts = np.unique(group[order], return_index=True)
             ends = np.append(starts, len(order))
-            marks = (wanted[rest] + 2 * followed[rest]).astype(np.uint8)
+            marks = (wanted[rest] + 2 * followed[rest] + 4 * other[rest]).astype(np.uint8)
             packed = []
             for values in (word, last, row[rest].astype(np.uint32), marks):
                 values = values[order]
@@ -195,16 +219,17 @@ def loss_differences(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_
         if not table.num_rows:
             return heads
         word, last, row, marks = (np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in (("word", np.uint64), ("last", np.uint64), ("row", np.uint32), ("marks", np.uint8)))
-        wanted = marks & 1
+        wanted, followed, other = marks & 1, marks >> 1 & 1, (marks >> 2).astype(np.int64)
 
-        def totals(key: np.ndarray) -> list[np.ndarray]:
-            _, at = np.unique(key, return_inverse=True)
-            return [np.bincount(at)[at].astype(float), np.bincount(at, weights=wanted)[at]]
+        def counted(key: np.ndarray) -> np.ndarray:
+            names, at = np.unique(key, return_inverse=True)
+            return _by_half(at, 1 - other, wanted, len(names))[:, other, at]
 
-        own, (common, *counts) = totals(word), known.value[0]
+        own, (common, counts) = counted(word), known.value[0]
         at = _places(word, common)
-        own = [np.where(at >= 0, c[at], x) for c, x in zip(counts, own, strict=True)]
-        gain = _whole(weights.pair(totals(mix(word + mix(last))), own) - (marks > 1) * weights.context(own))
+        if len(common):
+            own = np.where(at >= 0, counts[:, other, at], own)
+        gain = _whole(weights.pair(other, counted(mix(word + mix(last))), own) - followed * weights.context(other, own))
         ends = np.cumsum([len(x) for x in table["marks"].to_pylist()])
         sums = [_row_sums(row[a:b], gain[a:b]) for a, b in zip([0, *ends[:-1]], ends, strict=True)]
         none = pa.nulls(len(sums), pa.list_(pa.int64()))

@@ -5,8 +5,9 @@ divided by source size.  The whole part is certain.  The rest is a copy that
 is made with some probability, and pivotal rounding settles it: two documents
 pass words of expectation between them, in a random direction with fair odds,
 until one of them is at no copy or a full one.  That leaves every expectation
-as it was and the source's total words unchanged, so only the last document
-of a source, rounded by itself, can move the total, and by less than its size.
+as it was and the source's total words unchanged.  The last document of a
+source gives the words that its open part stands for, so the source meets its
+target; where whole documents are asked for, a draw decides on it.
 
 The rounding is a tree.  A source is dealt into small groups, each group
 leaves one open document, and those meet in groups again until one is left.
@@ -81,10 +82,11 @@ def _settle(units: Column) -> Column:
 
 
 def mix_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """(id, size, source_size, target, copies) of every row, in no order.
+    """(id, size, source_size, target, copies, taken) of every row, in no order.
 
     ``size`` is the row's words (0 for a null text, which is never copied);
-    ``copies`` is 0 to 3.  Rows that repeat an id are settled each by itself.
+    ``copies`` is 0 to 3.  ``taken`` is the words of the copies, but for the last
+    document of each source, which gives just what the target still needs.  Rows that repeat an id are settled each by itself.
     An empty table gives no rows.
     """
     sizes = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")), "mix_sizes")
@@ -95,7 +97,7 @@ def mix_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     open_ = (F.col("part") > 0) & (F.col("size") > 0)
     leaves = F.ceil(F.col("docs") / GROUP)
     units = rows.where(open_).select("source", "id", "size", "part", F.pmod(F.xxhash64("id", "size"), leaves).alias("place"))
-    found = rows.where(~open_).select("source", "id", "size", F.lit(0).alias("more"))
+    found = rows.where(~open_).select("source", "id", "size", F.lit(0).alias("more"), F.lit(0).cast("bigint").alias("words"))
 
     most = (targets.agg(F.max("docs")).first()[0] or 0) / GROUP
     step = 0
@@ -104,22 +106,21 @@ def mix_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         unit = F.struct(F.xxhash64(F.lit(2 * step), "id", "size").alias("order"), "id", "size", "part", draw.alias("draw"))
         groups = units.groupBy("source", "place").agg(F.array_sort(F.collect_list(unit)).alias("units"))
         groups = stored(groups.select("source", "place", _settle(F.col("units")).alias("settled")), "mix_groups")
-        done = groups.select("source", F.explode("settled.done").alias("d")).select("source", "d.id", "d.size", "d.more")
+        done = groups.select("source", F.explode("settled.done").alias("d")).select("source", "d.id", "d.size", "d.more", (F.col("d.size") * F.col("d.more")).alias("words"))
         found = found.unionByName(done)
         last = groups.select("source", F.floor(F.col("place") / GROUP).alias("place"), "settled.open.*")
         if most <= 1:
             break
         units, most, step = last.select("source", "id", "size", "part", "place"), most / GROUP, step + 1
-    found = found.unionByName(last.select("source", "id", "size", (F.col("draw") < F.col("part")).cast("int").alias("more")))
+    found = found.unionByName(last.select("source", "id", "size", (F.col("draw") < F.col("part")).cast("int").alias("more"), F.round(F.col("size") * F.col("part")).cast("bigint").alias("words")))
     out = found.join(known, found["source"].eqNullSafe(known["source"]))
-    return out.select("id", "size", "source_size", "target", (F.col("whole") + F.col("more")).alias("copies"))
+    return out.select("id", "size", "source_size", "target", (F.col("whole") + F.col("more")).alias("copies"), (F.col("size") * F.col("whole") + F.col("words")).alias("taken"))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the mix takes from every document."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    taken = (F.col("size") * F.when(F.col("size") > 0, F.col("copies")).otherwise(0)).cast("bigint")
-    return mix_copies(docs).select(F.col("id").alias("doc_id"), "size", "source_size", "target", taken.alias("taken"))
+    return mix_copies(docs).select(F.col("id").alias("doc_id"), "size", "source_size", "target", F.col("taken").cast("bigint").alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:

@@ -115,13 +115,23 @@ def test_sources_meet_their_targets(spark):
     rows = [(i, "w " * (1 + i % 7), s) for i, s in enumerate(["a"] * 500 + ["b"] * 20 + [None] * 300)]
     found = source_mix.mix_copies(spark.createDataFrame(rows, "doc_id int, text string, source string")).toPandas()
     assert len(found) == len(rows) and found.copies.between(0, 3).all()
-    groups = found.assign(taken=found["size"] * found.copies).groupby("source_size").agg(target=("target", "first"), taken=("taken", "sum"))
-    assert abs(groups.taken - groups.target).max() <= 7
+    whole = found.assign(taken=found["size"] * found.copies).groupby("source_size").agg(target=("target", "first"), taken=("taken", "sum"))
+    assert abs(whole.taken - whole.target).max() <= 7
+    assert (found.taken <= 3 * found["size"]).all()
+    groups = found.groupby("source_size").agg(target=("target", "first"), taken=("taken", "sum"))
+    assert abs(groups.taken - groups.target).max() <= 1
     assert groups.target.sum() == pytest.approx(found["size"].sum())
     small = groups.loc[groups.index.min()]
     assert small.target == 3 * groups.index.min() == small.taken
 
 
+def test_sources_with_long_documents_meet_their_targets(spark, data_root):
+    found = source_mix.source_mix(spark, str(data_root / "sf0.01")).toPandas()
+    groups = found.groupby("source_size").agg(target=("target", "first"), taken=("taken", "sum"))
+    assert abs(groups.taken - groups.target).max() <= 1
+    assert (found.taken <= 3 * found["size"]).all()
+
+
 def test_mix_repeats_whole_rows(docs):
     mixed = source_mix.mixed_documents(docs)
     assert mixed.columns == docs.columns
@@ -179,6 +189,16 @@ def test_scores_part_good_documents_from_bad(spark, data_root):
     assert by[1] > by[0]
 
 
+def test_random_labels_do_not_show_in_the_scores(spark, data_root):
+    texts = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet"))
+    labelled = texts.where("crc32(cast(text AS binary)) % 4 = 0").select("doc_id")
+    found = domain_score.loss_differences(texts, labelled).toPandas()
+    wanted = found.id.isin({r["doc_id"] for r in labelled.collect()})
+    ranks = found.score.rank()
+    auc = (ranks[wanted].sum() - wanted.sum() * (wanted.sum() + 1) / 2) / (wanted.sum() * (~wanted).sum())
+    assert 0.4 < auc < 0.6
+
+
 @pytest.mark.parametrize("common", [(1 << 13, 1 << 10), (40, 8), (3, 0)])
 def test_every_word_and_pair_counts(docs, monkeypatch, common):
     monkeypatch.setattr(domain_score, "COMMON", common[0])
@@ -186,15 +206,19 @@ def test_every_word_and_pair_counts(docs, monkeypatch, common):
     wanted = {0, 4, 15, 20}
     texts = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in _texts()]
     pairs = [list(zip([None, *words], words, strict=False)) for words in texts]
-    counts = []
-    for rows in (wanted, range(len(texts))):
-        counts.append((Counter(w for i in rows for w in [*texts[i], *([None] if texts[i] else [])]), Counter(p for i in rows for p in pairs[i])))
-    total = [sum(c[1].values()) for c in counts]
+    half = {r["doc_id"]: r["half"] for r in docs.select("doc_id", domain_score.text_half(docs.text).alias("half")).collect()}
+    assert {half[i] for i in wanted} == {0, 1}
+    counts = {}
+    for h in (0, 1):
+        for model, rows in enumerate((wanted, range(len(texts)))):
+            rows = [i for i in rows if half[i] == h]
+            counts[h, model] = Counter(w for i in rows for w in [*texts[i], *([None] if texts[i] else [])]), Counter(p for i in rows for p in pairs[i])
+    total = {k: sum(c[1].values()) for k, c in counts.items()}
     kinds = len(set().union(*texts))
 
-    def loss(model: int, before: str | None, word: str) -> float:
-        (single, double), scale = counts[model], total[0] / total[model]
-        chance = (single[word] * scale + 1) / (total[0] + kinds)
+    def loss(h: int, model: int, before: str | None, word: str) -> float:
+        (single, double), scale = counts[h, model], total[h, 0] / total[h, model]
+        chance = (single[word] * scale + 1) / (total[h, 0] + kinds)
         return -np.log((double[before, word] * scale + domain_score.SMOOTHING * chance) / (single[before] * scale + domain_score.SMOOTHING))
 
     ids = docs.where(docs.doc_id.isin(wanted)).select("doc_id")
@@ -202,7 +226,7 @@ def test_every_word_and_pair_counts(docs, monkeypatch, common):
     assert len(found) == len(texts)
     for i, own in enumerate(pairs):
         assert found[i]["words"] == len(own)
-        assert found[i]["score"] == pytest.approx(np.mean([loss(1, *p) - loss(0, *p) for p in own]) if own else 0, abs=1e-7), i
+        assert found[i]["score"] == pytest.approx(np.mean([loss(1 - half[i], 1, *p) - loss(1 - half[i], 0, *p) for p in own]) if own else 0, abs=1e-7), i
 
 
 def test_nearest_licence_file_counts(spark):
