@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # White space as Unicode lists it.  SPLIT takes a run of it back character by character, which
 # fails on very long ones, so these are cut out first.
 LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
-TEXT_BYTES = 4 << 20    # of text that share their distinct words
+TEXT_BYTES = 2 << 20    # of text that share their distinct words
 
 # Bytes that surely belong to no white space: printable ASCII, and the lead
 # byte of U+00C0 to U+00FF.
@@ -64,14 +65,22 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.path = path
+        ranks = self._ranks()
         # no control tokens, so one that is spelt out in a text is ordinary text
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
         self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.sizes[list(ranks.values())] = [len(token) for token in ranks]
 
+    def _ranks(self) -> dict[bytes, int]:
+        with open(self.path, "rb") as lines:
+            return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+    @cached_property
+    def spaces(self) -> tiktoken.Encoding:
+        """For white space alone; made when a text first needs it, as it takes as much memory again."""
+        return tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=self._ranks(), special_tokens={})
+
     def _encode(self, data: np.ndarray) -> np.ndarray:
         text, done, ids = data.tobytes().decode(), 0, []
         for run in LONG_SPACE.finditer(text):
