@@ -28,6 +28,7 @@ from stationlake.operators.graph import connected_components
 CELL_BITS = 18      # shingle frequencies are kept in 2**18 counters, whatever the corpus
 CELL_BLOCK = 1 << 12
 MOST_SHARED = 4
+SKETCH = ["bits_0", "bits_1", "bits_2", "bits_3"]  # 64 bits each
 MOST_OFTEN = (1 << 18) - 1  # shingles seen more often than this are as rare as each other
 VERIFY_COST = 8.0   # of comparing two documents, in shared shingles looked at
 
@@ -87,12 +88,16 @@ def _features(docs: DataFrame, id_col: str, text_col: str, width: int, percent:
             ends = np.cumsum(kept)
             at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - (ends - kept), kept)
             prefix = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)).astype(np.int32)), pa.array(found[at].astype(np.int64)))
+            # each bit tells whether the set has an odd number of shingles with that hash
+            bits = 64 * len(SKETCH)
+            odd = np.bincount(row * bits + (mix(found ^ np.uint64(3)) % np.uint64(bits)).astype(np.int64), minlength=bits * batch.num_rows) & 1
+            sketch = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, len(SKETCH)).T
             last = np.append(rarity, 0)[np.maximum(first + kept - 1, 0)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(id_col), pa.array(size), *map(pa.array, keys), pa.array(shared.astype(np.int32)), pa.array(last), prefix],
-                ["doc", "size", "key1", "key2", "shared", "last", "prefix"])
+                [batch.column(id_col), pa.array(size), *map(pa.array, keys), pa.array(shared.astype(np.int32)), pa.array(last), prefix, *map(pa.array, sketch)],
+                ["doc", "size", "key1", "key2", "shared", "last", "prefix", *SKETCH])
 
-    kind = "doc bigint, size bigint, key1 bigint, key2 bigint, shared int, last bigint, prefix array<bigint>"
+    kind = "doc bigint, size bigint, key1 bigint, key2 bigint, shared int, last bigint, prefix array<bigint>, " + ", ".join(f"{c} bigint" for c in SKETCH)
     return docs.select(F.col(id_col).cast("bigint").alias(id_col), text_col).mapInArrow(describe, kind)
 
 
@@ -136,7 +141,7 @@ def _mixed(lists: DataFrame, parts: DataFrame) -> DataFrame:
     such list are in no prefix of another group, so they aren't common with a
     document whose prefix goes on to shingles as frequent as the last one here.
     """
-    lists = lists.select("shingle", "doc", "size", "shared", "last", "kept", "place").join(parts.select(F.col("ID").alias("doc"), F.col("COMPONENT").alias("part")), "doc")
+    lists = lists.select("shingle", "doc", "size", "shared", "last", "kept", "place").join(parts.withColumnsRenamed({"ID": "doc", "COMPONENT": "part"}), "doc")
     mixed = lists.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("shingle")
     own = Window.partitionBy("doc")
     reach = F.col("size") - F.col("place") + F.row_number().over(own.orderBy("place")) - 1
@@ -191,10 +196,16 @@ def _led(lists: DataFrame, percent: int) -> DataFrame:
 
 
 def _meeting(lists: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different groups that may be similar; a is the smaller set."""
+    """Pairs (a, b) of different groups that may be similar; a is the smaller set.
+
+    Each bit in which two sketches differ stands for a shingle that only one of
+    the sets has, so sets whose sketches differ in too many aren't compared.
+    """
     x, y = lists.alias("x"), lists.alias("y")
     smaller = (F.col("x.size") < F.col("y.size")) | ((F.col("x.size") == F.col("y.size")) & (F.col("x.doc") < F.col("y.doc")))
-    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & smaller & _may_count("x", "y", percent))
+    differ = sum((F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in SKETCH), F.lit(0))
+    near = differ <= F.col("x.size") + F.col("y.size") - 2 * _common(F.col("x.size"), F.col("y.size"), percent)
+    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & smaller & _may_count("x", "y", percent) & near)
     return _candidates(met, "x", "y", percent).select("a", "b")
 
 
@@ -228,7 +239,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     parts = stored(connected_components(ids, links.select(F.col("a").alias("SRC"), F.col("b").alias("DST"))), "led_groups")
 
     # then all that lies in different groups
-    lists = _mixed(prefixes, parts)
+    sketches = heads.select(F.col("doc").alias("ID"), *SKETCH).distinct()
+    lists = _mixed(prefixes, parts.join(sketches, "ID"))
     more_pairs = stored(_meeting(lists, percent), "shingle_pairs")
     more = _similar(more_pairs, docs, id_col, text_col, width, percent)
     links = stored(links.unionByName(more), "shingle_links").select(F.col("a").alias("SRC"), F.col("b").alias("DST"))
