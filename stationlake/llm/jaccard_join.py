@@ -131,7 +131,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, widt
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
 
 
-def _mixed(lists: DataFrame, parts: DataFrame) -> DataFrame:
+def _mixed(lists: DataFrame, parts: DataFrame, sketches: DataFrame | None = None) -> DataFrame:
     """The shingle lists whose documents are in different groups, with each document's group.
 
     ``reach`` is how many shingles a document can have in common with one of
@@ -146,7 +146,9 @@ def _mixed(lists: DataFrame, parts: DataFrame) -> DataFrame:
     own = Window.partitionBy("doc")
     reach = F.col("size") - F.col("place") + F.row_number().over(own.orderBy("place")) - 1
     most = F.col("size") - F.col("kept") + F.count("*").over(own)
-    return stored(lists.join(mixed, "shingle").withColumns({"reach": reach, "most": most}).drop("kept"), "mixed_shingles")
+    lists = lists.join(mixed, "shingle").withColumns({"reach": reach, "most": most}).drop("kept")
+    # last, so that the wider rows are moved only once more
+    return stored(lists if sketches is None else lists.join(sketches, "doc"), "mixed_shingles")
 
 
 def _common(a: Column, b: Column, percent: int) -> Column:
@@ -226,7 +228,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     features = stored(_features(docs, id_col, text_col, width, percent, cells), "shingle_prefixes")
 
     known = features.where("size > 0 and doc is not null")
-    sets = stored(known.groupBy("key1", "key2").agg(F.min("doc").alias("doc"), F.min("size").alias("size")), "shingle_sets")
+    sets = stored(known.groupBy("key1", "key2").agg(F.min("doc").alias("doc"), F.min("size").alias("size"), *[F.min(c).alias(c) for c in SKETCH]), "shingle_sets")
     heads = known.join(sets.select("doc", "key1", "key2"), ["doc", "key1", "key2"], "left_semi")
     lists = heads.select("doc", "size", "shared", "last", F.size("prefix").alias("kept"), F.posexplode("prefix").alias("place", "shingle"))
     met = lists.groupBy("shingle").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("shingle")
@@ -239,8 +241,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     parts = stored(connected_components(ids, links.select(F.col("a").alias("SRC"), F.col("b").alias("DST"))), "led_groups")
 
     # then all that lies in different groups
-    sketches = heads.select(F.col("doc").alias("ID"), *SKETCH).distinct()
-    lists = _mixed(prefixes, parts.join(sketches, "ID"))
+    lists = _mixed(prefixes, parts, sets.select("doc", *SKETCH))
     more_pairs = stored(_meeting(lists, percent), "shingle_pairs")
     more = _similar(more_pairs, docs, id_col, text_col, width, percent)
     links = stored(links.unionByName(more), "shingle_links").select(F.col("a").alias("SRC"), F.col("b").alias("DST"))
