@@ -12,21 +12,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every executor.  The
-# dimensions joined here are narrow (a key plus a few attributes), so a
-# million rows stays well below a hundred megabytes.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest table, in rows times columns, that is shipped whole to every executor.
+# Fields cut from fixed-width lines have at most 47 characters, so this many
+# stay below 200 megabytes, and usually far below.
+BROADCAST_CELLS = 4_000_000
 
 
-def bounded_broadcast(dim: DataFrame, row_bound: int | None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(dim)`` when ``row_bound`` is known and within ``limit``, else ``dim``."""
-    if row_bound is not None and row_bound <= limit:
+def bounded_broadcast(dim: DataFrame, row_bound: int | None, limit: int = BROADCAST_CELLS) -> DataFrame:
+    """``broadcast(dim)`` when ``row_bound`` is known and keeps its cells within ``limit``, else ``dim``."""
+    if row_bound is not None and row_bound * len(dim.columns) <= limit:
         return F.broadcast(dim)
     return dim
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-                   dim_rows: int | None = None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                   dim_rows: int | None = None, limit: int = BROADCAST_CELLS) -> DataFrame:
     """Attach dimension attributes to a fact table.
 
     ``dim_rows`` is a proven upper bound on ``dim``'s rows; the dimension is

@@ -144,9 +144,9 @@ def group_extent(df: DataFrame, keys: Sequence[str], lo: str, hi: str, with_coun
     return df.groupBy(*keys).agg(*aggs)
 
 
-def global_extent(df: DataFrame, col: str) -> DataFrame:
-    """Least and greatest value of a column, as a one-row table."""
-    return df.agg(F.min(col).alias(f"MIN_{col}"), F.max(col).alias(f"MAX_{col}"))
+def global_extent(df: DataFrame, col: str, *more: Column) -> DataFrame:
+    """Least and greatest value of a column, and any ``more`` aggregates, as a one-row table."""
+    return df.agg(F.min(col).alias(f"MIN_{col}"), F.max(col).alias(f"MAX_{col}"), *more)
 
 
 def group_mean(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:

@@ -21,9 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.columns import great_circle_km
-from stationlake.operators.joins import BROADCAST_ROW_LIMIT
+from stationlake.operators.joins import BROADCAST_CELLS
 from stationlake.sources.layouts import EARTH_RADIUS_KM
 
+TASK_PAIRS = 100_000_000  # pairs of rows that one task goes through, on average
+
 # Half the Earth's circumference: no two points are farther apart.
 MAX_DISTANCE_KM = math.pi * EARTH_RADIUS_KM
 
@@ -105,20 +107,22 @@ def pairs_within(left: DataFrame, right: DataFrame, radius_km: float,
 
 
 def all_pairs(points: DataFrame, point_rows: int, key: str = "ID", blocks: int | None = None,
-              limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+              limit: int = BROADCAST_CELLS) -> DataFrame:
     """Every pair of rows with ``key_1 > key_2`` (columns suffixed ``_1``/``_2``).
 
-    Under ``limit`` rows one copy is broadcast and the other side streams in
-    parallel.  Above it the rows are hashed into ``B`` blocks and each row is
+    Under ``limit`` cells one copy is broadcast and the other is split so that
+    each task has about ``TASK_PAIRS`` pairs to go through.  Above it the rows are hashed into ``B`` blocks and each row is
     copied to the ``B`` block pairs it belongs to, so every pair of blocks
     meets in exactly one task and no task holds more than two blocks.
     """
     c1 = [F.col(c).alias(f"{c}_1") for c in points.columns]
     c2 = [F.col(c).alias(f"{c}_2") for c in points.columns]
     cond = F.col(f"{key}_1") > F.col(f"{key}_2")
-    if point_rows <= limit:
-        return points.select(*c1).join(F.broadcast(points.select(*c2)), cond, "inner")
-    b = blocks or max(2, int(math.ceil(math.sqrt(point_rows / 20_000))))
+    if point_rows * len(points.columns) <= limit:
+        tasks = math.ceil(point_rows ** 2 / TASK_PAIRS)
+        streamed = points.repartition(tasks, key) if tasks > 1 else points
+        return streamed.select(*c1).join(F.broadcast(points.select(*c2)), cond, "inner")
+    b = blocks or max(2, math.ceil(point_rows / math.sqrt(TASK_PAIRS)))
     others = F.explode(F.sequence(F.lit(0), F.lit(b - 1)))
     one = points.select(*c1).withColumn("_B1", F.pmod(F.xxhash64(F.col(f"{key}_1")), F.lit(b))).withColumn("_B2", others)
     two = points.select(*c2).withColumn("_B2", F.pmod(F.xxhash64(F.col(f"{key}_2")), F.lit(b))).withColumn("_B1", others)

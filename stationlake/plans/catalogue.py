@@ -245,20 +245,19 @@ def load_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_daily_revisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the whole observation table, as one load, into the current archive of these tables."""
-    from stationlake.sources.archive import merge_revisions, read_current
+    from stationlake.sources.archive import archive_dir, merge_revisions, read_current
 
-    path = release_dir(spark, "current_archive", tables_dir)
+    path = archive_dir(spark, tables_dir)
     merge_revisions(spark, Archive(spark, tables_dir).observations, path)
     return read_current(spark, path)
 
 
 def quarantine_bad_observations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine unusable rows, publish the clean rows, return the quarantine table."""
-    from stationlake.sources.archive import quarantine
+    """Quarantine unusable rows, merge the clean ones into the archive, return the quarantine table."""
+    from stationlake.sources.archive import archive_dir, quarantine
 
     a = Archive(spark, tables_dir)
-    out = output_dir(spark, "quarantine")
-    path = quarantine(a.observations, a.stations, f"{out}/rejected", f"{out}/clean", a.station_rows)
+    path = quarantine(a.observations, a.stations, output_dir(spark, "quarantine"), archive_dir(spark, tables_dir), a.station_rows)
     return spark.read.parquet(path)
 
 

@@ -22,6 +22,7 @@ from stationlake.operators.relational import (
 )
 from stationlake.plans.inputs import Archive
 from stationlake.plans.sql_common import with_ctes
+from stationlake.sources.readers import scan_parquet
 from stationlake.sources.sinks import output_dir, sink_parquet
 
 
@@ -117,7 +118,7 @@ def stations_per_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = Archive(spark, tables_dir)
     path = sink_parquet(stations_per_country(a.published_catalogue, a.countries, a.lookup_rows),
                         output_dir(spark, "stations_per_country"))
-    return spark.read.parquet(path)
+    return scan_parquet(spark, path)
 
 
 def stations_per_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,7 +126,7 @@ def stations_per_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = Archive(spark, tables_dir)
     path = sink_parquet(stations_per_state(a.published_catalogue, a.states, a.lookup_rows),
                         output_dir(spark, "stations_per_state"))
-    return spark.read.parquet(path)
+    return scan_parquet(spark, path)
 
 
 def territory_station_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.functions.columns import map_key, observation_date, rainfall_band
+from stationlake.functions.columns import map_key, midrange, observation_date, rainfall_band
 from stationlake.operators.joins import bounded_broadcast
-from stationlake.operators.relational import filter_null, group_mean, join_one_to_many
+from stationlake.operators.relational import filter_null, global_extent, group_mean, join_one_to_many
 from stationlake.plans.inputs import Archive
 from stationlake.plans.sql_common import with_ctes
 from stationlake.sources.layouts import OBSERVATION_FIELDS
@@ -42,8 +42,8 @@ def country_temperatures(typed: DataFrame, catalogue: DataFrame, country: str =
 
 def country_temperature_span(temps: DataFrame) -> DataFrame:
     """Rows, first year and last year of a temperature extract (one row)."""
-    return temps.agg(F.count(F.lit(1)).alias("ROW_COUNT"), F.min("YEAR").alias("FIRST_YEAR"),
-                     F.max("YEAR").alias("LAST_YEAR"))
+    span = global_extent(temps, "YEAR", F.count(F.lit(1)).alias("ROW_COUNT"))
+    return span.select("ROW_COUNT", F.col("MIN_YEAR").alias("FIRST_YEAR"), F.col("MAX_YEAR").alias("LAST_YEAR"))
 
 
 def rainfall_by_country_year(typed: DataFrame, located: DataFrame, station_rows: int | None = None) -> DataFrame:
@@ -99,7 +99,7 @@ def yearly_temperatures(temps: DataFrame, by: str = "STATION_NAME") -> DataFrame
 def yearly_midrange(temps: DataFrame, by: str = "STATION_NAME") -> DataFrame:
     """Per (``by``, YEAR): mean daily (TMIN + TMAX) / 2 over days that have both."""
     d = daily_temperatures(temps, by).withColumn("YEAR", F.year("DAY"))
-    return d.groupBy(by, "YEAR").agg(F.avg((F.col("TMIN") + F.col("TMAX")) / 2).alias("AVERAGE"))
+    return d.groupBy(by, "YEAR").agg(F.avg(midrange("TMIN", "TMAX")).alias("AVERAGE"))
 
 
 def country_mean_rainfall(yearly: DataFrame) -> DataFrame:

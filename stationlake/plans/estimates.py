@@ -60,10 +60,17 @@ def daily_min_max(typed: DataFrame) -> DataFrame:
 def tmax_from_tmin_model(daily: DataFrame) -> DataFrame:
     """Per station: least-squares TMAX = INTERCEPT + SLOPE * TMIN over days with both.
 
+    Stations with fewer than two pairs or a constant TMIN have no line.
+    """
+    return _station_lines(daily).where("SLOPE IS NOT NULL").select("ID", "N", "SLOPE", "INTERCEPT", "RMSE")
+
+
+def _station_lines(daily: DataFrame) -> DataFrame:
+    """Every station with days that have both: their number, the line TMAX ~ TMIN if there is one, and the sum of daily ranges.
+
     Built from the regression aggregates (sums of squares and cross products),
-    which combine map-side.  Stations with fewer than two pairs or a constant
-    TMIN have no line; sums merged from partitions may leave a constant a tiny
-    spread, so the extremes decide.
+    which combine map-side.  Sums merged from partitions may leave a constant
+    TMIN a tiny spread, so the extremes decide whether there is a line.
     """
     pairs = daily.where(F.col("TMIN").isNotNull() & F.col("TMAX").isNotNull())
     y, x = F.col("TMAX"), F.col("TMIN")
@@ -75,11 +82,12 @@ def tmax_from_tmin_model(daily: DataFrame) -> DataFrame:
         F.regr_sxx(y, x).alias("_SXX"),
         F.regr_syy(y, x).alias("_SYY"),
         F.regr_sxy(y, x).alias("_SXY"),
+        F.sum(y - x).alias("RANGES"),
     )
     sse = F.col("_SYY") - F.col("_SXY") * F.col("_SXY") / F.col("_SXX")
     rmse = F.sqrt(F.greatest(sse, F.lit(0.0)) / F.col("N"))
-    return (agg.where(F.col("_VARIES"))
-            .select("ID", "N", "SLOPE", "INTERCEPT", rmse.alias("RMSE")))
+    line = {"SLOPE": F.col("SLOPE"), "INTERCEPT": F.col("INTERCEPT"), "RMSE": rmse}
+    return agg.select("ID", "N", "RANGES", *[F.when(F.col("_VARIES"), c).alias(name) for name, c in line.items()])
 
 
 def missing_tmax_imputation(daily: DataFrame) -> DataFrame:
@@ -90,12 +98,10 @@ def missing_tmax_imputation(daily: DataFrame) -> DataFrame:
     the archive-wide mean daily range.  METHOD says which was used.
     """
     gaps = daily.where(F.col("TMIN").isNotNull() & F.col("TMAX").isNull()).select("ID", "DAY", "TMIN")
-    lines = tmax_from_tmin_model(daily).select("ID", "SLOPE", "INTERCEPT")
-    both = daily.where(F.col("TMIN").isNotNull() & F.col("TMAX").isNotNull())
-    ranges = both.groupBy("ID").agg(F.avg(F.col("TMAX") - F.col("TMIN")).alias("_RANGE"))
-    # The archive-wide mean range is one number: a scalar aggregate, used as a literal.
-    overall = both.agg(F.avg(F.col("TMAX") - F.col("TMIN"))).first()[0]
-    j = (gaps.join(lines, "ID", "left").join(ranges, "ID", "left")
+    # one row for each station, used for the archive-wide mean (one number) and for the estimates
+    stations = _station_lines(daily).select("ID", "N", "RANGES", "SLOPE", "INTERCEPT").checkpoint()
+    overall = stations.agg(F.sum("RANGES") / F.sum("N")).first()[0]
+    j = (gaps.join(stations.withColumn("_RANGE", F.col("RANGES") / F.col("N")), "ID", "left")
          .withColumn("_ALL", F.lit(overall).cast("double")))
     estimate = (F.when(F.col("SLOPE").isNotNull(), F.col("INTERCEPT") + F.col("SLOPE") * F.col("TMIN"))
                 .when(F.col("_RANGE").isNotNull(), F.col("TMIN") + F.col("_RANGE"))

@@ -120,10 +120,10 @@ def daily_preview(raw: DataFrame, n: int = 1000) -> DataFrame:
 def duplicate_observation_keys(raw: DataFrame) -> DataFrame:
     """Keys (id, date, element) delivered more than once, with how they differ.
 
-    First collapse identical rows (nulls compare equal in grouping), then count
-    per key: total rows, distinct rows and distinct non-null values.
+    First collapse copies (rows equal in key and arrival), then count per key:
+    total rows, distinct rows and distinct non-null values.
     """
-    distinct_rows = raw.groupBy(*RAW_OBSERVATION_COLUMNS).agg(F.count(F.lit(1)).alias("_N"))
+    distinct_rows = raw.groupBy(*KEY_TEXT, "loaded_at").agg(F.count(F.lit(1)).alias("_N"), F.max("value").alias("value"))
     per_key = distinct_rows.groupBy(*KEY_TEXT).agg(
         F.sum("_N").alias("ROWS"),
         F.count(F.lit(1)).alias("DISTINCT_ROWS"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stationlake.functions.columns import observation_date, observation_year, parse_integer
 from stationlake.operators.joins import bounded_broadcast
 from stationlake.sources.layouts import OBSERVATION_FIELDS, RAW_OBSERVATION_SCHEMA
-from stationlake.sources.releases import publish, published_parts, read_published, switch, write_part, year_part
+from stationlake.sources.releases import publish, published_parts, read_published, release_dir, switch, write_part, year_part
 
 KEY = ["ID", "DATE", "ELEMENT"]
 
@@ -124,6 +124,11 @@ def _state_schema(spark: SparkSession):
     return revision_state(typed_observations(spark.createDataFrame([], RAW_OBSERVATION_SCHEMA))).schema
 
 
+def archive_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Where the one current archive of these raw tables lives.  Every job that adds rows merges them into it."""
+    return release_dir(spark, "current_archive", tables_dir)
+
+
 def merge_revisions(spark: SparkSession, batch_raw: DataFrame, archive_path: str) -> None:
     """Upsert one load of raw rows into the persistent current archive.
 
@@ -164,12 +169,12 @@ def quarantine_reasons(raw: DataFrame, station_ids: DataFrame, station_rows: int
     return joined.withColumn("REASON", reason).drop("_KNOWN_ID")
 
 
-def quarantine(raw: DataFrame, station_ids: DataFrame, quarantine_path: str, clean_path: str,
+def quarantine(raw: DataFrame, station_ids: DataFrame, quarantine_path: str, archive_path: str,
                station_rows: int | None = None) -> str:
     """Write failing rows (nine raw columns and REASON) to their own table and
-    the passing rows, typed, to the year-partitioned archive."""
+    merge the passing rows into the current archive."""
     checked = quarantine_reasons(raw, station_ids, station_rows)
     checked.where(F.col("REASON").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
     clean = checked.where(F.col("REASON").isNull()).drop("REASON")
-    load_daily(clean, clean_path)
+    merge_revisions(raw.sparkSession, clean, archive_path)
     return quarantine_path

@@ -43,10 +43,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def scan_csv(spark: SparkSession, path, schema: T.StructType = DAILY_CSV_SCHEMA, header: bool = False) -> DataFrame:
+def scan_csv(spark: SparkSession, path, schema: T.StructType = DAILY_CSV_SCHEMA, header: bool = False, line_breaks: bool = False) -> DataFrame:
     """Headerless (or headed) CSV, gzip or plain, with a declared schema; empty
-    fields become null."""
-    return spark.read.schema(schema).options(**CSV_TEXT, multiLine=True).option("header", header).option("mode", "PERMISSIVE").csv(path)
+    fields become null.
+
+    Several tasks share a large plain file, unless fields may hold
+    ``line_breaks``: then each file is read by one task.
+    """
+    return spark.read.schema(schema).options(**CSV_TEXT, multiLine=line_breaks).option("header", header).option("mode", "PERMISSIVE").csv(path)
 
 
 def years_glob(root: str, years: Iterable[int] | None = None, suffix: str = ".csv.gz",
@@ -68,7 +72,8 @@ def scan_csv_years(spark: SparkSession, root: str, years: Iterable[int] | None =
                    schema: T.StructType = DAILY_CSV_SCHEMA, suffix: str = ".csv.gz",
                    folder_per_year: bool = False) -> DataFrame:
     """Read a range of yearly CSV files (or all of them) as one table."""
-    return scan_csv(spark, years_glob(root, years, suffix, folder_per_year), schema)
+    # a gzip file is one task anyway
+    return scan_csv(spark, years_glob(root, years, suffix, folder_per_year), schema, line_breaks=suffix.endswith(".gz"))
 
 
 def scan_text(spark: SparkSession, path) -> DataFrame:

@@ -7,8 +7,8 @@
   state lives in the query's checkpoint; every micro-batch rewrites the small
   result table whole, so a replay overwrites rather than adds.
 * ``late_stream``: routes rows that arrive long after their date to a late
-  table and the rest to the archive; each micro-batch writes into a folder
-  named by its batch id, so a replay rewrites its own folder only.
+  table, where each micro-batch writes into a folder named by its batch id, so
+  a replay rewrites its own folder only.  The rest is merged into the archive.
 
 All queries read with a declared schema and keep progress in a checkpoint
 folder, which must be on storage the whole cluster shares.
@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stationlake.functions.columns import observation_date, observation_year, parse_integer
 from stationlake.operators.joins import bounded_broadcast
 from stationlake.plans.inputs import Archive
-from stationlake.sources.archive import merge_revisions, read_current
+from stationlake.sources.archive import archive_dir, merge_revisions, read_current
 from stationlake.sources.layouts import RAW_OBSERVATION_COLUMNS, RAW_OBSERVATION_SCHEMA
 from stationlake.sources.readers import table_path
 from stationlake.sources.sinks import output_dir
@@ -119,21 +119,21 @@ def lateness(rows: DataFrame, lateness_days: int = 30) -> DataFrame:
     return rows.select(
         *RAW_OBSERVATION_COLUMNS,
         F.datediff(F.to_date("loaded_at"), day).alias("LAG_DAYS"),
-        (day.isNotNull() & (F.col("loaded_at") >= due)).alias("IS_LATE"),
+        F.coalesce(F.col("loaded_at") >= due, F.lit(False)).alias("IS_LATE"),
     )
 
 
-def late_stream(stream: DataFrame, late_path: str, on_time_path: str, checkpoint: str,
+def late_stream(stream: DataFrame, late_path: str, archive_path: str, checkpoint: str,
                 lateness_days: int = 30, trigger_once: bool = True) -> StreamingQuery:
-    """Write late rows (nine raw columns and LAG_DAYS) to ``late_path`` and
-    the other rows to ``on_time_path``, one folder per micro-batch."""
+    """Write late rows (nine raw columns and LAG_DAYS) to ``late_path``, one
+    folder per micro-batch, and merge the other rows into the current archive."""
+    spark = stream.sparkSession
 
     def route(batch: DataFrame, batch_id: int) -> None:
         tagged = lateness(batch, lateness_days)
         (tagged.where("IS_LATE").drop("IS_LATE").write.mode("overwrite")
          .parquet(f"{late_path}/batch={batch_id}"))
-        (tagged.where(~F.col("IS_LATE")).select(*RAW_OBSERVATION_COLUMNS).write.mode("overwrite")
-         .parquet(f"{on_time_path}/batch={batch_id}"))
+        merge_revisions(spark, tagged.where(~F.col("IS_LATE")).select(*RAW_OBSERVATION_COLUMNS), archive_path)
 
     writer = stream.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
     return _run(writer, trigger_once)
@@ -152,10 +152,10 @@ def _stream_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_daily_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = output_dir(spark, "stream_daily_ingest")
-    q = ingest_stream(_stream_of(spark, tables_dir), f"{out}/archive", f"{out}/checkpoint")
+    path = archive_dir(spark, tables_dir)
+    q = ingest_stream(_stream_of(spark, tables_dir), path, f"{output_dir(spark, 'stream_daily_ingest')}/checkpoint")
     q.awaitTermination()
-    return read_current(spark, f"{out}/archive")
+    return read_current(spark, path)
 
 
 def stream_rainfall_by_country_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,7 +181,7 @@ def stream_quality_flag_counts_job(spark: SparkSession, tables_dir: str) -> Data
 
 def stream_late_observations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = output_dir(spark, "stream_late")
-    q = late_stream(_stream_of(spark, tables_dir), f"{out}/late", f"{out}/on_time", f"{out}/checkpoint")
+    q = late_stream(_stream_of(spark, tables_dir), f"{out}/late", archive_dir(spark, tables_dir), f"{out}/checkpoint")
     q.awaitTermination()
     return read_late(spark, f"{out}/late")
 

@@ -91,11 +91,13 @@ def test_quarantine_reasons_in_order(spark, tmp_path):
     ]
     stations = load_stations(lines(spark, [station_line("NZ000000001", -41.0, 174.0, 1.0, None, "A")]))
     q = str(tmp_path / "q")
-    archive.quarantine(observations(spark, rows), stations, q, str(tmp_path / "clean"), 1)
+    clean = str(tmp_path / "archive")
+    archive.merge_revisions(spark, observations(spark, [obs("NZ000000001", "20170102", "PRCP", "7")]), clean)
+    archive.quarantine(observations(spark, rows), stations, q, clean, 1)
     got = sorted((r["id"], r["date"] or "", r["REASON"]) for r in spark.read.parquet(q).collect())
     assert got == sorted([("NZ000000001", "20170230", "bad_date"), ("NZ000000001", "20170101", "bad_value"),
                           ("XX000000009", "20170101", "unknown_station"), ("NZ000000001", "", "bad_date")])
-    assert archive.read_daily(spark, str(tmp_path / "clean")).count() == 1
+    assert {(r["DATE"], r["VALUE"]) for r in archive.read_current(spark, clean).collect()} == {("20170101", -5), ("20170102", 7)}
 
 
 def _land(spark, folder, i, load):
@@ -161,7 +163,7 @@ def test_late_rows_depend_only_on_the_row(spark, tmp_path):
     streams.late_stream(streams.observation_stream(spark, str(landing) + "/*"), late, on_time, ckpt).awaitTermination()
     got = sorted((r["date"], r["LAG_DAYS"]) for r in streams.read_late(spark, late).collect())
     assert got == [("20100101", 882), ("20170101", 30)]
-    assert spark.read.parquet(on_time).count() == 2
+    assert {r["DATE"] for r in archive.read_current(spark, on_time).collect()} == {"20170102", "20170230"}
 
 
 def test_a_merge_that_stops_before_the_switch_changes_nothing(spark, tmp_path, monkeypatch):
