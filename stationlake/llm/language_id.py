@@ -6,8 +6,8 @@ language whose dictionary leaves the fewest bytes wins: text shares more
 letter sequences with its own language.  The whole text counts.  The margin
 over the runner-up says how sure that is; a narrow one rejects the document.
 
-Dictionaries are learnt from a bounded sample of labelled text (``SAMPLE_BYTES``
-for each language), since zstandard reads no farther back than that anyway.
+Dictionaries are learnt from a bounded sample of labelled text: ``SAMPLE_BYTES``
+for each language, less where more than a thousand labels share ``ALL_BYTES``.
 """
 
 from __future__ import annotations
@@ -18,9 +18,11 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.llm.storage import stored
+
 SAMPLE_BYTES = 64 << 10   # dictionary text of one language
 SAMPLE_DOC_CHARS = 500    # from one document, so that many take part
-MOST_LANGUAGES = 1_000    # more distinct labels than this are an error in the labels
+ALL_BYTES = 64 << 20      # of all languages together; every task holds them
 STRETCH = 1 << 10         # bytes that are compressed at a time
 LEVEL = 6                 # lower levels miss the short matches that tell languages apart
 NARROW = 0.002            # least margin, as a share of the winner's bytes
@@ -33,13 +35,14 @@ def language_samples(labelled: DataFrame, text_col: str, lang_col: str) -> dict[
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(F.col(lang_col).alias("lang"), text.alias("text"))
     # one text from each of 256 equal shares of a language, so no group gathers all of it
     rows = rows.withColumn("order", F.xxhash64("text")).withColumn("share", F.pmod("order", F.lit(256)))
-    first = rows.groupBy("lang", "share").agg(F.min_by("text", "order").alias("text"))
-    samples: dict[str, list[str]] = {}
-    for row in first.orderBy("lang", "share").limit(256 * MOST_LANGUAGES + 1).toLocalIterator():
-        samples.setdefault(row["lang"], []).append(row["text"])
-    if len(samples) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} distinct languages among the labels")
-    return {lang: "\n".join(texts).encode()[:SAMPLE_BYTES] for lang, texts in samples.items()}
+    first = stored(rows.groupBy("lang", "share").agg(F.min_by("text", "order").alias("text")), "language_texts")
+    size = min(SAMPLE_BYTES, ALL_BYTES // max(1, first.select("lang").distinct().count()))
+    samples: dict[str, bytes] = {}
+    for row in first.orderBy("lang", "share").toLocalIterator():
+        before = samples.get(row["lang"])
+        if before is None or len(before) < size:
+            samples[row["lang"]] = ((before + b"\n" if before else b"") + row["text"].encode())[:size]
+    return samples
 
 
 def _predict(samples, id_col: str, text_col: str):

@@ -7,7 +7,8 @@ share many lists and distant ones few, so a pair is compared only from a count
 of collisions that ``calibrate`` sets: it simulates pairs at exactly the least
 similarity and takes the window and the largest count that still find the
 wanted share of them.  Closer pairs are found more surely.  The number of
-directions follows the number of vectors, so lists keep their length.
+directions follows the number of vectors, so lists keep their length, and each
+vector is put on more lists where one collision alone would have to do.
 
 Equal vectors are one row from the start, and a tight cluster is one ball: if
 two vectors lie within half the permitted angle of a third, they are linked
@@ -24,7 +25,9 @@ from pyspark.sql import functions as F
 from stationlake.llm.storage import stored
 from stationlake.operators.graph import connected_components
 
-LISTS = 24          # lists that each vector is on
+LISTS = 24          # lists that each vector is on, at least
+COLLISIONS = 2      # that a pair must have, at least, before it is compared
+CELLS = 4_000_000   # projections held at a time
 RECALL = 0.97       # share of pairs at the least similarity that must be compared
 SIMULATED = 4000
 TOLERANCE = 1e-9    # angles this close to a limit are compared exactly
@@ -35,9 +38,13 @@ def directions(width: int, bits: int) -> np.ndarray:
     return np.random.default_rng([width, bits]).standard_normal((2, 1 << bits, width)).astype(np.float32)
 
 
-def farthest_lists(unit: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lists on which each unit vector projects highest, and its values there."""
-    keep = min(LISTS, sets.shape[1])
+def farthest_lists(unit: np.ndarray, sets: np.ndarray, count: int = LISTS) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` lists on which each unit vector projects highest, and its values there."""
+    keep = min(count, sets.shape[1])
+    step = max(1, CELLS // max(keep * keep, sets.shape[1]))
+    if len(unit) > step:
+        lists, values = zip(*(farthest_lists(unit[i:i + step], sets, count) for i in range(0, len(unit), step)), strict=True)
+        return np.concatenate(lists), np.concatenate(values)
     rows = np.arange(len(unit))[:, None]
     sides = []
     for side in sets:
@@ -51,8 +58,8 @@ def farthest_lists(unit: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.n
     return names[rows, best], sums[rows, best].astype(float)
 
 
-def calibrate(width: int, bits: int, cosine: float) -> tuple[int, float]:
-    """Collisions to ask for, and half the window, from simulated pairs at ``cosine``."""
+def calibrate(width: int, bits: int, cosine: float) -> tuple[int, float, int]:
+    """Collisions to ask for, half the window, and lists for each vector, from simulated pairs at ``cosine``."""
     draw = np.random.default_rng(width)
     x, y = draw.standard_normal((2, SIMULATED, width))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
@@ -60,12 +67,18 @@ def calibrate(width: int, bits: int, cosine: float) -> tuple[int, float]:
     y /= np.maximum(np.linalg.norm(y, axis=1, keepdims=True), 1e-30)
     y = cosine * x + np.sqrt(1 - cosine * cosine) * y
     sets = directions(width, bits)
-    (lists_x, at_x), (lists_y, at_y) = farthest_lists(x, sets), farthest_lists(y, sets)
-    same = lists_x[:, :, None] == lists_y[:, None, :]
-    apart = np.abs(at_x[:, :, None] - at_y[:, None, :])
-    window = float(np.quantile(apart[same], 0.99)) if same.any() else 0.0
-    counts = np.sort((same & (apart <= window)).sum(axis=(1, 2)))
-    return max(1, int(counts[int((1 - RECALL) * SIMULATED)])), window
+    lists = LISTS
+    while True:
+        (lists_x, at_x), (lists_y, at_y) = farthest_lists(x, sets, lists), farthest_lists(y, sets, lists)
+        same = lists_x[:, :, None] == lists_y[:, None, :]
+        pair, i, j = np.nonzero(same)
+        apart = np.abs(at_x[pair, i] - at_y[pair, j])
+        window = float(np.quantile(apart, 0.99)) if len(apart) else 0.0
+        counts = np.sort(np.bincount(pair[apart <= window], minlength=SIMULATED))
+        count = int(counts[int((1 - RECALL) * SIMULATED)])
+        if count >= COLLISIONS or lists >= sets.shape[1]:
+            return max(1, count), window, lists
+        lists += LISTS // 3
 
 
 def _to_unit(batches):
@@ -79,14 +92,14 @@ def _to_unit(batches):
         yield batch.set_column(batch.schema.get_field_index("unit"), "unit", pa.array(units, pa.list_(pa.float64())))
 
 
-def _project(bits: int):
+def _project(bits: int, counts: dict[int, int]):
     def run(batches):
         for batch in batches:
             vectors = batch.column("unit").to_pylist()
             sizes = np.array([len(v) for v in vectors])
             for width in np.unique(sizes):
                 rows = np.flatnonzero(sizes == width)
-                lists, values = farthest_lists(np.array([vectors[i] for i in rows]), directions(int(width), bits))
+                lists, values = farthest_lists(np.array([vectors[i] for i in rows]), directions(int(width), bits), counts[int(width)])
                 ids = np.repeat(batch.column("vec").to_numpy()[rows], lists.shape[1])
                 yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.full(len(ids), width)), pa.array(lists.ravel()), pa.array(values.ravel())],
                                                  ["vec", "width", "list", "value"])
@@ -119,7 +132,7 @@ def near_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
     bits = max(5, int(np.ceil(np.log2(max(1, sets.count())) / 2)))
     widths = [r[0] for r in sets.select(F.size("unit")).distinct().collect()]  # lengths of vectors, not vectors
     limits = {w: calibrate(w, bits, cosine) for w in widths}
-    lists = stored(sets.select("vec", "unit").mapInArrow(_project(bits), "vec bigint, width bigint, list bigint, value double"), "near_lists")
+    lists = stored(sets.select("vec", "unit").mapInArrow(_project(bits, {w: v[2] for w, v in limits.items()}), "vec bigint, width bigint, list bigint, value double"), "near_lists")
 
     # balls: each vector joins the smallest vector of most of its lists if that is near enough
     half = float(np.cos(np.arccos(cosine) / 2))

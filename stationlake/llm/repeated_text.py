@@ -21,7 +21,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.llm.storage import only_ids, stored
+from stationlake.llm.storage import only_ids, row_keys, stored
 from stationlake.llm.textbytes import binary_bytes, running_hash, slices, spread, stretch_hash, text_bytes
 
 LENGTH = 400
@@ -118,7 +118,8 @@ def _one_by_one(batches):
 def repeated_strings(docs: DataFrame) -> DataFrame:
     """(doc, low, high): runs of places in bytes where a string starts that also starts elsewhere.
 
-    ``docs`` has doc, unique and not null, and text.  Runs may touch or overlap.
+    ``docs`` has doc, not null and the same only on rows with equal text, and
+    text.  Runs may touch or overlap.
     """
     listed = stored(docs.where(F.octet_length("text") >= LENGTH).mapInArrow(_list_stretches, "doc bigint, low bigint, more int, at int, key bigint, same bigint"), "text_stretches")
     met = listed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
@@ -155,12 +156,19 @@ def removed_spans(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc, kept, spans) of the documents that lose something: the bytes left, and what went.
+    """(doc, kept, spans) of the documents that lose something: the id, the bytes left, and what went.
 
-    Null texts and texts shorter than ``LENGTH`` bytes lose nothing.  Ids must
-    be unique; rows with a null id take no part.
+    Null texts and texts shorter than ``LENGTH`` bytes lose nothing.  Every row
+    is a document of its own, also where ids are null or repeated.
     """
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).alias("text")).where("doc is not null and text is not null")
+    keyed = row_keys(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", "text", "doc")
+    named = keyed.select("doc", "id")
+    return named.join(_cut_rows(keyed).distinct(), "doc").select(F.col("id").cast("bigint").alias("doc"), "kept", "spans")
+
+
+def _cut_rows(keyed: DataFrame) -> DataFrame:
+    """(doc, kept, spans) of the rows that lose something; ``doc`` is their key."""
+    rows = keyed.select("doc", "text").where("text is not null")
     runs = repeated_strings(rows).distinct().groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("runs"))
     runs = stored(runs, "repeated_runs")
     kind = pa.schema([("doc", pa.int64()), ("kept", pa.binary()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
@@ -179,11 +187,11 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every document loses, with a checksum of what is left."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    cut = without_repeats(docs)
+    docs = row_keys(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"), "doc_id", "text", "row_key")
+    cut = _cut_rows(docs.select(F.col("row_key").alias("doc"), "text"))
     gone = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
-    cut = cut.select("doc", gone.alias("gone"), F.size("spans").cast("bigint").alias("n"), F.sha2("kept", 256).alias("left"))
+    cut = cut.select("doc", gone.alias("gone"), F.size("spans").cast("bigint").alias("n"), F.sha2("kept", 256).alias("left")).distinct()
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    whole = docs.select("doc_id", F.octet_length(text).cast("bigint").alias("n_bytes"), F.sha2(text, 256).alias("whole"))
-    out = whole.join(cut, F.col("doc_id") == F.col("doc"), "left")
+    whole = docs.select("doc_id", "row_key", F.octet_length(text).cast("bigint").alias("n_bytes"), F.sha2(text, 256).alias("whole"))
+    out = whole.join(cut, F.col("row_key") == F.col("doc"), "left")
     return out.select("doc_id", "n_bytes", F.coalesce("gone", F.lit(0)).cast("bigint").alias("n_removed"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n_spans"), F.coalesce("left", "whole").alias("kept_sha256"))

@@ -81,6 +81,14 @@ def test_repeated_passages_go(docs):
             assert bytes(cut[doc]["kept"]) == bytes(b for b, k in zip(text, left, strict=True) if k == 49)
 
 
+def test_passages_repeat_across_rows_without_an_id_of_their_own(spark):
+    a, b, c, d = (_passage(seed, 90) for seed in (21, 22, 23, 24))
+    rows = [(1, a), (1, b), (None, a + c), (None, d), (2, "x" + b), (3, c[:300]), (None, None), (4, c + d[:200]), (4, c + d[:200])]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = Counter((r["doc"], bytes(r["kept"]).decode()) for r in repeated_text.without_repeats(table).collect())
+    assert found == Counter([(1, ""), (1, ""), (None, ""), (2, "x"), (4, ""), (4, "")])
+
+
 def test_a_crowded_key_is_sorted_by_spark(docs, monkeypatch):
     plain = {tuple(r) for r in repeated_text.without_repeats(docs).select("doc", "kept").collect()}
     monkeypatch.setattr(repeated_text, "HOT", 1)
@@ -276,3 +284,10 @@ def test_repeated_rows_and_null_ids_are_kept(spark):
     assert private_data.masked_documents(rows).count() == 4
     assert domain_score.loss_differences(rows, rows.select("doc_id")).count() == 4
     assert hashlib.sha256(text.encode()).hexdigest() in {hashlib.sha256(r["text"].encode()).hexdigest() for r in private_data.masked_documents(rows).collect()}
+
+
+def test_many_languages_share_the_sample_text(spark, monkeypatch):
+    rows = [(f"{lang}{i} {_passage(i, 40)}", f"{lang}") for lang in ("x", "y", "z") for i in range(5)]
+    monkeypatch.setattr(language_id, "ALL_BYTES", 900)
+    samples = language_id.language_samples(spark.createDataFrame(rows, "text string, lang string"), "text", "lang")
+    assert {lang: len(text) for lang, text in samples.items()} == {"x": 300, "y": 300, "z": 300}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from stationlake.llm import near_vectors, product_search
 
@@ -42,9 +43,11 @@ def test_near_vectors_match_brute_force(spark):
     assert (found.links.iloc[600:] == 0).all() and (found.component.iloc[600:] == found.index[600:]).all()
 
 
-def test_simulated_pairs_set_the_count():
-    count, window = near_vectors.calibrate(64, 6, 0.9)
-    assert count >= 2 and window > 0
+@pytest.mark.parametrize("bits", [6, 9, 12])
+def test_simulated_pairs_set_the_count(bits):
+    """Up to 16 million vectors, pairs at the limit still collide more than once."""
+    count, window, lists = near_vectors.calibrate(64, bits, 0.9)
+    assert count >= 2 and window > 0 and lists >= near_vectors.LISTS
 
 
 def test_no_vectors_give_no_rows(spark):
