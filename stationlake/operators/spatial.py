@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,6 +91,37 @@ def grid_probe(points: DataFrame, radius_km: float, lat: str = "LATITUDE", lon:
     return probed.withColumn("_CELL", F.explode(keys))
 
 
+def tiles_within(points: DataFrame, tile_km: float, radius_km: float, lat: str = "LATITUDE", lon: str = "LONGITUDE") -> DataFrame:
+    """One row per tile that comes within ``radius_km`` of a point, as (_BAND, _CELL); _HOME marks the tile that the point lies in.
+
+    A tile thus gets the points that lie in it and all that are near any of
+    them.  The larger the tiles, the fewer copies of a point.
+    """
+    h, reach = band_height_degrees(tile_km), band_height_degrees(radius_km)
+    at_lat, at_lon = _folded(lat, lon)
+    # how far east and west a circle around the point goes
+    ratio = F.lit(math.sin(math.radians(min(reach, 90.0)))) / F.cos(F.radians("_NORTH"))
+    aside = F.when((F.abs("_NORTH") + reach >= 90) | (ratio >= 1), F.lit(180.0)).otherwise(F.degrees(F.asin(ratio)) * (1 + 1e-9) + 1e-9)
+    spread = points.withColumns({"_NORTH": at_lat, "_EAST": F.pmod(at_lon + 180, F.lit(360.0))}).withColumn("_ASIDE", aside)
+    spread = spread.withColumn("_BAND", F.explode(F.sequence(_band(F.col("_NORTH") - reach, h), _band(F.col("_NORTH") + reach, h))))
+    spread = spread.withColumn("_CELLS", _cells_in_band(F.col("_BAND"), h))
+
+    def cell(east: Column) -> Column:
+        return F.floor(east * F.col("_CELLS") / 360).cast("long")
+
+    spread = spread.withColumns({"_FIRST": cell(F.col("_EAST") - F.col("_ASIDE")), "_LAST": cell(F.col("_EAST") + F.col("_ASIDE"))})
+    spread = spread.withColumn("_CELL", F.explode(F.sequence("_FIRST", F.least("_LAST", F.col("_FIRST") + F.col("_CELLS") - 1))))
+    spread = spread.withColumn("_CELL", F.pmod("_CELL", "_CELLS"))
+    home = (F.col("_BAND") == _band(F.col("_NORTH"), h)) & (F.col("_CELL") == F.pmod(cell(F.col("_EAST")), F.col("_CELLS")))
+    return spread.withColumn("_HOME", home).drop("_NORTH", "_EAST", "_ASIDE", "_CELLS", "_FIRST", "_LAST")
+
+
+def unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    """Places on a sphere of radius 1, one row each; two are within an angle if their product is at least its cosine."""
+    phi, lam = np.radians(lat), np.radians(lon)
+    return np.stack([np.cos(phi) * np.cos(lam), np.cos(phi) * np.sin(lam), np.sin(phi)], axis=1)
+
+
 def pairs_within(left: DataFrame, right: DataFrame, radius_km: float,
                  lat: str = "LATITUDE", lon: str = "LONGITUDE") -> DataFrame:
     """Every (left, right) pair of grid points within ``radius_km``.

@@ -1,25 +1,65 @@
 """Stations judged by those around them: readings that no neighbour supports,
 shifts of a record against its neighbours, and worldwide temperature anomalies.
 
-Stations are paired on a grid by position, once per position; readings are then
-joined by station and time, so that no reading meets one that is too far away.
+Readings are sent to tiles by position and time.  A tile also gets the readings
+that are near its own from outside, so each one meets all its neighbours there.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.columns import trimmed_slice
-from stationlake.operators.spatial import located_points, pairs_within
+from stationlake.operators.spatial import located_points, pairs_within, tiles_within, unit_vectors
 from stationlake.plans.inputs import Archive
 from stationlake.plans.series import current_readings
 from stationlake.plans.sql_common import station_fields_sql, with_ctes
+from stationlake.sources.layouts import EARTH_RADIUS_KM
 from stationlake.sources.metadata import load_stations
 
 
+TILE_RADII = 4  # side of the tiles for daily readings, in search radii
+
+
+def _compare_days(radius_km: float):
+    """Compare the daily readings of one tile and month, given with all that are near them, station by station."""
+    def run(table: pa.Table) -> pa.Table:
+        home = table["_HOME"].to_numpy()
+        station = np.unique(table["STATION_ID"].to_numpy(), return_inverse=True)[1]
+        day = table["DAY"].cast(pa.int32()).to_numpy()
+        day = day - day.min() + 1
+        anomaly = table["ANOMALY"].to_numpy()
+        # a station that moved has several places; those of one station follow each other
+        places, place = np.unique(np.stack([station, table["latitude"].to_numpy(), table["longitude"].to_numpy()]), axis=1, return_inverse=True)
+        owner, units = places[0], unit_vectors(places[1], places[2])
+        readings = np.full((len(owner), day.max() + 2), np.inf)
+        readings[place, day] = anomaly
+        seen = np.isfinite(readings)
+        heard = seen.copy()  # on the day before, the same day or the day after
+        heard[:, 1:] |= seen[:, :-1]
+        heard[:, :-1] |= seen[:, 1:]
+
+        neighbours, difference = np.zeros(len(day), np.int64), np.full(len(day), np.inf)
+        rows = np.flatnonzero(home)
+        rows = rows[np.argsort(place[rows], kind="stable")]
+        for own in np.split(rows, np.flatnonzero(np.diff(place[rows])) + 1) if len(rows) else []:
+            p = place[own[0]]
+            near = np.flatnonzero((units @ units[p] >= math.cos(radius_km / EARTH_RADIUS_KM)) & (owner != owner[p]))
+            if len(near):
+                firsts = np.flatnonzero(np.diff(owner[near], prepend=-1))
+                neighbours[own] = np.logical_or.reduceat(heard[near][:, day[own]], firsts, axis=0).sum(axis=0)
+                theirs = readings[near]
+                difference[own] = np.min([np.abs(theirs[:, day[own] + d] - anomaly[own]).min(axis=0) for d in (-1, 0, 1)], axis=0)
+        found = table.select(["STATION_ID", "DAY", "TMAX", "ANOMALY"]).append_column("NEIGHBOURS", pa.array(neighbours))
+        return found.append_column("DIFFERENCE", pa.array(difference, mask=np.isinf(difference))).filter(pa.array(home))
+    return run
+
+
 def neighbour_check(readings: DataFrame, radius_km: float = 75.0, least_neighbours: int = 3, limit: float = 100.0) -> DataFrame:
     """One row per daily maximum of a network: how many neighbours it has and how near the closest of them comes.
 
@@ -27,25 +67,25 @@ def neighbour_check(readings: DataFrame, radius_km: float = 75.0, least_neighbou
     with those of other stations within ``radius_km`` on the day before, the
     same day and the day after.  One is suspect if at least
     ``least_neighbours`` stations read something and none comes within ``limit``.
+
+    Readings meet by tile and month, and pairs are never written out, so a town
+    crowded with stations takes no more storage than as many anywhere else.
     """
-    known = located_points(readings.where(F.col("tmax").isNotNull()), "latitude", "longitude").dropDuplicates(["station_id", "day"])
+    # all steps before the tiles work station by station
+    known = located_points(readings.where(F.col("tmax").isNotNull()), "latitude", "longitude").repartition("station_id").dropDuplicates(["station_id", "day"])
     month = Window.partitionBy("STATION_ID", F.year("DAY"), F.month("DAY"))
-    r = known.select(F.col("station_id").alias("STATION_ID"), F.col("day").alias("DAY"), F.col("tmax").alias("TMAX"), F.struct("latitude", "longitude").alias("PLACE"))
+    r = known.select(F.col("station_id").alias("STATION_ID"), F.col("day").alias("DAY"), F.col("tmax").alias("TMAX"), "latitude", "longitude")
     r = r.withColumn("ANOMALY", F.col("TMAX") - F.avg("TMAX").over(month))
 
-    places = r.select("STATION_ID", "PLACE.latitude", "PLACE.longitude").distinct()
-    pairs = pairs_within(places, places, radius_km, "latitude", "longitude").where("STATION_ID_L <> STATION_ID_R").select(
-        F.col("STATION_ID_L").alias("STATION_ID"), F.struct(F.col("latitude_L").alias("latitude"), F.col("longitude_L").alias("longitude")).alias("PLACE"),
-        F.col("STATION_ID_R").alias("OTHER"), F.struct(F.col("latitude_R").alias("latitude"), F.col("longitude_R").alias("longitude")).alias("OTHER_PLACE"))
-    # up to three readings of a station stand for each day
-    around = r.select(F.col("STATION_ID").alias("OTHER"), F.col("PLACE").alias("OTHER_PLACE"), F.explode(F.transform(F.array(*map(F.lit, (-1, 0, 1))), lambda d: F.date_add("DAY", d))).alias("DAY"),
-                      F.col("ANOMALY").alias("THEIRS")).groupBy("OTHER", "OTHER_PLACE", "DAY").agg(F.collect_list("THEIRS").alias("THEIRS"))
-    nearest = F.array_min(F.transform("THEIRS", lambda x: F.abs(x - F.col("ANOMALY"))))
-    met = r.join(pairs, ["STATION_ID", "PLACE"]).join(around, ["OTHER", "OTHER_PLACE", "DAY"]).groupBy("STATION_ID", "DAY").agg(
-        F.count_distinct("OTHER").alias("NEIGHBOURS"), F.min(nearest).alias("DIFFERENCE"))
-    checked = r.join(met, ["STATION_ID", "DAY"], "left").withColumn("NEIGHBOURS", F.coalesce("NEIGHBOURS", F.lit(0)))
+    # the first and last day of a month are also compared with days of the months beside it
+    months = F.array_distinct(F.array(*[F.trunc(F.date_add("DAY", d), "month") for d in (-1, 0, 1)]))
+    tiles = tiles_within(r, TILE_RADII * radius_km, radius_km, "latitude", "longitude").withColumn("_MONTH", F.explode(months))
+    tiles = tiles.withColumn("_HOME", F.col("_HOME") & (F.col("_MONTH") == F.trunc("DAY", "month")))
+    kinds = {f.name: f.dataType.simpleString() for f in r.schema}
+    checked = tiles.groupBy("_BAND", "_CELL", "_MONTH").applyInArrow(
+        _compare_days(radius_km), f"STATION_ID {kinds['STATION_ID']}, DAY date, TMAX {kinds['TMAX']}, ANOMALY double, NEIGHBOURS bigint, DIFFERENCE double")
     suspect = (F.col("NEIGHBOURS") >= least_neighbours) & F.coalesce(F.col("DIFFERENCE") > limit, F.lit(False))
-    return checked.select("STATION_ID", "DAY", "TMAX", "ANOMALY", "NEIGHBOURS", "DIFFERENCE", suspect.alias("SUSPECT"))
+    return checked.withColumn("SUSPECT", suspect)
 
 
 def station_positions(station_lines: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 
 import pytest
@@ -128,6 +129,42 @@ def test_neighbours_at_the_edge_and_across_the_date_line(spark):
     assert len(found) == 11
 
 
+def _km(a, b) -> float:
+    (la, lo), (lb, lp) = ([math.radians(x) for x in place] for place in (a, b))
+    h = math.sin((lb - la) / 2) ** 2 + math.cos(la) * math.cos(lb) * math.sin((lp - lo) / 2) ** 2
+    return 2 * 6371 * math.asin(math.sqrt(min(1.0, h)))
+
+
+def _scattered(draw: random.Random, n: int) -> list[tuple[float, float]]:
+    """A crowded town, and places around the date line and the north pole."""
+    return ([(51 + draw.random() / 2, draw.random() / 2) for _ in range(n)] + [(draw.uniform(-3, 3), draw.choice([-180, 176]) + draw.uniform(0, 4)) for _ in range(n)]
+            + [(draw.uniform(86, 90), draw.uniform(-180, 180)) for _ in range(n)])
+
+
+def test_crowded_readings_are_checked_without_joining_pairs(spark):
+    draw = random.Random(5)
+    places = dict(enumerate(_scattered(draw, 25)))
+    rows = []
+    for s, place in places.items():
+        for d in range(-4, 5):
+            if draw.random() < 0.7:  # some stations move to another's place on the way
+                lat, lon = places[s - 1] if s % 7 == 1 and d > 0 else place
+                rows.append((s, _day(7) + dt.timedelta(days=d), lat, lon, draw.randrange(100, 400)))
+    months: dict = {}
+    for s, day, *_, tmax in rows:
+        months.setdefault((s, day.month), []).append(tmax)
+    anomaly = {(s, day): tmax - sum(months[s, day.month]) / len(months[s, day.month]) for s, day, *_, tmax in rows}
+    want = {}
+    for s, day, lat, lon, _ in rows:
+        near = [(t, abs(anomaly[s, day] - anomaly[t, other])) for t, other, la, lo, _ in rows if t != s and abs((other - day).days) <= 1 and _km((lat, lon), (la, lo)) <= 75]
+        want[s, day] = (len({t for t, _ in near}), round(min((x for _, x in near), default=-1), 6))
+    checked = neighbours.neighbour_check(spark.createDataFrame(rows + rows[:9], "station_id bigint, day date, latitude double, longitude double, tmax int"))
+    found = checked.collect()
+    assert {(r["STATION_ID"], r["DAY"]): (r["NEIGHBOURS"], round(-1 if r["DIFFERENCE"] is None else r["DIFFERENCE"], 6)) for r in found} == want
+    assert len(found) == len(want)
+    assert "Join" not in checked._jdf.queryExecution().executedPlan().toString()
+
+
 def _current(spark, rows):
     return spark.createDataFrame(rows, "ID string, ELEMENT string, VALUE int, DAY date, YEAR int")
 
