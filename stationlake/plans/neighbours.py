@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.columns import trimmed_slice
-from stationlake.operators.spatial import located_points, pairs_within, tiles_within, unit_vectors
+from stationlake.operators.spatial import located_points, tiles_within, unit_vectors
 from stationlake.plans.inputs import Archive
 from stationlake.plans.series import current_readings
 from stationlake.plans.sql_common import station_fields_sql, with_ctes
@@ -94,6 +94,24 @@ def station_positions(station_lines: DataFrame) -> DataFrame:
     return located_points(load_stations(latest.select("line")).where("ID IS NOT NULL")).select("ID", "LATITUDE", "LONGITUDE")
 
 
+def _less_neighbours(radius_km: float):
+    """Departures of one tile and year, given with all that are near them, less the mean of their neighbours'."""
+    def run(table: pa.Table) -> pa.Table:
+        units = unit_vectors(table["LATITUDE"].to_numpy(), table["LONGITUDE"].to_numpy())
+        departure, home = table["DEPARTURE"].to_numpy(), np.flatnonzero(table["_HOME"].to_numpy())
+        number, total = np.zeros(len(home)), np.zeros(len(home))
+        step = max(1, 4_000_000 // len(units))  # keeps the products of one step small
+        for i in range(0, len(home), step):
+            own = home[i:i + step]
+            near = (units[own] @ units.T >= math.cos(radius_km / EARTH_RADIUS_KM)).astype(float)
+            near[np.arange(len(own)), own] = 0
+            number[i:i + step], total[i:i + step] = near.sum(axis=1), near @ departure
+        some = number > 0
+        found = table.select(["ID", "YEAR"]).take(home[some])
+        return found.append_column("D", pa.array(departure[home[some]] - total[some] / number[some]))
+    return run
+
+
 def station_breakpoints(current: DataFrame, positions: DataFrame, radius_km: float = 300.0, least_years: int = 10) -> DataFrame:
     """Per station, the year after which its maximum temperatures most likely shifted against its neighbours'.
 
@@ -103,12 +121,10 @@ def station_breakpoints(current: DataFrame, positions: DataFrame, radius_km: flo
     """
     years = current.where((F.col("ELEMENT") == "TMAX") & F.col("VALUE").isNotNull()).groupBy("ID", "YEAR").agg(F.avg("VALUE").alias("MEAN"))
     own = years.select("ID", "YEAR", (F.col("MEAN") - F.avg("MEAN").over(Window.partitionBy("ID"))).alias("DEPARTURE"))
-    measured = positions.join(own.select("ID").distinct(), "ID")
-    pairs = pairs_within(measured, measured, radius_km).where("ID_L <> ID_R").select(F.col("ID_L").alias("ID"), F.col("ID_R").alias("OTHER"))
-    theirs = pairs.join(own.select(F.col("ID").alias("OTHER"), "YEAR", "DEPARTURE"), "OTHER").groupBy("ID", "YEAR").agg(F.avg("DEPARTURE").alias("THEIRS"))
-
+    # departures meet by tile and year; pairs of stations are never written out
+    tiles = tiles_within(own.join(positions, "ID"), 2 * radius_km, radius_km)
     station = Window.partitionBy("ID")
-    d = own.join(theirs, ["ID", "YEAR"]).select("ID", "YEAR", (F.col("DEPARTURE") - F.col("THEIRS")).alias("D"))
+    d = tiles.groupBy("_BAND", "_CELL", "YEAR").applyInArrow(_less_neighbours(radius_km), "ID string, YEAR int, D double")
     d = d.withColumns({"N": F.count("*").over(station), "LEVEL": F.avg("D").over(station), "SPREAD": F.stddev_pop("D").over(station), "RANGE": F.max("D").over(station) - F.min("D").over(station)})
     d = d.where((F.col("N") >= least_years) & (F.col("RANGE") > 1e-9))
     until, after = station.orderBy("YEAR").rowsBetween(Window.unboundedPreceding, 0), station.orderBy("YEAR").rowsBetween(1, Window.unboundedFollowing)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -180,6 +181,30 @@ def test_planted_shift_is_found_in_its_year(spark):
     assert found["S"]["STATISTIC"] == max(r["STATISTIC"] for r in found.values())
 
 
+def test_shifts_are_measured_against_all_neighbours_without_joining_pairs(spark):
+    draw = random.Random(6)
+    places = {f"S{i}": place for i, place in enumerate(_scattered(draw, 8))}
+    values = {(sid, year): draw.randrange(100, 300) for sid in places for year in range(2000, 2014) if draw.random() < 0.9}
+    means = {sid: statistics.mean(v for (s, _), v in values.items() if s == sid) for sid in places}
+    want = {}
+    for sid, place in places.items():
+        near = [t for t in places if t != sid and _km(place, places[t]) <= 300]
+        d = {}
+        for year in range(2000, 2014):
+            theirs = [values[t, year] - means[t] for t in near if (t, year) in values]
+            if theirs and (sid, year) in values:
+                d[year] = values[sid, year] - means[sid] - statistics.mean(theirs)
+        if len(d) >= 10:
+            z = [(x - statistics.mean(d.values())) / statistics.pstdev(d.values()) for x in d.values()]
+            t, k = max((k * statistics.mean(z[:k]) ** 2 + (len(z) - k) * statistics.mean(z[k:]) ** 2, k) for k in range(1, len(z)))
+            want[sid] = (len(d), list(d)[k - 1], round(t, 6))
+    positions = spark.createDataFrame([(sid, *place) for sid, place in places.items()], "ID string, LATITUDE double, LONGITUDE double")
+    tested = neighbours.station_breakpoints(_current(spark, [(sid, "TMAX", v, dt.date(year, 7, 1), year) for (sid, year), v in values.items()]), positions)
+    assert {r["ID"]: (r["YEARS"], r["LAST_YEAR"], round(r["STATISTIC"], 6)) for r in tested.collect()} == want
+    assert len(want) > 15
+    assert tested._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1  # stations get their positions
+
+
 def test_copies_of_a_station_do_not_outweigh_other_cells(spark):
     def world(copies: int) -> tuple:
         ids = ["SOUTH", *[f"NORTH{i}" for i in range(copies)]]
