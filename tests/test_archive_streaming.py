@@ -58,6 +58,12 @@ def test_merge_any_order_and_replay_gives_one_table(spark, tmp_path):
     assert _merge_all(spark, tmp_path, [LOAD_A + LOAD_C, LOAD_B, LOAD_A, LOAD_B], "replay") == want
 
 
+def test_one_shuffle_serves_the_merge_and_the_files_by_year(spark):
+    plan = archive.revision_state(archive.typed_observations(observations(spark, LOAD_A + LOAD_B)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Exchange hashpartitioning(YEAR" in plan
+
+
 def test_load_daily_round_trip_keeps_every_row(spark, tmp_path):
     raw = observations(spark, LOAD_A + LOAD_B + LOAD_C)
     path = archive.load_daily(raw, str(tmp_path / "daily"))
