@@ -19,7 +19,7 @@ from stationlake.sources.releases import publish, read_published, release_dir
 
 def publish_release(raw: DataFrame, catalogue: DataFrame, root: str) -> None:
     """Replace the release in ``root`` by these observations' current archive and this catalogue."""
-    publish(raw.sparkSession, root, {CURRENT: revision_state(typed_observations(raw)), CATALOGUE: catalogue}, by_year=[CURRENT])
+    publish(raw.sparkSession, root, {CURRENT: revision_state(typed_observations(raw)), CATALOGUE: catalogue}, by_year=[CURRENT], gathered=[CURRENT])
 
 
 def release_report(current: DataFrame, catalogue: DataFrame) -> DataFrame:
