@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.columns import observation_year, parse_integer
-from stationlake.sources.archive import KEY, typed_observations
+from stationlake.sources.archive import KEY, gather_by_year, typed_observations
 from stationlake.sources.layouts import OBSERVATION_FIELDS
 from stationlake.sources.releases import WHOLE, published_parts, read_published, switch, write_part, year_part
 
@@ -30,8 +30,8 @@ _STATE = (", ".join(f"{c} {'int' if c == 'VALUE' else 'string'}" for c in OBSERV
 
 def _last_changes(rows: DataFrame) -> DataFrame:
     order = F.struct(*_ORDER)
-    last = rows.groupBy(*KEY).agg(F.max_by(F.struct(*_PAYLOAD), order).alias("_P"), F.max(order).alias("_O"))
-    return last.select(*KEY, "_P.*", "_O.*", observation_year("DATE").alias("YEAR"))
+    last = gather_by_year(rows).groupBy("YEAR", "_SLOT", *KEY).agg(F.max_by(F.struct(*_PAYLOAD), order).alias("_P"), F.max(order).alias("_O"))
+    return last.select(*KEY, "_P.*", "_O.*", "YEAR")
 
 
 def _arrivals(raw: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def update_corrected(spark: SparkSession, root: str, parts: DataFrame, raw: Data
     if touched:
         before = {key: load for key, load in published.items() if key in touched}
         rows = rows.unionByName(read_published(spark, root, CORRECTED, _STATE, before).select(*rows.columns))
-        new |= dict.fromkeys(touched, write_part(_last_changes(rows), root, CORRECTED, by_year=True))
+        new |= dict.fromkeys(touched, write_part(_last_changes(rows), root, CORRECTED, by_year=True, gathered=True))
     switch(spark, root, published | new)
 
 

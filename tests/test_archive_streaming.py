@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from builders import code_line, lines, obs, observations, station_line
 from stationlake.plans.catalogue import stations_located
 from stationlake.plans.climate import rainfall_by_country_year
-from stationlake.sources import archive
+from stationlake.sources import archive, corrections
 from stationlake.sources.metadata import load_countries, load_states, load_stations
 from stationlake.streaming import streams
 
@@ -58,8 +58,10 @@ def test_merge_any_order_and_replay_gives_one_table(spark, tmp_path):
     assert _merge_all(spark, tmp_path, [LOAD_A + LOAD_C, LOAD_B, LOAD_A, LOAD_B], "replay") == want
 
 
-def test_one_shuffle_serves_the_merge_and_the_files_by_year(spark):
-    plan = archive.revision_state(archive.typed_observations(observations(spark, LOAD_A + LOAD_B)))._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("merged", [lambda raw: archive.revision_state(archive.typed_observations(raw)), lambda raw: corrections._last_changes(corrections._arrivals(raw))],
+                         ids=["revisions", "corrections"])
+def test_one_shuffle_serves_the_merge_and_the_files_by_year(spark, merged):
+    plan = merged(observations(spark, LOAD_A + LOAD_B))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert "Exchange hashpartitioning(YEAR" in plan
 
