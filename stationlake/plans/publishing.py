@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from stationlake.plans.catalogue import MERGE_DAILY_REVISIONS_SQL
 from stationlake.plans.inputs import CATALOGUE, Archive
 from stationlake.plans.sql_common import with_ctes
-from stationlake.sources.archive import CURRENT, read_current, revision_state, typed_observations
+from stationlake.sources.archive import CURRENT, read_current, revision_state, rows_by_year, typed_observations
 from stationlake.sources.corrections import read_corrected, update_corrected
 from stationlake.sources.releases import publish, read_published, release_dir
 
 
 def publish_release(raw: DataFrame, catalogue: DataFrame, root: str) -> None:
     """Replace the release in ``root`` by these observations' current archive and this catalogue."""
-    publish(raw.sparkSession, root, {CURRENT: revision_state(typed_observations(raw)), CATALOGUE: catalogue}, by_year=[CURRENT], gathered=[CURRENT])
+    current = revision_state(typed_observations(raw), rows_by_year(raw, "date"))
+    publish(raw.sparkSession, root, {CURRENT: current, CATALOGUE: catalogue}, by_year=[CURRENT], gathered=[CURRENT])
 
 
 def release_report(current: DataFrame, catalogue: DataFrame) -> DataFrame:

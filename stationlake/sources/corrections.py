@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.functions.columns import observation_year, parse_integer
-from stationlake.sources.archive import KEY, gather_by_year, typed_observations
+from stationlake.functions.columns import parse_integer
+from stationlake.sources.archive import KEY, gather_by_year, rows_by_year, typed_observations
 from stationlake.sources.layouts import OBSERVATION_FIELDS
 from stationlake.sources.releases import WHOLE, published_parts, read_published, switch, write_part, year_part
 
@@ -28,9 +28,9 @@ _STATE = (", ".join(f"{c} {'int' if c == 'VALUE' else 'string'}" for c in OBSERV
           + ", DELETED boolean, LOAD_ID bigint, PART_NO int, PLACE int, LOADED_AT timestamp_ntz, YEAR int")
 
 
-def _last_changes(rows: DataFrame) -> DataFrame:
+def _last_changes(rows: DataFrame, sizes: dict[int | None, int] | None = None) -> DataFrame:
     order = F.struct(*_ORDER)
-    last = gather_by_year(rows).groupBy("YEAR", "_SLOT", *KEY).agg(F.max_by(F.struct(*_PAYLOAD), order).alias("_P"), F.max(order).alias("_O"))
+    last = gather_by_year(rows, sizes).groupBy("YEAR", "_SLOT", *KEY).agg(F.max_by(F.struct(*_PAYLOAD), order).alias("_P"), F.max(order).alias("_O"))
     return last.select(*KEY, "_P.*", "_O.*", "YEAR")
 
 
@@ -70,14 +70,17 @@ def update_corrected(spark: SparkSession, root: str, parts: DataFrame, raw: Data
     rows = _changes(held.join(complete, "load_id"))
     if raw is not None:
         rows = rows.unionByName(_arrivals(raw))
-    # at most one row for each calendar year
-    touched = {(CORRECTED, year_part(r["YEAR"])) for r in rows.select(observation_year("DATE").alias("YEAR")).distinct().collect()}
+    sizes = rows_by_year(rows)
+    touched = {(CORRECTED, year_part(year)) for year in sizes}
     new = {(WAITING, WHOLE): write_part(held.join(complete, "load_id", "left_anti").select("load_id", "part_no", "part_count", "changes"), root, WAITING),
            (APPLIED, WHOLE): write_part(applied.unionByName(complete), root, APPLIED)}
     if touched:
         before = {key: load for key, load in published.items() if key in touched}
-        rows = rows.unionByName(read_published(spark, root, CORRECTED, _STATE, before).select(*rows.columns))
-        new |= dict.fromkeys(touched, write_part(_last_changes(rows), root, CORRECTED, by_year=True, gathered=True))
+        stored = read_published(spark, root, CORRECTED, _STATE, before)
+        for row in stored.groupBy("YEAR").count().collect():
+            sizes[row["YEAR"]] += row["count"]
+        rows = rows.unionByName(stored.select(*rows.columns))
+        new |= dict.fromkeys(touched, write_part(_last_changes(rows, sizes), root, CORRECTED, by_year=True, gathered=True))
     switch(spark, root, published | new)
 
 
