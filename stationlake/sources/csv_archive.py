@@ -13,6 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.functions.columns import observation_year, parse_integer
+from stationlake.operators.parts import gather_years
+from stationlake.sources.archive import rows_by_year
 from stationlake.sources.layouts import CSV_TEXT, OBSERVATION_FIELDS
 from stationlake.sources.readers import read_table, scan_csv_years, scan_text, text_lines
 from stationlake.sources.sinks import output_dir
@@ -25,7 +27,10 @@ def export_yearly_csv(raw: DataFrame, root: str, years: Iterable[int] | None = N
     rows = raw.select(*CSV_FIELDS, observation_year("date").alias("year"))
     if years is not None:
         rows = rows.where(rows["year"].isin(sorted(years)))
-    (rows.hint("rebalance", "year").write.mode("overwrite").partitionBy("year")
+    sizes = rows_by_year(rows, "date")
+    if sizes:  # tasks of equal size, each with rows of few years
+        rows = gather_years(rows, "year", ["id", "date"], sizes, "_part").drop("_part")
+    (rows.write.mode("overwrite").partitionBy("year")
      .options(**CSV_TEXT).option("compression", "gzip").option("header", False).csv(root))
     return root
 

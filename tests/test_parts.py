@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from builders import obs, observations
 from stationlake.operators import parts
-from stationlake.sources import archive
+from stationlake.sources import archive, csv_archive
 
 
 def _sizes(df):
@@ -51,3 +51,12 @@ def test_a_merge_deals_out_what_is_stored_and_what_arrives(spark, tmp_path, monk
     for load in loads:
         archive.merge_revisions(spark, observations(spark, load), root)
     assert [(r["VERSIONS"], r["count"]) for r in archive.read_current(spark, root).groupBy("VERSIONS").count().collect()] == [(2, 10)]
+
+
+def test_yearly_csv_is_written_in_parts_sized_by_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parts, "ROWS_PER_PART", 100)
+    rows = [obs(f"NZ{k:09d}", "20170101", "PRCP", "1", loaded=dt.datetime(2017, 2, 1)) for k in range(1000)]
+    root = csv_archive.export_yearly_csv(observations(spark, rows), str(tmp_path / "csv"), [2016, 2017])
+    back = csv_archive.read_yearly_csv(spark, root, [2017])
+    per_file = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == 1000 and len(per_file) == 10 and max(per_file) < 200
