@@ -125,7 +125,8 @@ def station_year_element_days_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def annual_max_precipitation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return annual_max_precipitation(current_readings(Archive(spark, tables_dir).typed, ["PRCP"]))
+    a = Archive(spark, tables_dir)
+    return annual_max_precipitation(current_readings(a.typed, ["PRCP"], a.observation_rows))
 
 
 def precipitation_return_levels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,12 +134,13 @@ def precipitation_return_levels_job(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def climate_indices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return climate_indices(current_readings(Archive(spark, tables_dir).typed, ["TMAX", "TMIN", "PRCP"]))
+    a = Archive(spark, tables_dir)
+    return climate_indices(current_readings(a.typed, ["TMAX", "TMIN", "PRCP"], a.observation_rows))
 
 
 def snow_season_extent_by_hemisphere_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = Archive(spark, tables_dir)
-    return snow_season_extent_by_hemisphere(current_readings(a.typed, ["SNWD"]), station_latitudes(a.raw("station_lines")))
+    return snow_season_extent_by_hemisphere(current_readings(a.typed, ["SNWD"], a.observation_rows), station_latitudes(a.raw("station_lines")))
 
 
 # --- expected results as DuckDB SQL ----------------------------------------------

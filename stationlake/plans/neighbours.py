@@ -170,12 +170,12 @@ def neighbour_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_breakpoints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = Archive(spark, tables_dir)
-    return station_breakpoints(current_readings(a.typed, ["TMAX"]), station_positions(a.raw("station_lines")))
+    return station_breakpoints(current_readings(a.typed, ["TMAX"], a.observation_rows), station_positions(a.raw("station_lines")))
 
 
 def global_temperature_anomaly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = Archive(spark, tables_dir)
-    return global_temperature_anomaly(current_readings(a.typed, ["TMAX"]), station_positions(a.raw("station_lines")))
+    return global_temperature_anomaly(current_readings(a.typed, ["TMAX"], a.observation_rows), station_positions(a.raw("station_lines")))
 
 
 # --- expected results as DuckDB SQL ----------------------------------------------

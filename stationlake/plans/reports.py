@@ -127,7 +127,8 @@ def element_reporting_changes_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def snow_season_extent_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return snow_season_extent(current_readings(Archive(spark, tables_dir).typed, ["SNWD"]))
+    a = Archive(spark, tables_dir)
+    return snow_season_extent(current_readings(a.typed, ["SNWD"], a.observation_rows))
 
 
 # --- expected results as DuckDB SQL ----------------------------------------------

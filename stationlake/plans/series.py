@@ -3,11 +3,10 @@ record extremes, completeness, rolling sums, dry spells, monthly normals and
 anomalies.
 
 Most of these work on *current* readings: the latest arrival per station,
-date and element.  That reduction is an aggregate with map-side combining, so
-a key delivered many times (revisions, repeated loads, a very busy station)
-is collapsed before it is shuffled.  After it, one station-year holds at most
-one reading per day and element, so windows partitioned by (ID, YEAR) have
-bounded size no matter how the archive grows or how skewed it is.
+date and element.  Rows are dealt out by station-year, so a very busy station
+is spread over many tasks.  After the reduction, one station-year holds at
+most one reading per day and element, so windows partitioned by (ID, YEAR)
+have bounded size no matter how the archive grows or how skewed it is.
 """
 
 from __future__ import annotations
@@ -16,21 +15,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.columns import observation_date
+from stationlake.operators.parts import gather
 from stationlake.operators.relational import pivot_mean
 from stationlake.plans.inputs import Archive
 from stationlake.plans.sql_common import with_ctes
-from stationlake.sources.archive import latest_values
+from stationlake.sources.archive import KEY, latest_values
 from stationlake.sources.layouts import CORE_ELEMENTS
 
 
-def current_readings(typed: DataFrame, elements: list[str] | None = None) -> DataFrame:
-    """Latest VALUE per (ID, DATE, ELEMENT) with a real calendar date, plus DAY and YEAR."""
+def current_readings(typed: DataFrame, elements: list[str] | None = None, rows: int | None = None) -> DataFrame:
+    """Latest VALUE per (ID, DATE, ELEMENT) with a real calendar date, plus DAY and YEAR.
+
+    Station-years stay together, so later steps by (ID, YEAR) need no further
+    shuffle.  ``rows`` is an upper bound on the rows of ``typed``; with it, the
+    memory of a task doesn't depend on how large the archive is.
+    """
     t = typed.where(F.col("OBS_DATE").isNotNull())
     if elements is not None:
         t = t.where(F.col("ELEMENT").isin(elements))
-    cur = latest_values(t)
-    day = observation_date("DATE")
-    return cur.select("ID", "ELEMENT", "VALUE", day.alias("DAY")).withColumn("YEAR", F.year("DAY"))
+    t = gather(t.select(*KEY, "VALUE", "LOADED_AT", F.year("OBS_DATE").alias("YEAR")), ["ID", "YEAR"], rows)
+    cur = latest_values(t, ["YEAR"])
+    return cur.select("ID", "ELEMENT", "VALUE", observation_date("DATE").alias("DAY"), "YEAR")
 
 
 def station_day_wide(typed: DataFrame) -> DataFrame:
@@ -172,7 +177,8 @@ def daily_temperature_anomalies(current: DataFrame) -> DataFrame:
 
 
 def _current(spark: SparkSession, tables_dir: str, elements: list[str] | None) -> DataFrame:
-    return current_readings(Archive(spark, tables_dir).typed, elements)
+    a = Archive(spark, tables_dir)
+    return current_readings(a.typed, elements, a.observation_rows)
 
 
 def station_day_wide_job(spark: SparkSession, tables_dir: str) -> DataFrame:

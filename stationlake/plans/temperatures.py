@@ -94,7 +94,8 @@ def quality_recheck_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_temperature_trends_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return station_temperature_trends(current_readings(Archive(spark, tables_dir).typed, ELEMENTS))
+    a = Archive(spark, tables_dir)
+    return station_temperature_trends(current_readings(a.typed, ELEMENTS, a.observation_rows))
 
 
 # --- expected results as DuckDB SQL ----------------------------------------------

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from builders import obs, observations
 from stationlake.operators import parts
+from stationlake.plans import series
 from stationlake.sources import archive, csv_archive
 
 
@@ -60,3 +62,9 @@ def test_yearly_csv_is_written_in_parts_sized_by_rows(spark, tmp_path, monkeypat
     back = csv_archive.read_yearly_csv(spark, root, [2017])
     per_file = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
     assert sum(per_file) == 1000 and len(per_file) == 10 and max(per_file) < 200
+
+
+def test_station_years_are_shuffled_once_in_parts_sized_by_rows(spark):
+    typed = archive.typed_observations(observations(spark, [obs("NZ000000001", "20170101", "PRCP", "0", loaded=dt.datetime(2017, 2, 1))]))
+    plan = _plan(series.longest_dry_spell(series.current_readings(typed, ["PRCP"], 10_000_000)))
+    assert plan.count("Exchange") == 1 and re.search(r"hashpartitioning\(ID#\d+, YEAR#\d+, 40\)", plan)
