@@ -72,15 +72,16 @@ def station_record_extremes(current: DataFrame) -> DataFrame:
     )
 
 
-def station_year_completeness(typed: DataFrame) -> DataFrame:
+def station_year_completeness(typed: DataFrame, rows: int | None = None) -> DataFrame:
     """Share of a year's days on which a station reported each core element.
 
     Every row with a value counts (not only current ones); a day counts once.
+    ``rows`` is an upper bound on the rows of ``typed``, which sizes the tasks.
     """
     t = typed.where(F.col("OBS_DATE").isNotNull() & F.col("ELEMENT").isin(CORE_ELEMENTS)
                     & F.col("VALUE").isNotNull())
-    days = t.select("ID", "ELEMENT", F.col("OBS_DATE").alias("DAY")).distinct()
-    per_year = days.groupBy("ID", "ELEMENT", F.year("DAY").alias("YEAR")).agg(
+    days = t.select("ID", "ELEMENT", F.year("OBS_DATE").alias("YEAR"), F.col("OBS_DATE").alias("DAY"))
+    per_year = gather(days, ["ID", "YEAR"], rows).distinct().groupBy("ID", "ELEMENT", "YEAR").agg(
         F.count(F.lit(1)).alias("DAYS_REPORTED"))
     days_in_year = F.dayofyear(F.make_date(F.col("YEAR"), F.lit(12), F.lit(31)))
     return per_year.select(
@@ -194,7 +195,8 @@ def station_record_extremes_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def station_year_completeness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return station_year_completeness(Archive(spark, tables_dir).typed)
+    a = Archive(spark, tables_dir)
+    return station_year_completeness(a.typed, a.observation_rows)
 
 
 def rolling_precipitation_30d_job(spark: SparkSession, tables_dir: str) -> DataFrame:

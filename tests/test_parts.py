@@ -68,3 +68,9 @@ def test_station_years_are_shuffled_once_in_parts_sized_by_rows(spark):
     typed = archive.typed_observations(observations(spark, [obs("NZ000000001", "20170101", "PRCP", "0", loaded=dt.datetime(2017, 2, 1))]))
     plan = _plan(series.longest_dry_spell(series.current_readings(typed, ["PRCP"], 10_000_000)))
     assert plan.count("Exchange") == 1 and re.search(r"hashpartitioning\(ID#\d+, YEAR#\d+, 40\)", plan)
+
+
+def test_completeness_counts_days_in_parts_sized_by_rows(spark):
+    typed = archive.typed_observations(observations(spark, [obs("NZ000000001", "20170101", "PRCP", "0", loaded=dt.datetime(2017, 2, 1))]))
+    plan = _plan(series.station_year_completeness(typed, 10_000_000))
+    assert plan.count("Exchange") == 1 and re.search(r"hashpartitioning\(ID#\d+, YEAR#\d+, 40\)", plan)
