@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from builders import obs, observations
 from stationlake.operators import parts
+from stationlake.operators.joins import join_dimension
 from stationlake.plans import series
 from stationlake.sources import archive, csv_archive
 
@@ -74,3 +75,11 @@ def test_completeness_counts_days_in_parts_sized_by_rows(spark):
     typed = archive.typed_observations(observations(spark, [obs("NZ000000001", "20170101", "PRCP", "0", loaded=dt.datetime(2017, 2, 1))]))
     plan = _plan(series.station_year_completeness(typed, 10_000_000))
     assert plan.count("Exchange") == 1 and re.search(r"hashpartitioning\(ID#\d+, YEAR#\d+, 40\)", plan)
+
+
+def test_a_dimension_too_large_to_broadcast_is_joined_without_sorting_the_facts(spark):
+    facts = spark.createDataFrame([("A", 1), ("B", 2)], "ID string, V int")
+    names = spark.createDataFrame([("A", "ALPHA")], "ID string, NAME string")
+    joined = join_dimension(facts, names, "ID", "left", dim_rows=1000, limit=100)
+    assert "ShuffledHashJoin" in _plan(joined) and "Sort [" not in _plan(joined)
+    assert sorted(map(tuple, joined.collect())) == [("A", 1, "ALPHA"), ("B", 2, None)]
