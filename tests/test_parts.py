@@ -11,7 +11,9 @@ from builders import obs, observations
 from stationlake.operators import parts
 from stationlake.operators.joins import join_dimension
 from stationlake.plans import series
+from stationlake.plans.catalogue import daily_enriched
 from stationlake.sources import archive, csv_archive
+from stationlake.sources.layouts import CATALOGUE_COLUMNS
 
 
 def _sizes(df):
@@ -83,3 +85,11 @@ def test_a_dimension_too_large_to_broadcast_is_joined_without_sorting_the_facts(
     joined = join_dimension(facts, names, "ID", "left", dim_rows=1000, limit=100)
     assert "ShuffledHashJoin" in _plan(joined) and "Sort [" not in _plan(joined)
     assert sorted(map(tuple, joined.collect())) == [("A", 1, "ALPHA"), ("B", 2, None)]
+
+
+def test_observations_are_not_sorted_to_attach_a_large_catalogue(spark):
+    fields = archive.observation_fields(observations(spark, [obs("NZ000000001", "20170101", "PRCP", "0", loaded=dt.datetime(2017, 2, 1))]))
+    columns = ", ".join(f"{name} string" for name in CATALOGUE_COLUMNS)
+    enriched = daily_enriched(fields, spark.createDataFrame([("NZ000000001",) * len(CATALOGUE_COLUMNS)], columns), 1_000_000)
+    assert "ShuffledHashJoin" in _plan(enriched) and "Sort [" not in _plan(enriched)
+    assert enriched.count() == 1
