@@ -14,6 +14,7 @@ from stationlake.plans import series
 from stationlake.plans.catalogue import daily_enriched
 from stationlake.sources import archive, csv_archive
 from stationlake.sources.layouts import CATALOGUE_COLUMNS
+from stationlake.streaming import streams
 
 
 def _sizes(df):
@@ -93,3 +94,16 @@ def test_observations_are_not_sorted_to_attach_a_large_catalogue(spark):
     enriched = daily_enriched(fields, spark.createDataFrame([("NZ000000001",) * len(CATALOGUE_COLUMNS)], columns), 1_000_000)
     assert "ShuffledHashJoin" in _plan(enriched) and "Sort [" not in _plan(enriched)
     assert enriched.count() == 1
+
+
+def _one_busy_year(spark):
+    return observations(spark, [obs(f"NZ{k:09d}", "20170101", "PRCP", "1", loaded=dt.datetime(2017, 1, 2)) for k in range(1000)])
+
+
+def test_rows_on_time_are_merged_in_parts_sized_by_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parts, "ROWS_PER_PART", 50)
+    _one_busy_year(spark).write.parquet(str(tmp_path / "in"))
+    stream = streams.observation_stream(spark, str(tmp_path / "in"))
+    streams.late_stream(stream, str(tmp_path / "late"), str(tmp_path / "archive"), str(tmp_path / "progress")).awaitTermination()
+    current = archive.read_current(spark, str(tmp_path / "archive"))
+    assert current.count() == 1000 and len(current.inputFiles()) == 20
