@@ -107,3 +107,12 @@ def test_rows_on_time_are_merged_in_parts_sized_by_rows(spark, tmp_path, monkeyp
     streams.late_stream(stream, str(tmp_path / "late"), str(tmp_path / "archive"), str(tmp_path / "progress")).awaitTermination()
     current = archive.read_current(spark, str(tmp_path / "archive"))
     assert current.count() == 1000 and len(current.inputFiles()) == 20
+
+
+def test_clean_rows_are_merged_in_parts_sized_by_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parts, "ROWS_PER_PART", 50)
+    raw, root = _one_busy_year(spark), str(tmp_path / "archive")
+    archive.quarantine(raw, raw.select(F.col("id").alias("ID")).where("ID > 'NZ000000009'"), str(tmp_path / "bad"), root)
+    current = archive.read_current(spark, root)
+    assert current.count() == 990 and len(current.inputFiles()) == 20
+    assert spark.read.parquet(str(tmp_path / "bad")).count() == 10
