@@ -143,6 +143,11 @@ def quality_features(typed: DataFrame, catalogue: DataFrame, catalogue_rows: int
     )
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def quality_flag_classifier(features: DataFrame, test_fraction: float = 0.2, seed: int = 11,
                             max_iter: int = 50) -> tuple[object, DataFrame]:
     """Train a weighted logistic regression on a hash split and report
@@ -155,34 +160,35 @@ def quality_flag_classifier(features: DataFrame, test_fraction: float = 0.2, see
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
 
+    spark = features.sparkSession
+    out = output_dir(spark, "quality_flag_training")
     bucket = F.pmod(F.xxhash64("ID", "DATE", "ELEMENT", F.lit(seed)), F.lit(1000)) / 1000.0
-    # Fitting and evaluating make several passes; the feature rows are
-    # materialised once in the shared checkpoint folder instead of re-running
-    # the joins that build them on every pass.
-    data = features.withColumn("_TEST", bucket < test_fraction).checkpoint(eager=True)
+    numeric = ["VALUE_F", "Z", "ABS_Z", "LAT_F", "UNKNOWN_STATION", "ELEV_F", "SEASON_SIN", "SEASON_COS", "CORE"]
+    # Fitting makes several passes, some over a single column; the features are
+    # stored once by column instead of re-running the joins that build them.
+    data = _stored(features.select("ELEMENT", "LABEL", *numeric, (bucket < test_fraction).alias("_TEST")), f"{out}/features")
     train = data.where(~F.col("_TEST"))
     rate = train.agg(F.avg("LABEL")).first()[0] or 0.0
     w_pos = 1.0 - rate
     w_neg = rate if rate > 0 else 1.0
     train = train.withColumn("_W", F.when(F.col("LABEL") > 0, F.lit(w_pos)).otherwise(F.lit(w_neg)))
-    numeric = ["VALUE_F", "Z", "ABS_Z", "LAT_F", "UNKNOWN_STATION", "ELEV_F", "SEASON_SIN", "SEASON_COS", "CORE"]
     stages = [
         StringIndexer(inputCol="ELEMENT", outputCol="_EI", handleInvalid="keep"),
         OneHotEncoder(inputCols=["_EI"], outputCols=["_EV"], handleInvalid="keep"),
-        VectorAssembler(inputCols=numeric, outputCol="_NUM"),
-        StandardScaler(inputCol="_NUM", outputCol="_NUMS"),
-        VectorAssembler(inputCols=["_EV", "_NUMS"], outputCol="_F"),
-        LogisticRegression(featuresCol="_F", labelCol="LABEL", weightCol="_W", maxIter=max_iter,
+        VectorAssembler(inputCols=["_EV", *numeric], outputCol="_F"),
+        # the regression brings all features to one scale itself
+        LogisticRegression(featuresCol="_F", labelCol="LABEL", weightCol="_W", maxIter=max_iter, standardization=True,
                            regParam=1e-3, probabilityCol="_P", rawPredictionCol="_RAW", predictionCol="_PRED"),
     ]
     model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(data.where(F.col("_TEST")))
-    roc = BinaryClassificationEvaluator(labelCol="LABEL", rawPredictionCol="_RAW", metricName="areaUnderROC")
-    pr = BinaryClassificationEvaluator(labelCol="LABEL", rawPredictionCol="_RAW", metricName="areaUnderPR")
+    # every held-out row is scored once, for all measures
+    scored = _stored(model.transform(data.where(F.col("_TEST"))).select("LABEL", vector_to_array("_RAW")[1].alias("SCORE")), f"{out}/scores")
+    roc = BinaryClassificationEvaluator(labelCol="LABEL", rawPredictionCol="SCORE", metricName="areaUnderROC")
+    pr = BinaryClassificationEvaluator(labelCol="LABEL", rawPredictionCol="SCORE", metricName="areaUnderPR")
     counts = scored.agg(F.count(F.lit(1)).alias("ROWS"), F.sum("LABEL").cast("bigint").alias("FLAGGED")).first()
-    spark = features.sparkSession
     rows = [("test", int(counts["ROWS"]), int(counts["FLAGGED"] or 0), float(rate),
              float(roc.evaluate(scored)) if counts["FLAGGED"] else None,
              float(pr.evaluate(scored)) if counts["FLAGGED"] else None)]

@@ -196,3 +196,18 @@ def test_quality_classifier_learns_a_planted_signal(spark):
     r = report.first()
     assert r["ROWS"] > 500 and r["FLAGGED"] > 5
     assert r["AUC_ROC"] > 0.9
+
+
+def test_quality_classifier_scores_held_out_rows_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(estimates, "output_dir", lambda _, name: str(tmp_path / name))
+    rows = [obs(f"S{k % 20:010d}", f"2017{k % 12 + 1:02d}01", "TMAX", str(k), qflag="X" if k % 5 == 0 else None) for k in range(400)]
+    cat = spark.createDataFrame([], "ID string, LATITUDE double, ELEVATION double")
+    model, report = estimates.quality_flag_classifier(estimates.quality_features(typed_observations(observations(spark, rows)), cat, 0))
+    stored = tmp_path / "quality_flag_training"
+    scores = spark.read.parquet(str(stored / "scores"))
+    assert scores.columns == ["LABEL", "SCORE"]
+    assert (scores.count(), scores.where("LABEL = 1").count()) == (report.first()["ROWS"], report.first()["FLAGGED"])
+    # the model reads the features as they are, in one vector
+    features = spark.read.parquet(str(stored / "features"))
+    assert features.count() == 400 and not {"ID", "DATE"} & set(features.columns)
+    assert [type(stage).__name__ for stage in model.stages].count("VectorAssembler") == 1
