@@ -30,6 +30,7 @@ CELL_BLOCK = 1 << 12
 MOST_SHARED = 4
 SKETCH = ["bits_0", "bits_1", "bits_2", "bits_3"]  # 64 bits each
 MOST_OFTEN = (1 << 18) - 1  # shingles seen more often than this are as rare as each other
+LAST_BITS = 36      # left out of the rarity of a prefix's last shingle, which moves with every list entry
 VERIFY_COST = 8.0   # of comparing two documents, in shared shingles looked at
 
 
@@ -92,12 +93,12 @@ def _features(docs: DataFrame, id_col: str, text_col: str, width: int, percent:
             bits = 64 * len(SKETCH)
             odd = np.bincount(row * bits + (mix(found ^ np.uint64(3)) % np.uint64(bits)).astype(np.int64), minlength=bits * batch.num_rows) & 1
             sketch = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, len(SKETCH)).T
-            last = np.append(rarity, 0)[np.maximum(first + kept - 1, 0)]
+            last = np.append(rarity, 0)[np.maximum(first + kept - 1, 0)] >> LAST_BITS
             yield pa.RecordBatch.from_arrays(
-                [batch.column(id_col), pa.array(size), *map(pa.array, keys), pa.array(shared.astype(np.int32)), pa.array(last), prefix, *map(pa.array, sketch)],
+                [batch.column(id_col), pa.array(size), *map(pa.array, keys), pa.array(shared.astype(np.int32)), pa.array(last.astype(np.int32)), prefix, *map(pa.array, sketch)],
                 ["doc", "size", "key1", "key2", "shared", "last", "prefix", *SKETCH])
 
-    kind = "doc bigint, size bigint, key1 bigint, key2 bigint, shared int, last bigint, prefix array<bigint>, " + ", ".join(f"{c} bigint" for c in SKETCH)
+    kind = "doc bigint, size bigint, key1 bigint, key2 bigint, shared int, last int, prefix array<bigint>, " + ", ".join(f"{c} bigint" for c in SKETCH)
     return docs.select(F.col(id_col).cast("bigint").alias(id_col), text_col).mapInArrow(describe, kind)
 
 
@@ -131,24 +132,38 @@ def _similar(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, widt
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
 
 
-def _mixed(lists: DataFrame, parts: DataFrame, sketches: DataFrame | None = None) -> DataFrame:
-    """The shingle lists whose documents are in different groups, with each document's group.
+def _shared_lists(lists: DataFrame) -> DataFrame:
+    """The shingle lists that have more than one document.
 
-    ``reach`` is how many shingles a document can have in common with one of
+    Most shingles are in one prefix only, so these rows are by far the most
+    that the join moves; the window moves them once.
+    """
+    same = Window.partitionBy("shingle")
+    return lists.withColumns({"low": F.min("doc").over(same), "high": F.max("doc").over(same)}).where("low < high").drop("low", "high")
+
+
+def _reaches(lists: DataFrame) -> DataFrame:
+    """Lists whose documents are in different groups, with what each document can have in common with another group.
+
+    ``listed`` is the number of the document's lists.  ``reach`` is how many shingles a document can have in common with one of
     another group if the one on this list is among them: all that follow it in
     the document's order, and those before it that are on such a list too.
     ``most`` is the same for all shingles: those of the prefix that are on no
     such list are in no prefix of another group, so they aren't common with a
     document whose prefix goes on to shingles as frequent as the last one here.
     """
-    lists = lists.select("shingle", "doc", "size", "shared", "last", "kept", "place").join(parts.withColumnsRenamed({"ID": "doc", "COMPONENT": "part"}), "doc")
-    mixed = lists.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("shingle")
     own = Window.partitionBy("doc")
     reach = F.col("size") - F.col("place") + F.row_number().over(own.orderBy("place")) - 1
-    most = F.col("size") - F.col("kept") + F.count("*").over(own)
-    lists = lists.join(mixed, "shingle").withColumns({"reach": reach, "most": most}).drop("kept")
-    # last, so that the wider rows are moved only once more
-    return stored(lists if sketches is None else lists.join(sketches, "doc"), "mixed_shingles")
+    lists = lists.withColumns({"reach": reach, "listed": F.count("*").over(own)})
+    return lists.withColumn("most", F.col("size") - F.col("kept") + F.col("listed")).drop("kept")
+
+
+def _mixed(lists: DataFrame, parts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The shingle lists whose documents are in different groups, with each document's group, reach and sketch."""
+    lists = lists.join(parts.withColumnsRenamed({"ID": "doc", "COMPONENT": "part"}), "doc")
+    mixed = lists.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("shingle")
+    # sketches last, so that the wider rows are moved only once more
+    return _reaches(lists.join(mixed, "shingle")).drop("listed").join(sketches, "doc")
 
 
 def _common(a: Column, b: Column, percent: int) -> Column:
@@ -190,10 +205,9 @@ def _led(lists: DataFrame, percent: int) -> DataFrame:
     any list: an original has them all in its copies, while a changed copy has
     some of its own.
     """
-    known = lists.groupBy("doc").agg((F.count("*") / F.max("size")).alias("known"))
-    leader = F.struct("known", (-F.col("doc")).alias("least"), "doc", "part", "size", "shared", "last", "place", "reach", "most")
-    lead = lists.join(known, "doc").groupBy("shingle").agg(F.max(leader).alias("lead"))
-    met = lists.alias("y").join(lead, "shingle").where(_may_count("lead", "y", percent))
+    leader = F.struct((F.col("listed") / F.col("size")).alias("known"), (-F.col("doc")).alias("least"), "doc", "part", "size", "shared", "last", "place", "reach", "most")
+    lead = lists.groupBy("shingle").agg(F.max(leader).alias("lead"))
+    met = lists.drop("listed").alias("y").join(lead, "shingle").where(_may_count("lead", "y", percent))
     return _candidates(met, "lead", "y", percent).groupBy("b").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a")).select("a", "b")
 
 
@@ -231,17 +245,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sets = stored(known.groupBy("key1", "key2").agg(F.min("doc").alias("doc"), F.min("size").alias("size"), *[F.min(c).alias(c) for c in SKETCH]), "shingle_sets")
     heads = known.join(sets.select("doc", "key1", "key2"), ["doc", "key1", "key2"], "left_semi")
     lists = heads.select("doc", "size", "shared", "last", F.size("prefix").alias("kept"), F.posexplode("prefix").alias("place", "shingle"))
-    met = lists.groupBy("shingle").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("shingle")
-    prefixes = stored(lists.join(met, "shingle"), "shared_shingles")
+    prefixes = stored(_shared_lists(lists), "shared_shingles")
 
     ids = sets.select(F.col("doc").alias("ID"))
-    parts = ids.select("ID", F.col("ID").alias("COMPONENT"))
-    lists = _mixed(prefixes, parts)
+    lists = stored(_reaches(prefixes.withColumn("part", F.col("doc"))), "led_shingles")  # each a group of its own
     links = stored(_similar(_led(lists, percent), docs, id_col, text_col, width, percent), "led_links")
     parts = stored(connected_components(ids, links.select(F.col("a").alias("SRC"), F.col("b").alias("DST"))), "led_groups")
 
     # then all that lies in different groups
-    lists = _mixed(prefixes, parts, sets.select("doc", *SKETCH))
+    lists = stored(_mixed(prefixes, parts, sets.select("doc", *SKETCH)), "mixed_shingles")
     more_pairs = stored(_meeting(lists, percent), "shingle_pairs")
     more = _similar(more_pairs, docs, id_col, text_col, width, percent)
     links = stored(links.unionByName(more), "shingle_links").select(F.col("a").alias("SRC"), F.col("b").alias("DST"))

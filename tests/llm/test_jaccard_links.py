@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from stationlake.llm.jaccard_join import near_duplicate_groups
+from stationlake.llm.jaccard_join import _shared_lists, near_duplicate_groups
 
 
 def _texts(seed: int) -> list[str]:
@@ -47,3 +47,10 @@ def test_no_link_is_lost(spark, seed):
                 root[high] = low
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     assert {r["doc"]: r["component"] for r in near_duplicate_groups(docs).collect()} == {i: top(i) for i in range(len(sets))}
+
+
+def test_shingle_lists_move_once(spark):
+    rows = [(1, 7), (2, 7), (3, 8), (3, 9), (1, 9), (2, 10)]
+    shared = _shared_lists(spark.createDataFrame(rows, "doc bigint, shingle bigint"))
+    assert sorted(map(tuple, shared.collect())) == [(1, 7), (1, 9), (2, 7), (3, 9)]
+    assert shared._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
